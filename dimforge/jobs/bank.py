@@ -311,3 +311,126 @@ SELECT CAST(row_number() OVER (ORDER BY e.customer_id, e.first_name NULLS FIRST,
   e.region_name, e.phone_number, e.is_active, c.name AS city_name, c.region_name AS region, c.population
 FROM (SELECT DISTINCT * FROM bank_customers) e LEFT JOIN cities c ON c.city_id = e.city_id
 """
+
+
+# --------------------------------------------------------------------------- loads and checks
+
+
+def _warehouse(spark: SparkSession, label: str):
+    from dimforge.session import scratch_path
+    from dimforge.sources.warehouse import Warehouse
+
+    return Warehouse(spark, scratch_path(spark, label))
+
+
+def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full load into a fresh warehouse; returns the keyed fact (published only if checks pass)."""
+    from dimforge.plans import loads
+
+    return loads.initial_load(Sources(spark, source_dir), _warehouse(spark, "initial-load")).fact
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import loads
+
+    return loads.source_primary_key_violations(Sources(spark, source_dir))
+
+
+def check_source_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import loads
+
+    return loads.source_reference_violations(Sources(spark, source_dir))
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys of the freshly loaded monthly fact that are null or missing from a dimension."""
+    from dimforge.plans import loads
+
+    built = loads.build_star(Sources(spark, source_dir))
+    return built.violations["fact_keys"]
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.operators import quality as Q
+    from dimforge.plans import loads
+
+    src = Sources(spark, source_dir)
+    dims = _dimensions(src)
+    return Q.not_null_violations({n: (dims[n], c) for n, c in loads.DIMENSION_REQUIRED.items()})
+
+
+def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.operators import quality as Q
+    from dimforge.plans import loads
+
+    src = Sources(spark, source_dir)
+    dims = _dimensions(src)
+    return Q.length_violations(
+        {n: (dims[n], idc, lim) for n, (idc, lim) in loads.DIMENSION_TEXT_LIMITS.items()}
+    )
+
+
+def _dimensions(src: Sources) -> dict[str, DataFrame]:
+    return {
+        "dim_currency": star.dim_currency(src.currencies),
+        "dim_customer": star.dim_customer(src.bank_customers, src.cities),
+        "dim_employee": star.dim_employee(src.bank_employees, src.cities),
+        "dim_account": star.dim_account(src.accounts),
+    }
+
+
+def check_referenced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact dates a replacement calendar for 2020-2024 would lack."""
+    from dimforge.plans import loads
+
+    fact = _snapshot(Sources(spark, source_dir))
+    return loads.calendar_replacement_violations(fact, dt.date(2020, 1, 1), dt.date(2024, 12, 31))
+
+
+def dim_reload_continue_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the account dimension, then reload it by deletion: keys continue after the maximum."""
+    from dimforge.plans import loads
+
+    accounts = Sources(spark, source_dir).accounts
+    wh = _warehouse(spark, "dim-reload")
+
+    def build(start: int) -> DataFrame:
+        return star.dim_account(accounts, start)
+
+    loads.reload_dimension_continuing_keys(wh, "dimension/account", build, start_fresh=True)
+    return loads.reload_dimension_continuing_keys(wh, "dimension/account", build)
+
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT * FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM {t} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+    for t, k in [
+        ("currencies", "currency_id"), ("cities", "city_id"), ("location_types", "location_type_id"),
+        ("locations", "location_id"), ("bank_customers", "customer_id"),
+        ("bank_employees", "employee_id"), ("accounts", "account_id"),
+        ("account_transactions", "transaction_id"), ("people", "person_id"),
+    ]
+) + ")"
+
+CHECK_SOURCE_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{cc}' AS child, CAST(c.{cc} AS BIGINT) AS child_value, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM {c} c WHERE c.{cc} IS NOT NULL AND c.{cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) "
+    f"GROUP BY c.{cc}"
+    for c, cc, p, pc in [
+        ("accounts", "customer_id", "bank_customers", "customer_id"),
+        ("accounts", "currency_id", "currencies", "currency_id"),
+        ("accounts", "employee_id", "bank_employees", "employee_id"),
+        ("bank_customers", "city_id", "cities", "city_id"),
+        ("bank_employees", "city_id", "cities", "city_id"),
+        ("account_transactions", "account_id", "accounts", "account_id"),
+        ("account_transactions", "location_id", "locations", "location_id"),
+        ("locations", "location_type_id", "location_types", "location_type_id"),
+    ]
+)
+
+CHECK_REFERENCED_SQL = f"""
+SELECT date_key, CAST(count(*) AS BIGINT) AS fact_rows FROM ({MONTHLY_SNAPSHOT_SQL})
+WHERE date_key NOT BETWEEN DATE '2020-01-01' AND DATE '2024-12-31' GROUP BY date_key
+"""

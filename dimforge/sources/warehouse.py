@@ -103,9 +103,13 @@ class Warehouse:
     def publish(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write every table's new version, then publish them all with one catalog append."""
         written = [self.write_version(name, df) for name, df in tables.items()]
-        self._append_control("_catalog", written, CATALOG_SCHEMA)
+        self.commit_versions(written)
         return {name: self.spark.read.parquet(path) for name, _, path in written}
 
+    def commit_versions(self, written: list[tuple[str, int, str]]) -> None:
+        """Publish versions written by :meth:`write_version`, all in one catalog append."""
+        self._append_control("_catalog", written, CATALOG_SCHEMA)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (reports, quarantine)."""
         df.write.mode("append").parquet(self._path(table))

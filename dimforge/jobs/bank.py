@@ -434,3 +434,20 @@ CHECK_REFERENCED_SQL = f"""
 SELECT date_key, CAST(count(*) AS BIGINT) AS fact_rows FROM ({MONTHLY_SNAPSHOT_SQL})
 WHERE date_key NOT BETWEEN DATE '2020-01-01' AND DATE '2024-12-31' GROUP BY date_key
 """
+
+
+def fact_account_monthly_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot maintained over two ledger batches split at the median transaction id."""
+    from pyspark.sql import functions as F
+
+    from dimforge.plans import snapshot_incremental as SI
+
+    src = Sources(spark, source_dir)
+    ledger = src.account_transactions
+    atm = star.atm_locations(src.locations, src.location_types)
+    wh = _warehouse(spark, "snapshot-incremental")
+    b = SI.lower_median_id(ledger)
+    if b is None:
+        return SI.merge_ledger_batch(wh, ledger, src.accounts, atm)
+    SI.merge_ledger_batch(wh, ledger.filter(F.col("transaction_id") <= b), src.accounts, atm)
+    return SI.merge_ledger_batch(wh, ledger.filter(F.col("transaction_id") > b), src.accounts, atm)

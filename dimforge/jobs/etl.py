@@ -271,9 +271,6 @@ FROM lines l
 ETL_LOAD_ORDERS_SQL = _order_fact_sql("2022-01-01 00:00:00")
 ETL_MERGE_ORDERS_SQL = ETL_LOAD_ORDERS_SQL
 ETL_DAILY_SQL = ETL_LOAD_ORDERS_SQL
-ETL_RESTART_AFTER_CRASH_SQL = (
-    "SELECT * EXCLUDE (lineage_key) FROM (" + _order_fact_sql("2022-01-01 00:00:00") + ")"
-)
 
 STOCK_ITEM_AS_OF_SQL = f"""
 SELECT stock_item_key, stock_item_id, stock_item, unit_price, recommended_retail_price, tax_rate,

@@ -12,12 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.functions.dates import calendar_columns, date_lit
 from dimforge.functions.text import text_key
 from dimforge.operators.ordering import bounded_broadcast, repeat_rows, with_index
 from dimforge.sources.tables import MONEY
 
+MONEY_WIDE = T.DecimalType(28, 2)  # running and monthly nets before they are cast back to money
+
 # Default warehouse calendar: the bank's activity years.
 CALENDAR_START = dt.date(2019, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
@@ -206,30 +209,28 @@ def _zero_sum(c: Column) -> Column:
 # --------------------------------------------------------------------------- monthly snapshot
 
 
-def monthly_snapshot(
-    ledger: DataFrame,
-    accounts: DataFrame,
-    atm: DataFrame,
-    calendar: CalendarRange = CalendarRange(),
+MONTHLY_AGGREGATE_COLUMNS = ["account_id", "date_key", "net", "calendar_rows", *FLOW_COLUMNS]
+
+
+def monthly_aggregates(
+    transactions: DataFrame, atm: DataFrame, calendar: CalendarRange = CalendarRange()
 ) -> DataFrame:
-    """Monthly account snapshot: month-end balance and six flow measures per account and month.
+    """Per account and month: net amount, rows on calendar days and the six flow measures.
 
-    One row per known account and month holding a transaction on a calendar day.  The balance
-    includes every earlier day, also days before the calendar.  Copies of a transaction count once.
+    ``transactions`` must hold each transaction once.  Every measure is a sum or a count, so the
+    aggregates of disjoint sets of transactions can be merged by adding them (see
+    :func:`add_monthly_aggregates`), which is what incremental and streaming loads rely on.
     """
     tx = with_atm_flag(
-        distinct_transactions(
-            ledger.select("transaction_id", "account_id", "transaction_date", "amount", "location_id")
-        ),
-        atm,
+        transactions.select("account_id", "transaction_date", "amount", "location_id"), atm
     )
     day = F.to_date("transaction_date")
     amount = F.col("amount")
     inflow = amount > 0
     outflow = amount < 0
     atm_out = outflow & F.col("is_atm")
-    monthly = tx.groupBy("account_id", F.last_day(day).alias("date_key")).agg(
-        F.sum(amount).alias("net"),
+    return tx.groupBy("account_id", F.last_day(day).alias("date_key")).agg(
+        F.sum(amount).cast(MONEY_WIDE).alias("net"),
         F.count_if(calendar.contains(day)).alias("calendar_rows"),
         F.count_if(inflow).cast("int").alias("inflow_count"),
         _zero_sum(F.when(inflow, amount)).alias("inflow_amount"),
@@ -238,6 +239,27 @@ def monthly_snapshot(
         F.count_if(atm_out).cast("int").alias("atm_outflow_count"),
         _zero_sum(F.when(atm_out, amount)).alias("atm_outflow_amount"),
     )
+
+
+def add_monthly_aggregates(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Merge two monthly aggregate tables by adding their measures per (account, month)."""
+    both = a.select(*MONTHLY_AGGREGATE_COLUMNS).unionByName(b.select(*MONTHLY_AGGREGATE_COLUMNS))
+    return both.groupBy("account_id", "date_key").agg(
+        F.sum("net").cast(MONEY_WIDE).alias("net"),
+        F.sum("calendar_rows").alias("calendar_rows"),
+        *[
+            (F.sum(c).cast("int") if c.endswith("_count") else F.sum(c).cast(MONEY)).alias(c)
+            for c in FLOW_COLUMNS
+        ],
+    )
+
+
+def snapshot_from_aggregates(monthly: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Fact rows from monthly aggregates: known accounts, running balance, calendar months only.
+
+    The running sum is taken over one row per account and month, so its window is bounded by the
+    number of months, however many transactions a hot account has.
+    """
     acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id").dropDuplicates(
         ["account_id"]
     )
@@ -252,6 +274,23 @@ def monthly_snapshot(
     )
 
 
+def monthly_snapshot(
+    ledger: DataFrame,
+    accounts: DataFrame,
+    atm: DataFrame,
+    calendar: CalendarRange = CalendarRange(),
+) -> DataFrame:
+    """Monthly account snapshot: month-end balance and six flow measures per account and month.
+
+    One row per known account and month holding a transaction on a calendar day.  The balance
+    includes every earlier day, also days before the calendar.  Copies of a transaction count once.
+    """
+    tx = distinct_transactions(
+        ledger.select("transaction_id", "account_id", "transaction_date", "amount", "location_id")
+    )
+    return snapshot_from_aggregates(monthly_aggregates(tx, atm, calendar), accounts)
+
+
 def monthly_snapshot_as_written(
     ledger: DataFrame,
     accounts: DataFrame,

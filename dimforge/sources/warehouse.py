@@ -110,6 +110,27 @@ class Warehouse:
         """Publish versions written by :meth:`write_version`, all in one catalog append."""
         self._append_control("_catalog", written, CATALOG_SCHEMA)
 
+    def write_part(self, table: str, df: DataFrame) -> tuple[str, int, str]:
+        """Write ``df`` as a new part of a multi-part table, to be committed with other versions.
+
+        A multi-part table is the union of all its committed parts, so it grows by appending
+        without rewriting earlier parts, yet each part becomes visible atomically with the
+        versions it is committed with.
+        """
+        return self.write_version(f"{table}#part", df)
+
+    def read_parts(self, table: str, schema: T.StructType) -> DataFrame:
+        paths = [
+            r["path"]
+            for r in self._read_control("_catalog", CATALOG_SCHEMA)
+            .filter(F.col("table_name") == f"{table}#part")
+            .select("path")
+            .collect()
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (reports, quarantine)."""
         df.write.mode("append").parquet(self._path(table))

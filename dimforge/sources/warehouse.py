@@ -17,6 +17,7 @@ Control tables (all append-only, a few rows per load):
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,8 @@ class Warehouse:
         """Write ``df`` as the next version of ``table`` without publishing it yet."""
         current = self.current_version(table)
         version = (current[0] + 1) if current else 1
-        path = self._path(f"{table}/v{version:06d}")
+        # A unique folder per attempt: a retried write never collides with an abandoned one.
+        path = self._path(f"{table}/v{version:06d}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
         return table, version, path
 

@@ -451,3 +451,21 @@ def fact_account_monthly_incremental(spark: SparkSession, source_dir: str) -> Da
         return SI.merge_ledger_batch(wh, ledger, src.accounts, atm)
     SI.merge_ledger_batch(wh, ledger.filter(F.col("transaction_id") <= b), src.accounts, atm)
     return SI.merge_ledger_batch(wh, ledger.filter(F.col("transaction_id") > b), src.accounts, atm)
+
+
+def approx_active_accounts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import approx
+
+    return approx.active_accounts_by_month(Sources(spark, source_dir).account_transactions)
+
+
+def approx_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import approx
+
+    return approx.balance_quantiles(_snapshot(Sources(spark, source_dir)))
+
+
+def approx_heavy_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import approx
+
+    return approx.heavy_accounts(Sources(spark, source_dir).account_transactions)

@@ -30,7 +30,7 @@ def fact_account_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_account_monthly_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly snapshot as the original procedure literally behaves (rows repeat per ledger row)."""
+    """Legacy-compatible monthly snapshot (rows repeat per ledger row, midnight cut, whole units)."""
     src = Sources(spark, source_dir)
     return star.monthly_snapshot_as_written(
         src.account_transactions,
@@ -122,7 +122,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.date_dimension(spark, start, end)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- results stated in SQL
 
 _TX = "(SELECT DISTINCT transaction_id, account_id, transaction_date, amount, location_id FROM account_transactions)"
 _ATM = (

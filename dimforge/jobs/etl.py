@@ -195,7 +195,7 @@ def order_fact_monthly_by_item(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- results stated in SQL
 
 
 def _staged_items_sql(target: str) -> str:

@@ -67,7 +67,7 @@ def payroll_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return salary
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- results stated in SQL
 
 HR_EMPLOYEES_SQL = """
 SELECT person_id AS employee_id,

@@ -18,7 +18,7 @@ from dimforge.functions.text import rtrim_spaces, split_at_first_space
 from dimforge.operators.ordering import ntile_from_index, with_index
 from dimforge.sources.tables import MONEY
 
-# Seniority level names, ids 1..10 in this order (spelling as in the original payroll data).
+# Seniority level names, ids 1..10 in this order (the third keeps its historical spelling).
 SENIORITY_LEVELS = [
     "Junior", "Intermediate", "Senor", "Lead", "Project Manager", "Division Manager",
     "Office manager", "CEO", "CTO", "CIO",

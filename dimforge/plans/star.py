@@ -297,7 +297,7 @@ def monthly_snapshot_as_written(
     atm: DataFrame,
     calendar: CalendarRange = CalendarRange(),
 ) -> DataFrame:
-    """The snapshot as the original procedure literally behaves.
+    """Legacy-compatible snapshot, for reconciling with figures produced by the older load.
 
     Every stored ledger row counts (copies too); a month's row repeats once per ledger row on a
     calendar day of that month; the balance and flows compare the transaction time with midnight

@@ -6,6 +6,10 @@ follow the catalog, so a crash before the catalog append leaves the previous ver
 and several tables appended in one catalog write are published together.  The design assumes one
 writer per warehouse.
 
+Control tables are tiny (a few rows per load) and the warehouse has one writer, so each is read
+once per ``Warehouse`` object and then kept in driver memory together with the rows this object
+appends; lookups of versions, cutoffs and keys therefore cost no Spark job.
+
 Control tables (all append-only, a few rows per load):
 
 * ``_catalog``      table, version, path
@@ -53,6 +57,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._control: dict[str, list[dict]] = {}
 
     # ------------------------------------------------------------------ small helpers
     def _path(self, name: str) -> str:
@@ -64,21 +69,25 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
+    def _rows(self, name: str, schema: T.StructType) -> list[dict]:
+        if name not in self._control:
+            self._control[name] = [r.asDict() for r in self._read_control(name, schema).collect()]
+        return self._control[name]
+
     def _append_control(self, name: str, rows: list[tuple], schema: T.StructType) -> None:
+        cached = self._rows(name, schema)
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
             self._path(name)
         )
+        cached.extend(dict(zip(schema.fieldNames(), r)) for r in rows)
 
     # ------------------------------------------------------------------ tables
     def current_version(self, table: str) -> tuple[int, str] | None:
-        row = (
-            self._read_control("_catalog", CATALOG_SCHEMA)
-            .filter(F.col("table_name") == table)
-            .orderBy(F.desc("version"))
-            .limit(1)
-            .first()
-        )
-        return (row["version"], row["path"]) if row else None
+        best = None
+        for r in self._rows("_catalog", CATALOG_SCHEMA):
+            if r["table_name"] == table and (best is None or r["version"] > best[0]):
+                best = (r["version"], r["path"])
+        return best
 
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
@@ -123,11 +132,7 @@ class Warehouse:
 
     def read_parts(self, table: str, schema: T.StructType) -> DataFrame:
         paths = [
-            r["path"]
-            for r in self._read_control("_catalog", CATALOG_SCHEMA)
-            .filter(F.col("table_name") == f"{table}#part")
-            .select("path")
-            .collect()
+            r["path"] for r in self._rows("_catalog", CATALOG_SCHEMA) if r["table_name"] == f"{table}#part"
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -143,17 +148,12 @@ class Warehouse:
     # ------------------------------------------------------------------ lineage and cutoffs
     def open_lineage(self, table_name: str, cutoff: dt.datetime) -> int:
         """Open a load record for ``table_name`` and return its key (one past the largest)."""
-        row = self._read_control("_lineage", LINEAGE_SCHEMA).agg(F.max("lineage_key")).first()
-        key = (row[0] or 0) + 1
+        key = max((r["lineage_key"] for r in self._rows("_lineage", LINEAGE_SCHEMA)), default=0) + 1
         self._append_control("_lineage", [(key, table_name, cutoff, False)], LINEAGE_SCHEMA)
         return key
 
     def complete_lineage(self, lineage_key: int) -> None:
-        row = (
-            self._read_control("_lineage", LINEAGE_SCHEMA)
-            .filter(F.col("lineage_key") == lineage_key)
-            .first()
-        )
+        row = next(r for r in self._rows("_lineage", LINEAGE_SCHEMA) if r["lineage_key"] == lineage_key)
         self._append_control(
             "_lineage", [(lineage_key, row["table_name"], row["cutoff"], True)], LINEAGE_SCHEMA
         )
@@ -167,26 +167,20 @@ class Warehouse:
         )
 
     def last_cutoff(self, table_name: str) -> dt.datetime | None:
-        row = (
-            self._read_control("_cutoffs", CUTOFF_SCHEMA)
-            .filter(F.col("table_name") == table_name)
-            .agg(F.max("cutoff"))
-            .first()
+        return max(
+            (r["cutoff"] for r in self._rows("_cutoffs", CUTOFF_SCHEMA) if r["table_name"] == table_name),
+            default=None,
         )
-        return row[0] if row else None
 
     def commit_cutoff(self, table_name: str, cutoff: dt.datetime) -> None:
         self._append_control("_cutoffs", [(table_name, cutoff)], CUTOFF_SCHEMA)
 
     # ------------------------------------------------------------------ surrogate key counters
     def max_key_issued(self, table_name: str) -> int:
-        row = (
-            self._read_control("_key_counters", COUNTER_SCHEMA)
-            .filter(F.col("table_name") == table_name)
-            .agg(F.max("max_key"))
-            .first()
+        return max(
+            (r["max_key"] for r in self._rows("_key_counters", COUNTER_SCHEMA) if r["table_name"] == table_name),
+            default=0,
         )
-        return int(row[0] or 0) if row else 0
 
     def record_max_key(self, table_name: str, max_key: int) -> None:
         self._append_control("_key_counters", [(table_name, int(max_key))], COUNTER_SCHEMA)

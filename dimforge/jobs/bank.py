@@ -469,3 +469,65 @@ def approx_heavy_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     from dimforge.plans import approx
 
     return approx.heavy_accounts(Sources(spark, source_dir).account_transactions)
+
+
+MONTHLY_SNAPSHOT_AS_WRITTEN_SQL = f"""
+WITH t AS (SELECT * FROM account_transactions),
+atm AS {_ATM},
+rows AS (
+  SELECT t.account_id, last_day(CAST(t.transaction_date AS DATE)) AS date_key
+  FROM t JOIN accounts a ON a.account_id = t.account_id
+  WHERE CAST(t.transaction_date AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2024-12-31'
+),
+months AS (SELECT DISTINCT account_id, date_key FROM rows),
+m AS (
+  SELECT m.account_id, m.date_key,
+    (SELECT sum(x.amount) FROM t x WHERE x.account_id = m.account_id
+       AND x.transaction_date <= CAST(m.date_key AS TIMESTAMP)) AS current_balance,
+    (SELECT count(x.amount) FROM t x WHERE x.account_id = m.account_id AND x.amount > 0
+       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS inflow_count,
+    (SELECT coalesce(sum(x.amount), 0) FROM t x WHERE x.account_id = m.account_id AND x.amount > 0
+       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS inflow_amount,
+    (SELECT count(x.amount) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
+       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS outflow_count,
+    (SELECT coalesce(sum(x.amount), 0) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
+       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS outflow_amount,
+    (SELECT count(x.amount) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
+       AND x.location_id IN (SELECT location_id FROM atm)
+       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS atm_outflow_count,
+    (SELECT coalesce(sum(x.amount), 0) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
+       AND x.location_id IN (SELECT location_id FROM atm)
+       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS atm_outflow_amount
+  FROM months m
+)
+SELECT r.account_id, r.date_key, a.customer_id, a.currency_id, a.employee_id,
+  CAST(m.current_balance AS DECIMAL(18,2)) AS current_balance,
+  CAST(m.inflow_count AS INTEGER) AS inflow_count, CAST(trunc(m.inflow_amount) AS INTEGER) AS inflow_amount,
+  CAST(m.outflow_count AS INTEGER) AS outflow_count, CAST(trunc(m.outflow_amount) AS INTEGER) AS outflow_amount,
+  CAST(m.atm_outflow_count AS INTEGER) AS atm_outflow_count,
+  CAST(trunc(m.atm_outflow_amount) AS INTEGER) AS atm_outflow_amount
+FROM rows r JOIN m ON m.account_id = r.account_id AND m.date_key = r.date_key
+JOIN accounts a ON a.account_id = r.account_id
+"""
+
+FACT_PERIOD_ROLLUP_SQL = f"""
+WITH f AS ({MONTHLY_SNAPSHOT_SQL}),
+g AS (
+  SELECT *, 'month' AS grain, CAST(date_trunc('month', date_key) AS DATE) AS ps, date_key AS pe FROM f
+  UNION ALL
+  SELECT *, 'quarter', CAST(date_trunc('quarter', date_key) AS DATE),
+    CAST(date_trunc('quarter', date_key) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) FROM f
+  UNION ALL
+  SELECT *, 'half_year', make_date(year(date_key), CASE WHEN month(date_key) <= 6 THEN 1 ELSE 7 END, 1),
+    make_date(year(date_key), CASE WHEN month(date_key) <= 6 THEN 6 ELSE 12 END, CASE WHEN month(date_key) <= 6 THEN 30 ELSE 31 END) FROM f
+  UNION ALL
+  SELECT *, 'year', make_date(year(date_key), 1, 1), make_date(year(date_key), 12, 31) FROM f
+)
+SELECT account_id, grain, ps AS period_start, pe AS period_end, CAST(count(*) AS INTEGER) AS active_months,
+  arg_max(current_balance, date_key) AS current_balance,
+  CAST(sum(inflow_count) AS BIGINT) AS inflow_count, CAST(sum(inflow_amount) AS DECIMAL(18,2)) AS inflow_amount,
+  CAST(sum(outflow_count) AS BIGINT) AS outflow_count, CAST(sum(outflow_amount) AS DECIMAL(18,2)) AS outflow_amount,
+  CAST(sum(atm_outflow_count) AS BIGINT) AS atm_outflow_count,
+  CAST(sum(atm_outflow_amount) AS DECIMAL(18,2)) AS atm_outflow_amount
+FROM g GROUP BY account_id, grain, ps, pe
+"""

@@ -274,7 +274,12 @@ def initial_load(
     result = build_star(src, calendar)
     reports = warehouse.publish({f"report/{check}": df for check, df in result.violations.items()})
     result.violations = {name.split("/", 1)[1]: df for name, df in reports.items()}
-    if all(df.isEmpty() for df in result.violations.values()):
+    # One job tells whether any written report holds a row.
+    counts = [df.select(F.lit(1).alias("v")) for df in result.violations.values()]
+    any_rows = counts[0]
+    for df in counts[1:]:
+        any_rows = any_rows.unionByName(df)
+    if any_rows.isEmpty():
         published = warehouse.publish(result.tables)
         result.fact = published["fact/account_details"]
         result.published = True

@@ -450,12 +450,15 @@ def customer_quarter_summary(
     tx = distinct_transactions(
         ledger.select("transaction_id", "account_id", "transaction_date", "amount")
     )
-    # Net per customer and quarter over the whole ledger, then a running sum per customer:
-    # the window holds one row per quarter, so its size does not grow with the ledger.
+    # Net per account and quarter first (map-side combined, so a hot account is reduced on every
+    # task), then per customer: the join to accounts sees one row per account and quarter.
+    per_account = tx.groupBy(
+        "account_id", F.trunc(F.to_date("transaction_date"), "quarter").alias("qs")
+    ).agg(F.sum("amount").alias("net"))
     per_q = (
-        tx.join(acct, "account_id", "inner")
-        .groupBy("customer_id", F.trunc(F.to_date("transaction_date"), "quarter").alias("qs"))
-        .agg(F.sum("amount").alias("net"))
+        per_account.join(acct, "account_id", "inner")
+        .groupBy("customer_id", "qs")
+        .agg(F.sum("net").alias("net"))
     )
     running = Window.partitionBy("customer_id").orderBy("qs").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

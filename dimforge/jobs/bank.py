@@ -531,3 +531,34 @@ SELECT account_id, grain, ps AS period_start, pe AS period_end, CAST(count(*) AS
   CAST(sum(atm_outflow_amount) AS DECIMAL(18,2)) AS atm_outflow_amount
 FROM g GROUP BY account_id, grain, ps, pe
 """
+
+
+def fact_account_monthly_dense(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end balance for every account and month since its first activity (quiet months too)."""
+    src = Sources(spark, source_dir)
+    return star.dense_monthly_snapshot(
+        src.account_transactions, src.accounts, star.atm_locations(src.locations, src.location_types)
+    )
+
+
+DENSE_MONTHLY_SNAPSHOT_SQL = f"""
+WITH f AS ({MONTHLY_SNAPSHOT_SQL}),
+tx AS {_TX},
+firsts AS (SELECT account_id, min(date_key) AS first_month FROM f GROUP BY account_id),
+grid AS (
+  SELECT g.account_id, CAST(last_day(CAST(m.range AS DATE)) AS DATE) AS date_key
+  FROM firsts g, range(CAST(date_trunc('month', g.first_month) AS DATE), DATE '2025-01-01', INTERVAL 1 MONTH) m
+)
+SELECT g.account_id, g.date_key, a.customer_id, a.currency_id, a.employee_id,
+  CAST((SELECT sum(t.amount) FROM tx t WHERE t.account_id = g.account_id
+        AND CAST(t.transaction_date AS DATE) <= g.date_key) AS DECIMAL(18,2)) AS current_balance,
+  CAST(coalesce(f.inflow_count, 0) AS INTEGER) AS inflow_count,
+  CAST(coalesce(f.inflow_amount, 0) AS DECIMAL(18,2)) AS inflow_amount,
+  CAST(coalesce(f.outflow_count, 0) AS INTEGER) AS outflow_count,
+  CAST(coalesce(f.outflow_amount, 0) AS DECIMAL(18,2)) AS outflow_amount,
+  CAST(coalesce(f.atm_outflow_count, 0) AS INTEGER) AS atm_outflow_count,
+  CAST(coalesce(f.atm_outflow_amount, 0) AS DECIMAL(18,2)) AS atm_outflow_amount,
+  f.account_id IS NOT NULL AS active
+FROM grid g JOIN accounts a ON a.account_id = g.account_id
+LEFT JOIN f ON f.account_id = g.account_id AND f.date_key = g.date_key
+"""

@@ -487,3 +487,56 @@ def overdraft_breaches(fact: DataFrame, accounts: DataFrame) -> DataFrame:
             (limit - F.col("current_balance")).cast(MONEY).alias("shortfall"),
         )
     )
+
+
+def dense_monthly_snapshot(
+    ledger: DataFrame,
+    accounts: DataFrame,
+    atm: DataFrame,
+    calendar: CalendarRange = CalendarRange(),
+) -> DataFrame:
+    """Month-end rows for every known account and every calendar month from its first active
+    month to the calendar's last month; quiet months carry the balance with zero flows.
+
+    The grid has one row per account and month (bounded by the calendar), built by a generator per
+    account rather than a join, and the running sum is taken over that grid.
+    """
+    tx = distinct_transactions(
+        ledger.select("transaction_id", "account_id", "transaction_date", "amount", "location_id")
+    )
+    aggs = monthly_aggregates(tx, atm, calendar)
+    acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id").dropDuplicates(
+        ["account_id"]
+    )
+    known = aggs.join(acct.select("account_id"), "account_id", "left_semi")
+    first = (
+        known.filter(F.col("calendar_rows") > 0)
+        .groupBy("account_id")
+        .agg(F.min("date_key").alias("first_month"))
+    )
+    last_month = F.trunc(date_lit(calendar.end), "month")
+    grid = first.select(
+        "account_id",
+        F.explode(
+            F.sequence(F.trunc("first_month", "month"), last_month, F.expr("INTERVAL 1 MONTH"))
+        ).alias("month_start"),
+    ).select("account_id", F.last_day("month_start").alias("date_key"), F.lit(True).alias("in_grid"))
+    rows = grid.join(known, ["account_id", "date_key"], "full_outer").join(
+        first.select("account_id"), "account_id", "left_semi"
+    )
+    running = Window.partitionBy("account_id").orderBy("date_key").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    out = rows.withColumn("current_balance", F.sum("net").over(running).cast(MONEY)).filter(
+        F.col("in_grid")
+    )
+    flows = {
+        c: F.coalesce(F.col(c), F.lit(0).cast("int" if c.endswith("_count") else MONEY))
+        for c in FLOW_COLUMNS
+    }
+    return (
+        out.withColumns(flows)
+        .withColumn("active", F.coalesce(F.col("calendar_rows") > 0, F.lit(False)))
+        .join(acct, "account_id", "inner")
+        .select(*FACT_COLUMNS, "active")
+    )

@@ -183,11 +183,10 @@ def merge_scd2(stored: DataFrame, staged: DataFrame, lineage_key: int) -> DataFr
     )
     affected = kept.unionByName(new_rows.select(*DIMENSION_COLUMNS))
     closed = with_next(affected, ["stock_item_id"], ["valid_from"], "valid_from", "next_from")
+    own_end = F.coalesce(F.col("valid_to"), ts_lit(OPEN_END))  # open versions end at OPEN_END
     closed = closed.withColumn(
         "valid_to",
-        F.when(
-            F.col("next_from").isNotNull(), F.least(F.col("valid_to"), F.col("next_from"))
-        ).otherwise(F.col("valid_to")),
+        F.when(F.col("next_from").isNotNull(), F.least(own_end, F.col("next_from"))).otherwise(own_end),
     )
     return untouched.unionByName(closed.select(*DIMENSION_COLUMNS))
 

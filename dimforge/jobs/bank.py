@@ -562,3 +562,47 @@ SELECT g.account_id, g.date_key, a.customer_id, a.currency_id, a.employee_id,
 FROM grid g JOIN accounts a ON a.account_id = g.account_id
 LEFT JOIN f ON f.account_id = g.account_id AND f.date_key = g.date_key
 """
+
+
+def calendar_sql(days: str) -> str:
+    """The 28 calendar columns for the ``date_key`` values of the relation ``days`` (DuckDB)."""
+    return f"""
+SELECT date_key,
+  CAST(day(date_key) AS SMALLINT) AS day,
+  CASE WHEN day(date_key) IN (1, 21, 31) THEN 'st' WHEN day(date_key) IN (2, 22) THEN 'nd'
+       WHEN day(date_key) IN (3, 23) THEN 'rd' ELSE 'th' END AS day_suffix,
+  CAST(dayofweek(date_key) + 1 AS SMALLINT) AS weekday,
+  strftime(date_key, '%A') AS weekday_name,
+  dayofweek(date_key) IN (0, 6) AS is_weekend,
+  false AS is_holiday,
+  CAST(NULL AS VARCHAR) AS holiday_text,
+  CAST((day(date_key) - 1) // 7 + 1 AS SMALLINT) AS dow_in_month,
+  CAST(dayofyear(date_key) AS SMALLINT) AS day_of_year,
+  CAST((day(date_key) + dayofweek(date_trunc('month', date_key)) + 1 - 2) // 7 + 1 AS SMALLINT) AS week_of_month,
+  CAST((dayofyear(date_key) + dayofweek(date_trunc('year', date_key)) + 1 - 2) // 7 + 1 AS SMALLINT) AS week_of_year,
+  CAST(weekofyear(date_key) AS SMALLINT) AS iso_week_of_year,
+  CAST(month(date_key) AS SMALLINT) AS month,
+  strftime(date_key, '%B') AS month_name,
+  CAST(quarter(date_key) AS SMALLINT) AS quarter,
+  ['First', 'Second', 'Third', 'Fourth'][quarter(date_key)] AS quarter_name,
+  CAST(year(date_key) AS INTEGER) AS year,
+  strftime(date_key, '%m%Y') AS mmyyyy,
+  strftime(date_key, '%b%Y') AS month_year,
+  CAST(date_trunc('month', date_key) AS DATE) AS first_day_of_month,
+  CAST(last_day(date_key) AS DATE) AS last_day_of_month,
+  CAST(date_trunc('quarter', date_key) AS DATE) AS first_day_of_quarter,
+  CAST(date_trunc('quarter', date_key) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS last_day_of_quarter,
+  CAST(date_trunc('year', date_key) AS DATE) AS first_day_of_year,
+  make_date(year(date_key), 12, 31) AS last_day_of_year,
+  CAST(last_day(date_key) + INTERVAL 1 DAY AS DATE) AS first_day_of_next_month,
+  make_date(year(date_key) + 1, 1, 1) AS first_day_of_next_year
+FROM ({days})
+"""
+
+
+DIM_DATE_SQL = calendar_sql(
+    "SELECT CAST(range AS DATE) AS date_key FROM range("
+    "(SELECT make_date(CAST(min(year(transaction_date)) AS INTEGER), 1, 1) FROM account_transactions), "
+    "(SELECT make_date(CAST(max(year(transaction_date)) AS INTEGER) + 1, 1, 1) FROM account_transactions), "
+    "INTERVAL 1 DAY)"
+)

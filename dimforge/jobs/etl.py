@@ -290,12 +290,20 @@ FROM f LEFT JOIN dim d ON d.stock_item_key = f.stock_item_key
 GROUP BY 1, 2
 """
 
-ETL_EXTEND_CALENDAR_SQL = """
+def _extend_calendar_sql() -> str:
+    from dimforge.jobs.bank import calendar_sql
+
+    return calendar_sql(
+        """
 SELECT DISTINCT date_key FROM (
   SELECT CAST(range AS DATE) AS date_key FROM range(DATE '2019-01-01', DATE '2023-01-01', INTERVAL 1 DAY)
   UNION ALL
   SELECT CAST(range AS DATE) FROM (SELECT DISTINCT year(order_date_key) AS y FROM order_changes
-                                   UNION SELECT 2024) ys,
+                                   WHERE order_date_key IS NOT NULL UNION SELECT 2024) ys,
     range(make_date(CAST(ys.y AS INTEGER), 1, 1), make_date(CAST(ys.y AS INTEGER) + 1, 1, 1), INTERVAL 1 DAY)
 )
 """
+    )
+
+
+ETL_EXTEND_CALENDAR_SQL = _extend_calendar_sql()

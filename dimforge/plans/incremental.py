@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,44 +152,95 @@ def order_stage_check(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 # --------------------------------------------------------------------------- merges
 
 
-def merge_scd2(stored: DataFrame, staged: DataFrame, lineage_key: int) -> DataFrame:
-    """Merge staged item versions into the versioned dimension.
+@dataclass(frozen=True)
+class VersionedDimension:
+    """Shape of a type 2 dimension: surrogate key, business key, validity columns, attributes."""
+
+    key: str
+    business_key: tuple[str, ...]
+    valid_from: str
+    valid_to: str
+    columns: tuple[str, ...]
+    lineage: str = "lineage_key"
+
+    @property
+    def stored_columns(self) -> list[str]:
+        return [self.key, *self.columns, self.lineage]
+
+
+STOCK_ITEM = VersionedDimension(
+    "stock_item_key", ("stock_item_id",), "valid_from", "valid_to", tuple(STOCK_ITEM_COLUMNS)
+)
 
-    A version is (stock_item_id, valid_from); copies are one version.  A restaged version replaces
-    the stored one and keeps its key; new versions get keys after the stored maximum in
-    (stock_item_id, valid_from) order.  Then every version of the touched items ends at the earlier
-    of its own valid_to and the next version's valid_from.  Items the batch does not touch are
-    carried over unchanged, so the work per run follows the batch, not the dimension.
-    """
-    ident = ["stock_item_id", "valid_from"]
-    versions = staged.select(*STOCK_ITEM_COLUMNS).dropDuplicates(ident)
-    touched = versions.select("stock_item_id").distinct()
-    untouched = stored.join(touched, "stock_item_id", "left_anti").select(*DIMENSION_COLUMNS)
-    stored_touched = stored.join(touched, "stock_item_id", "left_semi")
 
-    existing_keys = stored_touched.select(*ident, "stock_item_key")
+def merge_scd2(
+    stored: DataFrame,
+    staged: DataFrame,
+    lineage_key: int,
+    spec: VersionedDimension = STOCK_ITEM,
+) -> DataFrame:
+    """Merge staged versions into a type 2 dimension, keeping history.
+
+    A version is (business key, valid_from); copies are one version.  A restaged version replaces
+    the stored one and keeps its surrogate key; new versions get keys after the stored maximum in
+    (business key, valid_from) order.  Then every version of the touched members ends at the
+    earlier of its own valid_to and the next version's valid_from (open versions end at
+    ``OPEN_END``).  Members the batch does not touch are carried over unchanged, so the work per
+    run follows the batch, not the dimension.
+    """
+    bk = list(spec.business_key)
+    ident = [*bk, spec.valid_from]
+    cols = spec.stored_columns
+    versions = staged.select(*spec.columns).dropDuplicates(ident)
+    touched = versions.select(*bk).distinct()
+    untouched = stored.join(touched, bk, "left_anti").select(*cols)
+    stored_touched = stored.join(touched, bk, "left_semi")
+
+    existing_keys = stored_touched.select(*ident, spec.key)
     restaged = versions.join(existing_keys, ident, "left")
-    kept = stored_touched.join(versions.select(*ident), ident, "left_anti").select(*DIMENSION_COLUMNS)
+    kept = stored_touched.join(versions.select(*ident), ident, "left_anti").select(*cols)
 
-    top = stored.agg(F.max("stock_item_key")).first()[0] or 0
+    top = stored.agg(F.max(spec.key)).first()[0] or 0
     fresh = with_index(
-        restaged.filter(F.col("stock_item_key").isNull()).drop("stock_item_key"),
-        ident,
-        "stock_item_key",
-        start=top + 1,
+        restaged.filter(F.col(spec.key).isNull()).drop(spec.key), ident, spec.key, start=top + 1
     )
-    replaced = restaged.filter(F.col("stock_item_key").isNotNull())
+    replaced = restaged.filter(F.col(spec.key).isNotNull())
     new_rows = replaced.unionByName(fresh.select(*restaged.columns)).withColumn(
-        "lineage_key", F.lit(lineage_key).cast("bigint")
+        spec.lineage, F.lit(lineage_key).cast("bigint")
     )
-    affected = kept.unionByName(new_rows.select(*DIMENSION_COLUMNS))
-    closed = with_next(affected, ["stock_item_id"], ["valid_from"], "valid_from", "next_from")
-    own_end = F.coalesce(F.col("valid_to"), ts_lit(OPEN_END))  # open versions end at OPEN_END
+    affected = kept.unionByName(new_rows.select(*cols))
+    closed = with_next(affected, bk, [spec.valid_from], spec.valid_from, "__next_from")
+    own_end = F.coalesce(F.col(spec.valid_to), ts_lit(OPEN_END))  # open versions end at OPEN_END
     closed = closed.withColumn(
-        "valid_to",
-        F.when(F.col("next_from").isNotNull(), F.least(own_end, F.col("next_from"))).otherwise(own_end),
+        spec.valid_to,
+        F.when(F.col("__next_from").isNotNull(), F.least(own_end, F.col("__next_from"))).otherwise(
+            own_end
+        ),
     )
-    return untouched.unionByName(closed.select(*DIMENSION_COLUMNS))
+    return untouched.unionByName(closed.select(*cols))
+
+
+def replace_documents(
+    stored: DataFrame, incoming: DataFrame, document_key: str, changed_at: str
+) -> tuple[DataFrame, DataFrame]:
+    """Whole-document replacement for a fact fed by a change feed (orders, purchases, ...).
+
+    Returns (stored lines to keep, incoming lines that win).  Per document only the incoming lines
+    with its latest change time count; they replace every stored line of the document unless the
+    stored lines are later.  Lines repeated in the feed stay separate lines.
+    """
+    latest = incoming.groupBy(document_key).agg(F.max(changed_at).alias("__s_when"))
+    newest = incoming.join(latest, document_key).filter(
+        F.col(changed_at) == F.col("__s_when")
+    ).drop("__s_when")
+    stored_latest = stored.groupBy(document_key).agg(F.max(changed_at).alias("__f_when"))
+    winners = (
+        latest.join(stored_latest, document_key, "left")
+        .filter(F.col("__f_when").isNull() | (F.col("__s_when") >= F.col("__f_when")))
+        .select(document_key)
+    )
+    keep = stored.join(winners, document_key, "left_anti")
+    return keep, newest.join(winners, document_key, "left_semi")
 
 
 def resolve_stock_item_keys(lines: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -210,31 +262,16 @@ def resolve_stock_item_keys(lines: DataFrame, dimension: DataFrame) -> DataFrame
     ).drop("v_stock_item_key", "v_valid_to")
 
 
-def latest_order_versions(lines: DataFrame) -> DataFrame:
-    """Only the lines carrying their order's latest last_modified_when."""
-    latest = lines.groupBy("order_id").agg(F.max("last_modified_when").alias("__latest"))
-    return lines.join(latest, "order_id").filter(
-        F.col("last_modified_when") == F.col("__latest")
-    ).drop("__latest")
-
-
 def merge_orders(
     stored: DataFrame, staged: DataFrame, dimension: DataFrame, lineage_key: int
 ) -> DataFrame:
     """Replace whole orders: a staged order's latest lines replace all its stored lines unless the
     stored lines are later.  Repeated lines stay separate; keys are resolved as of the change."""
-    incoming = latest_order_versions(staged)
-    staged_latest = incoming.groupBy("order_id").agg(F.max("last_modified_when").alias("s_when"))
-    stored_latest = stored.groupBy("order_id").agg(F.max("last_modified_when").alias("f_when"))
-    winners = (
-        staged_latest.join(stored_latest, "order_id", "left")
-        .filter(F.col("f_when").isNull() | (F.col("s_when") >= F.col("f_when")))
-        .select("order_id")
+    keep, fresh = replace_documents(stored, staged, "order_id", "last_modified_when")
+    fresh = resolve_stock_item_keys(fresh, dimension).withColumn(
+        "lineage_key", F.lit(lineage_key).cast("bigint")
     )
-    keep = stored.join(winners, "order_id", "left_anti").select(*ORDER_FACT_COLUMNS)
-    fresh = resolve_stock_item_keys(incoming.join(winners, "order_id", "left_semi"), dimension)
-    fresh = fresh.withColumn("lineage_key", F.lit(lineage_key).cast("bigint"))
-    return keep.unionByName(fresh.select(*ORDER_FACT_COLUMNS))
+    return keep.select(*ORDER_FACT_COLUMNS).unionByName(fresh.select(*ORDER_FACT_COLUMNS))
 
 
 # --------------------------------------------------------------------------- calendar

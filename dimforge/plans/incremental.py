@@ -335,8 +335,7 @@ def load_stock_item(
     merged = merge_scd2(stored, staged, lineage_key)
     published = warehouse.publish({STOCK_ITEM_TABLE: merged})[STOCK_ITEM_TABLE]
     _hook(hook, name, "published")
-    warehouse.commit_cutoff(name, target)
-    warehouse.complete_lineage(lineage_key)
+    warehouse.commit_load(name, target, lineage_key)
     return published
 
 
@@ -359,8 +358,7 @@ def load_orders(
     merged = merge_orders(stored, staged, dimension, lineage_key)
     published = warehouse.publish({ORDER_TABLE: merged})[ORDER_TABLE]
     _hook(hook, name, "published")
-    warehouse.commit_cutoff(name, target)
-    warehouse.complete_lineage(lineage_key)
+    warehouse.commit_load(name, target, lineage_key)
     return published
 
 

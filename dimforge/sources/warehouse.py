@@ -13,8 +13,9 @@ appends; lookups of versions, cutoffs and keys therefore cost no Spark job.
 Control tables (all append-only, a few rows per load):
 
 * ``_catalog``      table, version, path
-* ``_lineage``      lineage_key, table_name, cutoff, completed (a completion appends a second row)
-* ``_cutoffs``      table_name, cutoff
+* ``_lineage``      lineage_key, table_name, cutoff, completed; a load appends one row when it
+  starts and one with ``completed`` when it commits, and the latest completed cutoff of a table is
+  its last committed cutoff
 * ``_key_counters`` table_name, max_key (largest surrogate key ever issued)
 """
 
@@ -43,9 +44,6 @@ LINEAGE_SCHEMA = T.StructType(
         T.StructField("completed", T.BooleanType()),
     ]
 )
-CUTOFF_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("cutoff", T.TimestampNTZType())]
-)
 COUNTER_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("max_key", T.LongType())]
 )
@@ -152,12 +150,6 @@ class Warehouse:
         self._append_control("_lineage", [(key, table_name, cutoff, False)], LINEAGE_SCHEMA)
         return key
 
-    def complete_lineage(self, lineage_key: int) -> None:
-        row = next(r for r in self._rows("_lineage", LINEAGE_SCHEMA) if r["lineage_key"] == lineage_key)
-        self._append_control(
-            "_lineage", [(lineage_key, row["table_name"], row["cutoff"], True)], LINEAGE_SCHEMA
-        )
-
     def lineage(self) -> DataFrame:
         """One row per lineage key with ``completed`` true once a completion was recorded."""
         return (
@@ -167,13 +159,23 @@ class Warehouse:
         )
 
     def last_cutoff(self, table_name: str) -> dt.datetime | None:
+        """The table's last committed cutoff: the latest cutoff of a completed load."""
         return max(
-            (r["cutoff"] for r in self._rows("_cutoffs", CUTOFF_SCHEMA) if r["table_name"] == table_name),
+            (
+                r["cutoff"]
+                for r in self._rows("_lineage", LINEAGE_SCHEMA)
+                if r["table_name"] == table_name and r["completed"]
+            ),
             default=None,
         )
 
-    def commit_cutoff(self, table_name: str, cutoff: dt.datetime) -> None:
-        self._append_control("_cutoffs", [(table_name, cutoff)], CUTOFF_SCHEMA)
+    def commit_load(self, table_name: str, cutoff: dt.datetime, lineage_key: int) -> None:
+        """Store the load's cutoff and mark its lineage record completed, in one append.
+
+        Called only after the load's data is published; until then the previous cutoff stays in
+        force, so a load that stops in between is simply run again.
+        """
+        self._append_control("_lineage", [(lineage_key, table_name, cutoff, True)], LINEAGE_SCHEMA)
 
     # ------------------------------------------------------------------ surrogate key counters
     def max_key_issued(self, table_name: str) -> int:

@@ -163,3 +163,20 @@ def test_scd2_merge_twice_changes_nothing(spark, feeds):
     twice = I.merge_scd2(once, items, 1)
     assert _dim(once) == _dim(twice)
     assert once.filter(F.col("valid_to") <= F.col("valid_from")).count() == 0
+
+
+def test_backlog_runs_equal_one_run_and_keep_keys(spark, feeds, tmp_path):
+    items, _ = feeds
+    wh = Warehouse(spark, str(tmp_path / "backlog"))
+    seen = {}
+    for cutoff in (T(2021, 1, 2), T(2021, 1, 12), T(2021, 1, 31)):
+        dim = I.load_stock_item(wh, items, cutoff)
+        for r in dim.collect():
+            assert seen.setdefault((r.stock_item_id, r.valid_from), r.stock_item_key) == r.stock_item_key
+    once = I.load_stock_item(Warehouse(spark, str(tmp_path / "once")), items, T(2021, 1, 31))
+    cols = [c for c in once.columns if c not in ("stock_item_key", "lineage_key")]
+    assert sorted(map(tuple, dim.select(cols).collect())) == sorted(map(tuple, once.select(cols).collect()))
+    lineage = {r.stock_item_key: r.lineage_key for r in dim.collect()}
+    # Run 1 (lineage 1) keys item 1's first version; run 2 (lineage 2) the next two, in
+    # (item, valid_from) order; run 3 (lineage 3) the last.
+    assert lineage == {1: 1, 2: 2, 3: 2, 4: 3}

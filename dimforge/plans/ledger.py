@@ -1,7 +1,8 @@
 """Reports read straight off the ledger: balances, first transactions, ATM activity, rejects.
 
 Every report first reduces copies of a transaction to one row (a shuffle on transaction_id, which
-is never skewed), then aggregates with map-side partial aggregation.  Running balances are taken
+is never skewed), then aggregates with map-side partial aggregation.  Account and location ids are
+unique in their source tables, so lookups join on them directly.  Running balances are taken
 over per-day or per-month rows, whose count per account is bounded by the calendar, never by the
 number of transactions of a hot account.
 """
@@ -36,7 +37,7 @@ def account_balance_as_of(
         F.count(F.lit(1)).alias("transaction_count"),
         F.max("transaction_date").alias("last_transaction_date"),
     )
-    acct = accounts.select("account_id").distinct()
+    acct = accounts.select("account_id")
     return acct.join(per_account, "account_id", "left").select(
         "account_id",
         "balance",
@@ -89,7 +90,7 @@ def atm_transactions(
     atm_types = location_types.filter(text_key(F.col("name")) == "atm").select("location_type_id")
     atm_locs = locations.join(bounded_broadcast(atm_types), "location_type_id", "inner").select(
         "location_id", "location_name", "location_type_id"
-    ).dropDuplicates(["location_id"])
+    )
     hits = ledger.select(*LEDGER_COLUMNS).join(bounded_broadcast(atm_locs), "location_id", "inner")
     return distinct_transactions(hits).select(*LEDGER_COLUMNS, "location_name", "location_type_id")
 
@@ -100,10 +101,9 @@ def location_type_month_outflows(
     """Outflows per location type (case and trailing spaces ignored) and month."""
     types = location_types.select(
         "location_type_id", text_key(F.col("name")).alias("type_name")
-    ).dropDuplicates(["location_type_id"])
+    )
     loc_types = (
         locations.select("location_id", "location_type_id")
-        .dropDuplicates(["location_id"])
         .join(bounded_broadcast(types), "location_type_id", "left")
         .select("location_id", "type_name")
     )
@@ -124,7 +124,7 @@ def ledger_rejects(
     ledger: DataFrame, accounts: DataFrame, calendar: CalendarRange = CalendarRange()
 ) -> DataFrame:
     """Transactions the monthly snapshot cannot place or partly ignores, with the first reason."""
-    known = accounts.select("account_id", F.lit(True).alias("known")).dropDuplicates(["account_id"])
+    known = accounts.select("account_id", F.lit(True).alias("known"))
     tx = distinct_transactions(ledger.select(*LEDGER_COLUMNS)).join(known, "account_id", "left")
     reason = (
         F.when(F.col("known").isNull(), F.lit("unknown_account"))

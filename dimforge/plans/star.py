@@ -3,6 +3,10 @@
 The snapshot's measures are computed in one pass over the ledger: one partial+final aggregate per
 (account, month) and one running-sum window over the (much smaller) monthly rows.  Nothing is
 evaluated per transaction against the whole ledger, and no nested-loop join is needed.
+
+Keys the sources guarantee unique (``accounts.account_id``, ``locations.location_id``,
+``location_types.location_type_id``) are joined on directly, without a de-duplicating shuffle;
+the load's primary-key check verifies the guarantee before anything is published.
 """
 
 from __future__ import annotations
@@ -179,10 +183,8 @@ def atm_locations(locations: DataFrame, location_types: DataFrame) -> DataFrame:
     atm_types = location_types.filter(text_key(F.col("name")) == ATM_TYPE_KEY).select(
         "location_type_id"
     )
-    return (
-        locations.join(bounded_broadcast(atm_types), "location_type_id", "inner")
-        .select("location_id")
-        .distinct()
+    return locations.join(bounded_broadcast(atm_types), "location_type_id", "inner").select(
+        "location_id"
     )
 
 
@@ -260,9 +262,7 @@ def snapshot_from_aggregates(monthly: DataFrame, accounts: DataFrame) -> DataFra
     The running sum is taken over one row per account and month, so its window is bounded by the
     number of months, however many transactions a hot account has.
     """
-    acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id").dropDuplicates(
-        ["account_id"]
-    )
+    acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id")
     running = Window.partitionBy("account_id").orderBy("date_key").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -323,9 +323,7 @@ def monthly_snapshot_as_written(
         F.count_if(atm_out).cast("int").alias("atm_outflow_count"),
         F.coalesce(F.sum(F.when(atm_out, amount)), F.lit(0)).cast("int").alias("atm_outflow_amount"),
     )
-    acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id").dropDuplicates(
-        ["account_id"]
-    )
+    acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id")
     earlier = Window.partitionBy("account_id").orderBy("date_key").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -446,7 +444,7 @@ def customer_quarter_summary(
     activity = fact.groupBy("customer_id", q.alias("quarter_start")).agg(
         F.count_distinct("account_id").alias("accounts_active"), *_flow_sums("bigint")
     )
-    acct = accounts.select("account_id", "customer_id").dropDuplicates(["account_id"])
+    acct = accounts.select("account_id", "customer_id")
     tx = distinct_transactions(
         ledger.select("transaction_id", "account_id", "transaction_date", "amount")
     )
@@ -476,7 +474,7 @@ def customer_quarter_summary(
 
 
 def overdraft_breaches(fact: DataFrame, accounts: DataFrame) -> DataFrame:
-    acct = accounts.select("account_id", "allowed_overdraft").dropDuplicates(["account_id"])
+    acct = accounts.select("account_id", "allowed_overdraft")
     limit = -F.coalesce(F.col("allowed_overdraft"), F.lit(0).cast(MONEY))
     return (
         fact.select("account_id", "date_key", "current_balance")
@@ -505,9 +503,7 @@ def dense_monthly_snapshot(
         ledger.select("transaction_id", "account_id", "transaction_date", "amount", "location_id")
     )
     aggs = monthly_aggregates(tx, atm, calendar)
-    acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id").dropDuplicates(
-        ["account_id"]
-    )
+    acct = accounts.select("account_id", "customer_id", "currency_id", "employee_id")
     known = aggs.join(acct.select("account_id"), "account_id", "left_semi")
     first = (
         known.filter(F.col("calendar_rows") > 0)

@@ -41,7 +41,14 @@ def fact_account_monthly_as_written(spark: SparkSession, source_dir: str) -> Dat
 
 def fact_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows of customer 1 in currency 1."""
-    return star.fact_slice(_snapshot(Sources(spark, source_dir)), customer_id=1, currency_id=1)
+    src = Sources(spark, source_dir)
+    return star.sliced_snapshot(
+        src.account_transactions,
+        src.accounts,
+        star.atm_locations(src.locations, src.location_types),
+        customer_id=1,
+        currency_id=1,
+    )
 
 
 def fact_period_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -370,6 +370,39 @@ def fact_slice(
     return fact.filter(cond)
 
 
+def sliced_snapshot(
+    ledger: DataFrame,
+    accounts: DataFrame,
+    atm: DataFrame,
+    calendar: CalendarRange = CalendarRange(),
+    customer_id: int | None = 1,
+    currency_id: int | None = 1,
+    employee_id: int | None = None,
+    account_id: int | None = None,
+    date_from: dt.date | None = None,
+    date_to: dt.date | None = None,
+) -> DataFrame:
+    """Fact rows of one slice, computed for the selected accounts only.
+
+    Every snapshot row depends only on its own account's transactions, so the accounts are
+    filtered first (the filter reaches the accounts scan) and the ledger is semi-joined to them
+    before de-duplication and aggregation: only the slice's transactions are shuffled.
+    """
+    chosen = accounts
+    for col, value in (
+        ("customer_id", customer_id),
+        ("currency_id", currency_id),
+        ("employee_id", employee_id),
+        ("account_id", account_id),
+    ):
+        if value is not None:
+            chosen = chosen.filter(F.col(col) == F.lit(value))
+    ids = bounded_broadcast(chosen.select("account_id"))
+    ledger_slice = ledger.join(ids, "account_id", "left_semi")
+    fact = monthly_snapshot(ledger_slice, chosen, atm, calendar)
+    return fact_slice(fact, None, None, None, None, date_from, date_to)
+
+
 def _flow_sums(cast_counts: str) -> list[Column]:
     out = []
     for c in FLOW_COLUMNS:

@@ -203,3 +203,23 @@ def test_tile_sizes(spark, n, k):
     if (n, k) == (23, 10):
         seniority = {r.employee_id: r.seniority_level_id for r in rows}
         assert [seniority[i] for i in (1, 3, 4, 9, 10, 23)] == [1, 1, 2, 3, 4, 10]
+
+
+@pytest.mark.parametrize(
+    "filters",
+    [
+        {"customer_id": 10, "currency_id": 1},
+        {"customer_id": None, "currency_id": 1, "employee_id": 100},
+        {"customer_id": None, "currency_id": None, "account_id": 1,
+         "date_from": dt.date(2021, 2, 1), "date_to": dt.date(2021, 12, 31)},
+        {"customer_id": 30, "currency_id": 2, "employee_id": 100},
+    ],
+)
+def test_slice_equals_filtered_snapshot(spark, bank_dir, filters):
+    src = Sources(spark, bank_dir)
+    atm = star.atm_locations(src.locations, src.location_types)
+    full = star.monthly_snapshot(src.account_transactions, src.accounts, atm, CAL_2021)
+    want = sorted(map(tuple, star.fact_slice(full, **filters).collect()))
+    got = sorted(map(tuple, star.sliced_snapshot(
+        src.account_transactions, src.accounts, atm, CAL_2021, **filters).collect()))
+    assert got == want

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.dates import ts_lit
-from dimforge.operators.asof import asof_lookup
-from dimforge.operators.ordering import with_index
 from dimforge.plans import incremental as I
 from dimforge.plans import star
 from dimforge.session import scratch_path
@@ -135,45 +133,9 @@ def stock_item_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def version_overlaps(dim: DataFrame) -> DataFrame:
-    """Pairs of versions (A, B) of one item with A.valid_from < B.valid_from < A.valid_to, and
-    versions with an empty validity.  Output-sensitive: versions are numbered in (item, valid_from)
-    order, each version finds the last version starting before its own end with an as-of lookup,
-    and only the versions in between are emitted, so no all-pairs join is formed."""
-    v = dim.select("stock_item_id", "stock_item_key", "valid_from", "valid_to")
-    numbered = with_index(v, ["stock_item_id", "valid_from", "stock_item_key"], "pos")
-    ends = numbered.select(
-        "stock_item_id", "stock_item_key", "pos",
-        (F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")).alias("end_probe"),
-    )
-    reach = asof_lookup(
-        ends, numbered.select("stock_item_id", "valid_from", "pos"),
-        left_key="stock_item_id", left_time="end_probe",
-        right_key="stock_item_id", right_time="valid_from",
-        right_columns=["pos"], prefix="last_",
-    )
-    pairs = (
-        reach.filter(F.col("last_pos") > F.col("pos"))
-        .select(
-            "stock_item_id",
-            F.col("stock_item_key").alias("first_key"),
-            F.explode(F.sequence(F.col("pos") + 1, F.col("last_pos"))).alias("pos"),
-        )
-        .join(numbered.select("pos", F.col("stock_item_key").alias("second_key")), "pos")
-        .select("stock_item_id", "first_key", "second_key", F.lit("overlap").alias("reason"))
-    )
-    empty = dim.filter(F.col("valid_to") <= F.col("valid_from")).select(
-        "stock_item_id",
-        F.col("stock_item_key").alias("first_key"),
-        F.lit(None).cast("bigint").alias("second_key"),
-        F.lit("empty").alias("reason"),
-    )
-    return pairs.unionByName(empty)
-
-
 def check_version_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = _loaded_dimension(Sources(spark, source_dir), FULL_TARGET)
-    return version_overlaps(dim)
+    return I.version_overlaps(dim)
 
 
 def order_fact_monthly_by_item(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -180,3 +180,29 @@ def test_backlog_runs_equal_one_run_and_keep_keys(spark, feeds, tmp_path):
     # Run 1 (lineage 1) keys item 1's first version; run 2 (lineage 2) the next two, in
     # (item, valid_from) order; run 3 (lineage 3) the last.
     assert lineage == {1: 1, 2: 2, 3: 2, 4: 3}
+
+
+def test_version_overlaps_match_brute_force(spark):
+    # Made-up, deliberately broken dimension: overlaps within items 1 and 3, an empty version.
+    rows = [
+        (1, 1, T(2021, 1, 1), T(2021, 1, 20)),
+        (2, 1, T(2021, 1, 5), T(2021, 1, 10)),
+        (3, 1, T(2021, 1, 10), T(2021, 2, 1)),
+        (4, 1, T(2021, 2, 1), OPEN_END),
+        (5, 2, T(2021, 1, 1), T(2021, 1, 1)),
+        (6, 3, T(2021, 1, 1), OPEN_END),
+        (7, 3, T(2021, 3, 1), T(2021, 4, 1)),
+        (8, 3, T(2021, 3, 15), OPEN_END),
+    ]
+    dim = spark.createDataFrame(
+        rows, "stock_item_key bigint, stock_item_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    )
+    got = sorted(
+        (r.stock_item_id, r.first_key, r.second_key, r.reason) for r in I.version_overlaps(dim).collect()
+    )
+    want = sorted(
+        [(a[1], a[0], b[0], "overlap") for a in rows for b in rows
+         if a[1] == b[1] and a[2] < b[2] < a[3]]
+        + [(a[1], a[0], None, "empty") for a in rows if a[3] <= a[2]]
+    )
+    assert got == want

@@ -98,12 +98,13 @@ def calendar_rows(days: DataFrame, holidays: DataFrame | None = None) -> DataFra
 
 def ledger_year_range(ledger: DataFrame) -> tuple[dt.date, dt.date] | None:
     """January 1 of the first and December 31 of the last year in the ledger (one tiny aggregate)."""
+    # Plain min/max of the column: Parquet footers can answer it without reading the rows.
     row = ledger.agg(
-        F.min(F.year("transaction_date")).alias("lo"), F.max(F.year("transaction_date")).alias("hi")
+        F.min("transaction_date").alias("lo"), F.max("transaction_date").alias("hi")
     ).first()
     if row is None or row["lo"] is None:
         return None
-    return dt.date(row["lo"], 1, 1), dt.date(row["hi"], 12, 31)
+    return dt.date(row["lo"].year, 1, 1), dt.date(row["hi"].year, 12, 31)
 
 
 # --------------------------------------------------------------------------- dimensions

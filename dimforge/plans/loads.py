@@ -121,18 +121,12 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
 
 
 def create_warehouse_tables(warehouse: Warehouse) -> DataFrame:
-    """Publish an empty, typed version of every warehouse table that does not exist yet.
+    """Create every warehouse table that does not exist yet, empty and typed (catalog only).
 
     Returns the inventory: layer, table name and column count of each table.
     """
     spark = warehouse.spark
-    missing = {
-        name: spark.createDataFrame([], schema)
-        for name, schema in WAREHOUSE_TABLES.items()
-        if not warehouse.exists(name)
-    }
-    if missing:
-        warehouse.publish(missing)
+    warehouse.create(WAREHOUSE_TABLES)
     rows = [
         (name.split("/")[0], name.split("/")[1], len(schema.fields))
         for name, schema in WAREHOUSE_TABLES.items()

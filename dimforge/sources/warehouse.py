@@ -56,6 +56,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._control: dict[str, list[dict]] = {}
+        self._schemas: dict[str, T.StructType] = {}
 
     # ------------------------------------------------------------------ small helpers
     def _path(self, name: str) -> str:
@@ -90,10 +91,24 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
+    def create(self, schemas: dict[str, T.StructType]) -> None:
+        """Create empty tables that do not exist yet, as catalog entries only (no data folder).
+
+        A version without a path is an empty table of its declared schema, so creating a whole
+        layer of tables costs one catalog append.
+        """
+        missing = [name for name in schemas if self.current_version(name) is None]
+        if missing:
+            self.commit_versions([(name, 0, None) for name in missing])
+            self._schemas.update({name: schemas[name] for name in missing})
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The published version of ``table``; ``None`` (or an empty frame of ``schema``) if none."""
         current = self.current_version(table)
-        if current is None:
+        if current is None or current[1] is None:
+            schema = schema or self._schemas.get(table)
+            if current is not None and schema is None:
+                raise ValueError(f"{table} was created empty; pass its schema to read it")
             return self.spark.createDataFrame([], schema) if schema is not None else None
         reader = self.spark.read
         if schema is not None:

@@ -52,46 +52,56 @@ def fact_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_period_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month, quarter, half-year and year rows per account: flows summed, balance from the latest month."""
     return star.period_rollup(_snapshot(Sources(spark, source_dir)))
 
 
 def currency_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per currency and month: active accounts, summed month-end balances and flows."""
     return star.currency_month_summary(_snapshot(Sources(spark, source_dir)))
 
 
 def employee_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account manager and year: active accounts, account-months and summed flows."""
     return star.employee_year_summary(_snapshot(Sources(spark, source_dir)))
 
 
 def customer_quarter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and quarter: active accounts, flows and the quarter-end balance of all accounts."""
     src = Sources(spark, source_dir)
     return star.customer_quarter_summary(_snapshot(src), src.accounts, src.account_transactions)
 
 
 def overdraft_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account-months whose balance is below minus the allowed overdraft, with the shortfall."""
     src = Sources(spark, source_dir)
     return star.overdraft_breaches(_snapshot(src), src.accounts)
 
 
 def account_balance_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance, transaction count and last transaction of every account at the end of 2024-12-31."""
     src = Sources(spark, source_dir)
     return L.account_balance_as_of(src.account_transactions, src.accounts, dt.date(2024, 12, 31))
 
 
 def account_daily_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-of-day running balance per account for each day with transactions."""
     return L.account_daily_balance(Sources(spark, source_dir).account_transactions)
 
 
 def first_transaction_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's earliest transaction (ties to the smallest id)."""
     return L.first_transaction_per_account(Sources(spark, source_dir).account_transactions)
 
 
 def atm_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct transactions at ATM locations, with the location resolved through its type."""
     src = Sources(spark, source_dir)
     return L.atm_transactions(src.account_transactions, src.locations, src.location_types)
 
 
 def location_type_month_outflows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outflows per location type (case and trailing spaces ignored) and month."""
     src = Sources(spark, source_dir)
     return L.location_type_month_outflows(
         src.account_transactions, src.locations, src.location_types
@@ -99,25 +109,30 @@ def location_type_month_outflows(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def ledger_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions the snapshot cannot place or partly ignores, with the first reason (quarantine)."""
     src = Sources(spark, source_dir)
     return L.ledger_rejects(src.account_transactions, src.accounts)
 
 
 def dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency dimension keyed 1..n in currency id order."""
     return star.dim_currency(Sources(spark, source_dir).currencies)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension left-joined to cities, keyed 1..n in customer id order."""
     src = Sources(spark, source_dir)
     return star.dim_customer(src.bank_customers, src.cities)
 
 
 def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee dimension inner-joined to cities, keyed 1..n in employee id order."""
     src = Sources(spark, source_dir)
     return star.dim_employee(src.bank_employees, src.cities)
 
 
 def dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account dimension keyed 1..n in account id order."""
     return star.dim_account(Sources(spark, source_dir).accounts)
 
 
@@ -338,12 +353,14 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source key values stored more than once or null, table by table."""
     from dimforge.plans import loads
 
     return loads.source_primary_key_violations(Sources(spark, source_dir))
 
 
 def check_source_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source references that point at a missing parent row."""
     from dimforge.plans import loads
 
     return loads.source_reference_violations(Sources(spark, source_dir))
@@ -358,6 +375,7 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required dimension columns the load left empty, with their null counts."""
     from dimforge.operators import quality as Q
     from dimforge.plans import loads
 
@@ -367,6 +385,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension values longer than their declared length, per business id."""
     from dimforge.operators import quality as Q
     from dimforge.plans import loads
 
@@ -461,18 +480,21 @@ def fact_account_monthly_incremental(spark: SparkSession, source_dir: str) -> Da
 
 
 def approx_active_accounts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct accounts with a transaction in each month (HyperLogLog++)."""
     from dimforge.plans import approx
 
     return approx.active_accounts_by_month(Sources(spark, source_dir).account_transactions)
 
 
 def approx_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of month-end balances per currency and month."""
     from dimforge.plans import approx
 
     return approx.balance_quantiles(_snapshot(Sources(spark, source_dir)))
 
 
 def approx_heavy_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts holding more than 1% of all distinct transactions, with their counts."""
     from dimforge.plans import approx
 
     return approx.heavy_accounts(Sources(spark, source_dir).account_transactions)

@@ -37,10 +37,12 @@ def _loaded_dimension(src: Sources, target: dt.datetime) -> DataFrame:
 
 
 def etl_stock_item_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock item versions changed up to 2022-01-01 00:00:00 (no earlier cutoff)."""
     return I.stock_item_changes(Sources(spark, source_dir).stock_item_changes, None, DEFAULT_TARGET)
 
 
 def etl_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines changed up to 2022-01-01 00:00:00, with missing totals computed."""
     return I.order_changes(Sources(spark, source_dir).order_changes, None, DEFAULT_TARGET)
 
 
@@ -57,16 +59,19 @@ def etl_stage_stock_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def etl_merge_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged window up to 2022-01-01 merged into an empty versioned stock item dimension."""
     src = Sources(spark, source_dir)
     empty = spark.createDataFrame([], I.WAREHOUSE_TABLES[I.STOCK_ITEM_TABLE])
     return I.merge_scd2(empty, _staged_items(src), lineage_key=1)
 
 
 def etl_load_stock_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One incremental stock item load at 2022-01-01 into a fresh warehouse."""
     return _loaded_dimension(Sources(spark, source_dir), DEFAULT_TARGET)
 
 
 def etl_load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock item then order loads at 2022-01-01 into a fresh warehouse; returns the order fact."""
     src = Sources(spark, source_dir)
     wh = _wh(spark, "etl")
     I.load_stock_item(wh, src.stock_item_changes, DEFAULT_TARGET)
@@ -74,6 +79,7 @@ def etl_load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def etl_merge_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order changes up to 2022-01-01 merged into an empty order fact, keys resolved as of change."""
     src = Sources(spark, source_dir)
     dimension = _loaded_dimension(src, DEFAULT_TARGET)
     staged = I.order_changes(src.order_changes, None, DEFAULT_TARGET)
@@ -82,6 +88,7 @@ def etl_merge_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def etl_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily entry point at 2022-01-01 00:05 (cutoff 00:00:00) from empty state."""
     src = Sources(spark, source_dir)
     return I.daily_load(_wh(spark, "daily"), src.stock_item_changes, src.order_changes, DEFAULT_NOW)
 
@@ -134,6 +141,7 @@ def stock_item_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_version_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping or empty versions of the fully loaded stock item dimension (none expected)."""
     dim = _loaded_dimension(Sources(spark, source_dir), FULL_TARGET)
     return I.version_overlaps(dim)
 

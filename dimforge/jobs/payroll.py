@@ -21,38 +21,47 @@ def _bucketed(src: Sources) -> DataFrame:
 
 
 def hr_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payroll locations from the country list, ids in country-name order."""
     return P.hr_locations(Sources(spark, source_dir).countries)
 
 
 def hr_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees from people: system person dropped, names split at the first space."""
     return _employees(Sources(spark, source_dir))
 
 
 def hr_assign_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees tiled evenly over seniority levels, locations and departments."""
     return _bucketed(Sources(spark, source_dir))
 
 
 def hr_salary_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One salary row per employee and month of 2001-2020 with the seeded gross amount."""
     return P.salary_grid(_employees(Sources(spark, source_dir)), seed=42)
 
 
 def hr_pay_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The salary grid with net, regular, bonus and overtime amounts."""
     return P.pay_components(P.salary_grid(_employees(Sources(spark, source_dir)), seed=42))
 
 
 def hr_leave_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The finished salary table: pay components plus vacation and sick-leave days."""
     return P.salaries(_employees(Sources(spark, source_dir)), seed=42)
 
 
 def hr_gross_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smallest and largest gross salary."""
     return P.gross_range(P.salary_grid(_employees(Sources(spark, source_dir)), seed=42))
 
 
 def hr_vacation_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vacation days per employee and year, largest totals first."""
     return P.vacation_totals(P.salaries(_employees(Sources(spark, source_dir)), seed=42))
 
 
 def hr_department_payroll_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount, pay and leave totals per department and year."""
     src = Sources(spark, source_dir)
     return P.department_payroll_year(_bucketed(src), P.salaries(_employees(src), seed=42))
 

@@ -90,3 +90,26 @@ def test_repeat_rows(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", None), ("d", 10001)], "x string, n int")
     counts = {r.x: r.c for r in repeat_rows(df, "n", chunk=1000).groupBy("x").agg(F.count("*").alias("c")).collect()}
     assert counts == {"a": 3, "d": 10001}
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # One key holds a third of the rows; range partitioning must split it across partitions.
+    rows = [(0, i) for i in range(3000)] + [(k, i) for k in range(1, 3001) for i in range(2)]
+    df = spark.createDataFrame(rows, "k int, i int").repartition(8)
+    # At this tiny size adaptive execution would merge all partitions into one; keep them apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = with_index(df, ["k", "i"], "n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = (
+        out.filter(F.col("k") == 0)
+        .select(F.spark_partition_id().alias("p"))
+        .distinct()
+        .count()
+    )
+    assert parts > 1
+    ranks = sorted(r.n for r in out.select("n").collect())
+    assert ranks == list(range(1, len(rows) + 1))
+    first_hot = out.filter(F.col("k") == 0).agg(F.min("n"), F.max("n")).first()
+    assert (first_hot[0], first_hot[1]) == (1, 3000)

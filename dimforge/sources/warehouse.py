@@ -151,6 +151,72 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    # ------------------------------------------------------------------ month-partitioned tables
+    def partition_versions(self, table: str) -> dict[str, str | None]:
+        """Latest path of every partition of a partitioned table (``None`` for an empty one)."""
+        latest: dict[str, tuple[int, str | None]] = {}
+        prefix = f"{table}@"
+        for r in self._rows("_catalog", CATALOG_SCHEMA):
+            name = r["table_name"]
+            if name.startswith(prefix):
+                value = name[len(prefix):]
+                if value not in latest or r["version"] > latest[value][0]:
+                    latest[value] = (r["version"], r["path"])
+        return {value: path for value, (_, path) in latest.items()}
+
+    def read_partitions(
+        self, table: str, schema: T.StructType, values: list[str] | None = None
+    ) -> DataFrame:
+        """Rows of a partitioned table, or of the listed partitions only (others are not read)."""
+        paths = [
+            path
+            for value, path in self.partition_versions(table).items()
+            if path is not None and (values is None or value in values)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_partitions(
+        self, table: str, df: DataFrame, column: str, values: list[str]
+    ) -> list[tuple[str, int, str | None]]:
+        """Write new versions of the listed partitions of ``table`` in one job.
+
+        ``df`` holds the complete new rows of exactly those partitions (rows of other partitions
+        are not allowed); a listed partition without rows becomes empty.  Returns catalog entries
+        to commit together with anything else that must publish at the same time.
+        """
+        folder = self._path(f"{table}/w-{uuid.uuid4().hex[:12]}")
+        df.withColumn("__part", F.col(column).cast("string")).write.partitionBy("__part").parquet(
+            folder
+        )
+        written = self._written_partitions(folder)
+        versions = {
+            r["table_name"]: r["version"]
+            for r in self._rows("_catalog", CATALOG_SCHEMA)
+            if r["table_name"].startswith(f"{table}@")
+        }
+        return [
+            (
+                f"{table}@{value}",
+                versions.get(f"{table}@{value}", 0) + 1,
+                f"{folder}/__part={value}" if value in written else None,
+            )
+            for value in values
+        ]
+
+    def _written_partitions(self, folder: str) -> set[str]:
+        """Partition values that received files in ``folder`` (one listing job, no data read)."""
+        files = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(folder)
+            .select(F.regexp_extract("path", r"__part=([^/]+)/", 1).alias("v"))
+            .distinct()
+        )
+        return {r["v"] for r in files.collect()}
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (reports, quarantine)."""
         df.write.mode("append").parquet(self._path(table))

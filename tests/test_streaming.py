@@ -61,7 +61,7 @@ def test_snapshot_stream_equals_batch(spark, tmp_path):
         _write(spark, incoming, i, rows)
         stream = feeds.read_folder_stream(spark, incoming + "/*", "account_transactions", 1)
         feeds.maintain_monthly_snapshot(stream, wh, accounts, atm, ck, CAL)
-    got = wh.read(SI.FACT, SI.FACT_SCHEMA)
+    got = SI.read_fact(wh)
     want = star.monthly_snapshot(_all(spark), accounts, atm, CAL)
     assert rows_of_spark(got) == rows_of_spark(want)
     jan = got.filter((F.col("account_id") == 1) & (F.col("date_key") == dt.date(2021, 1, 31))).first()

@@ -310,6 +310,60 @@ def version_overlaps(dim: DataFrame) -> DataFrame:
     return pairs.unionByName(empty)
 
 
+ORDER_MONTH = "order_month"  # partition key of the order fact: month of the order date, as text
+
+
+def _order_month() -> Column:
+    return F.coalesce(F.trunc("order_date_key", "month").cast("string"), F.lit("none"))
+
+
+def read_order_fact(warehouse: Warehouse, table: str = ORDER_TABLE) -> DataFrame:
+    """The stored order fact (all month partitions)."""
+    return warehouse.read_partitions(table, WAREHOUSE_TABLES[ORDER_TABLE])
+
+
+def write_order_merge(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    dimension: DataFrame,
+    lineage_key: int,
+    table: str = ORDER_TABLE,
+) -> list[tuple[str, int, str | None]]:
+    """Write the order-fact partitions a merge changes; the caller commits the entries.
+
+    The fact is partitioned by order month.  Only months holding a replaced order's stored lines
+    or its new lines are rewritten, so a daily load rewrites the months it touches, not the fact.
+    """
+    stored = read_order_fact(warehouse, table)
+    _, fresh = replace_documents(stored, staged, "order_id", "last_modified_when")
+    fresh = (
+        resolve_stock_item_keys(fresh, dimension)
+        .withColumn("lineage_key", F.lit(lineage_key).cast("bigint"))
+        .select(*ORDER_FACT_COLUMNS)
+        .withColumn(ORDER_MONTH, _order_month())
+    )
+    winners = fresh.select("order_id").distinct()
+    stored_m = stored.withColumn(ORDER_MONTH, _order_month())
+    months = sorted(
+        r[0]
+        for r in stored_m.join(winners, "order_id", "left_semi")
+        .select(ORDER_MONTH)
+        .unionByName(fresh.select(ORDER_MONTH))
+        .distinct()
+        .collect()
+    )
+    if not months:
+        return []
+    rows = (
+        read_order_fact(warehouse, table)
+        .withColumn(ORDER_MONTH, _order_month())
+        .filter(F.col(ORDER_MONTH).isin(months))
+        .join(winners, "order_id", "left_anti")
+        .unionByName(fresh)
+    )
+    return warehouse.write_partitions(table, rows, ORDER_MONTH, months)
+
+
 # --------------------------------------------------------------------------- calendar
 
 
@@ -389,10 +443,9 @@ def load_orders(
     good, bad = order_stage_check(changes)
     staged = warehouse.publish({ORDER_STAGING: good})[ORDER_STAGING]
     warehouse.append("quarantine/order", bad)
-    stored = warehouse.read(ORDER_TABLE, WAREHOUSE_TABLES[ORDER_TABLE])
     dimension = warehouse.read(STOCK_ITEM_TABLE, WAREHOUSE_TABLES[STOCK_ITEM_TABLE])
-    merged = merge_orders(stored, staged, dimension, lineage_key)
-    published = warehouse.publish({ORDER_TABLE: merged})[ORDER_TABLE]
+    warehouse.commit_versions(write_order_merge(warehouse, staged, dimension, lineage_key))
+    published = read_order_fact(warehouse)
     _hook(hook, name, "published")
     warehouse.commit_load(name, target, lineage_key)
     return published

@@ -153,9 +153,8 @@ def merge_order_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batches.applied(batch_id):
             return
-        stored = warehouse.read(ORDER_STREAM_FACT, I.WAREHOUSE_TABLES[I.ORDER_TABLE])
-        merged = I.merge_orders(stored, batch, dimension, lineage_key=batch_id)
-        batches.commit(batch_id, [warehouse.write_version(ORDER_STREAM_FACT, merged)])
+        written = I.write_order_merge(warehouse, batch, dimension, batch_id, ORDER_STREAM_FACT)
+        batches.commit(batch_id, written)
 
     return _foreach(totals, apply, checkpoint, available_now)
 

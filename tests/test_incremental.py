@@ -206,3 +206,17 @@ def test_version_overlaps_match_brute_force(spark):
         + [(a[1], a[0], None, "empty") for a in rows if a[3] <= a[2]]
     )
     assert got == want
+
+
+def test_order_load_rewrites_only_touched_months(spark, tmp_path):
+    orders = ORDERS + [_line(9, 2, 4, T(2021, 3, 1))]
+    folder = write_sources(spark, str(tmp_path / "src"), {"stock_item_changes": ITEMS, "order_changes": orders})
+    src = Sources(spark, folder)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    _run(wh, (src.stock_item_changes, src.order_changes), T(2021, 1, 20))
+    january = wh.partition_versions(I.ORDER_TABLE)["2021-01-01"]
+    _, fact = _run(wh, (src.stock_item_changes, src.order_changes), T(2021, 3, 2))
+    parts = wh.partition_versions(I.ORDER_TABLE)
+    assert parts["2021-01-01"] == january
+    assert sorted(parts) == ["2021-01-01", "2021-03-01"]
+    assert _fact(fact) == [(7, 3, 3), (8, 1, 0), (9, 4, 4)]

@@ -17,8 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dimforge.plans import incremental as I
 from dimforge.plans import snapshot_incremental as SI
@@ -26,9 +24,6 @@ from dimforge.plans import star
 from dimforge.sources.tables import SOURCE_SCHEMAS
 from dimforge.sources.warehouse import Warehouse
 
-BATCHES_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
-
-
 def read_table_stream(
     spark: SparkSession,
     source_dir: str,
@@ -80,19 +75,21 @@ def land_ledger(stream: DataFrame, out_path: str, checkpoint: str, available_now
 
 
 class BatchLedger:
-    """Records applied micro-batch ids of one stream in a warehouse, committed with its tables."""
+    """Records applied micro-batch ids of one stream in a warehouse, committed with its tables.
+
+    A marker is a catalog row without data, appended in the same commit as the batch's table
+    versions, so checking it needs no Spark job.
+    """
 
     def __init__(self, warehouse: Warehouse, stream_name: str):
         self.warehouse = warehouse
-        self.table = f"integration/applied_batches/{stream_name}"
+        self.prefix = f"integration/applied_batches/{stream_name}#"
 
     def applied(self, batch_id: int) -> bool:
-        done = self.warehouse.read_parts(self.table, BATCHES_SCHEMA)
-        return not done.filter(F.col("batch_id") == batch_id).isEmpty()
+        return self.warehouse.current_version(f"{self.prefix}{batch_id}") is not None
 
-    def commit(self, batch_id: int, written: list[tuple[str, int, str]]) -> None:
-        marker = self.warehouse.spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA)
-        self.warehouse.commit_versions([*written, self.warehouse.write_part(self.table, marker)])
+    def commit(self, batch_id: int, written: list[tuple[str, int, str | None]]) -> None:
+        self.warehouse.commit_versions([*written, (f"{self.prefix}{batch_id}", 1, None)])
 
 
 def _foreach(

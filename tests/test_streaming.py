@@ -98,3 +98,13 @@ def test_stock_item_stream_equals_one_merge(spark, tmp_path):
     ends = {(r.stock_item_id, r.valid_from): r.valid_to for r in got.collect()}
     assert ends[(1, T(2021, 1, 1))] == T(2021, 1, 5)
     assert ends[(1, T(2021, 1, 5))] == T(2021, 1, 10)
+
+
+def test_batch_markers_survive_a_new_session_object(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    ledger = feeds.BatchLedger(Warehouse(spark, root), "s")
+    assert not ledger.applied(3)
+    ledger.commit(3, [])
+    assert ledger.applied(3)
+    again = feeds.BatchLedger(Warehouse(spark, root), "s")
+    assert again.applied(3) and not again.applied(4)

@@ -36,7 +36,6 @@ STOCK_ITEM_COLUMNS = [
     "unit_price", "recommended_retail_price", "typical_weight_per_unit", "photo", "valid_from",
     "valid_to",
 ]
-DIMENSION_COLUMNS = ["stock_item_key", *STOCK_ITEM_COLUMNS, "lineage_key"]
 ORDER_FEED_COLUMNS = [
     "order_date_key", "order_id", "backorder_id", "description", "package", "quantity",
     "unit_price", "tax_rate", "total_excluding_tax", "tax_amount", "total_including_tax",

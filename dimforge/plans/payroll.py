@@ -47,6 +47,7 @@ SALARY_COLUMNS = [
     "salary_id", "employee_id", "month", "year", "gross_amount", "net_amount",
     "regular_work_amount", "bonus_amount", "overtime_amount", "vacation_days", "sick_leave_days",
 ]
+EMPLOYEE_RANK = "employee_rank"
 EMPLOYEE_COLUMNS = [
     "employee_id", "first_name", "last_name", "location_id", "seniority_level_id", "department_id",
 ]
@@ -90,26 +91,33 @@ def _name_order(c: str) -> Column:
 
 
 def assign_buckets(
-    employees: DataFrame, n_locations: int, n_seniority: int = 10, n_departments: int = 10
+    employees: DataFrame,
+    n_locations: int,
+    n_seniority: int = 10,
+    n_departments: int = 10,
+    keep_rank: bool = False,
 ) -> DataFrame:
     """Tile employees evenly: seniority by id, location by first name, department by last name.
 
     Names compare case-insensitively with trailing spaces ignored; ties go by employee_id.  Each
     tiling ranks the rows with a range-partitioned index, never a single-partition window.
+    ``keep_rank`` keeps the employee-id rank (``employee_rank``) for :func:`salary_grid`.
     """
     base = employees.select("employee_id", "first_name", "last_name")
     n = base.count()
     ranked = with_index(base, ["employee_id"], "r_sen")
     ranked = with_index(ranked, [_name_order("first_name"), "employee_id"], "r_loc")
     ranked = with_index(ranked, [_name_order("last_name"), "employee_id"], "r_dep")
-    return ranked.select(
+    out = ranked.select(
         "employee_id",
         "first_name",
         "last_name",
         ntile_from_index(F.col("r_loc"), n, n_locations).alias("location_id"),
         ntile_from_index(F.col("r_sen"), n, n_seniority).alias("seniority_level_id"),
         ntile_from_index(F.col("r_dep"), n, n_departments).alias("department_id"),
+        F.col("r_sen").alias(EMPLOYEE_RANK),
     )
+    return out if keep_rank else out.drop(EMPLOYEE_RANK)
 
 
 def default_gross(seed: int, employee_id: Column, year: Column, month: Column) -> Column:
@@ -129,10 +137,14 @@ def salary_grid(
     """One row per employee and month of ``first_year``..``last_year`` with a gross amount.
 
     salary_id numbers rows by employee_id, year, month; other amounts start at 0.00.  ``gross``
-    may replace the default hash with any expression of employee_id, year and month.
+    may replace the default hash with any expression of employee_id, year and month.  An
+    ``employee_rank`` column (1..n by employee_id), when present, is used instead of ranking again.
     """
     periods = (last_year - first_year + 1) * 12
-    ranked = with_index(employees.select("employee_id"), ["employee_id"], "emp_rank")
+    if EMPLOYEE_RANK in employees.columns:
+        ranked = employees.select("employee_id", F.col(EMPLOYEE_RANK).alias("emp_rank"))
+    else:
+        ranked = with_index(employees.select("employee_id"), ["employee_id"], "emp_rank")
     grid = ranked.withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))))
     year = (F.lit(first_year) + F.floor(F.col("p") / 12)).cast("smallint")
     month = (F.col("p") % 12 + 1).cast("smallint")
@@ -260,13 +272,13 @@ def payroll_load(
     spark = people.sparkSession
     locations = hr_locations(countries)
     n_locations = locations.count()
-    employees = assign_buckets(hr_employees(people), n_locations)
-    salary = salaries(employees, seed)
+    ranked = assign_buckets(hr_employees(people), n_locations, keep_rank=True)
+    salary = salaries(ranked, seed)
     tables = {
         "payroll/seniority_level": lookup_table(spark, seniority_levels),
         "payroll/department": lookup_table(spark, departments),
         "payroll/location": locations,
-        "payroll/employee": employees,
+        "payroll/employee": ranked.drop(EMPLOYEE_RANK),
         "payroll/salary": salary,
     }
     staged = {name: warehouse.write_version(name, df) for name, df in tables.items()}

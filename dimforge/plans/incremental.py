@@ -343,16 +343,19 @@ def write_order_merge(
     )
     winners = fresh.select("order_id").distinct()
     stored_m = stored.withColumn(ORDER_MONTH, _order_month())
-    months = sorted(
-        r[0]
-        for r in stored_m.join(winners, "order_id", "left_semi")
-        .select(ORDER_MONTH)
-        .unionByName(fresh.select(ORDER_MONTH))
-        .distinct()
+    # Months holding a winner's old lines or its new lines; months with new lines stay non-empty.
+    touched = (
+        stored_m.join(winners, "order_id", "left_semi")
+        .select(ORDER_MONTH, F.lit(False).alias("new"))
+        .unionByName(fresh.select(ORDER_MONTH, F.lit(True).alias("new")))
+        .groupBy(ORDER_MONTH)
+        .agg(F.max("new").alias("new"))
         .collect()
     )
+    months = sorted(r[0] for r in touched)
     if not months:
         return []
+    receiving = {r[0] for r in touched if r[1]}
     rows = (
         read_order_fact(warehouse, table)
         .withColumn(ORDER_MONTH, _order_month())
@@ -360,7 +363,7 @@ def write_order_merge(
         .join(winners, "order_id", "left_anti")
         .unionByName(fresh)
     )
-    return warehouse.write_partitions(table, rows, ORDER_MONTH, months)
+    return warehouse.write_partitions(table, rows, ORDER_MONTH, months, nonempty=receiving)
 
 
 # --------------------------------------------------------------------------- calendar

@@ -178,19 +178,27 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write_partitions(
-        self, table: str, df: DataFrame, column: str, values: list[str]
+        self,
+        table: str,
+        df: DataFrame,
+        column: str,
+        values: list[str],
+        nonempty: set[str] | None = None,
     ) -> list[tuple[str, int, str | None]]:
         """Write new versions of the listed partitions of ``table`` in one job.
 
         ``df`` holds the complete new rows of exactly those partitions (rows of other partitions
-        are not allowed); a listed partition without rows becomes empty.  Returns catalog entries
-        to commit together with anything else that must publish at the same time.
+        are not allowed); a listed partition without rows becomes empty.  ``nonempty`` names
+        partitions known to receive rows; the written folder is listed only when some listed
+        partition is not known either way.  Returns catalog entries to commit together with
+        anything else that must publish at the same time.
         """
         folder = self._path(f"{table}/w-{uuid.uuid4().hex[:12]}")
         df.withColumn("__part", F.col(column).cast("string")).write.partitionBy("__part").parquet(
             folder
         )
-        written = self._written_partitions(folder)
+        known = set(nonempty or ())
+        written = known if known >= set(values) else self._written_partitions(folder)
         versions = {
             r["table_name"]: r["version"]
             for r in self._rows("_catalog", CATALOG_SCHEMA)

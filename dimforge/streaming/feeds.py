@@ -24,6 +24,7 @@ from dimforge.plans import star
 from dimforge.sources.tables import SOURCE_SCHEMAS
 from dimforge.sources.warehouse import Warehouse
 
+
 def read_table_stream(
     spark: SparkSession,
     source_dir: str,

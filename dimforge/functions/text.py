@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def rtrim_spaces(c: Column) -> Column:
     """Remove trailing U+0020 spaces only."""
-    return F.regexp_replace(c, " +$", "")
+    return F.rtrim(c)
 
 
 def text_key(c: Column) -> Column:

@@ -16,14 +16,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.session import checkpoint_dir
 
-_K, _T, _SIDE = "__asof_key", "__asof_time", "__asof_side"
+_K, _T, _SIDE, _PART = "__asof_key", "__asof_time", "__asof_side", "__asof_part"
 
 
 def asof_lookup(
@@ -99,20 +98,21 @@ def asof_lookup(
     arrow_r_types[_K] = pa.int64()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pid = TaskContext.get().partitionId()
-        start = carry_in.get(pid)
-        carry = None
-        if start is not None:
-            carry = pa.table(
-                {
-                    name: pa.array([start[name]], type=arrow_r_types[name])
-                    for name in [_K, *[n for n, _ in r_types]]
-                }
-            )
+        carry, begun = None, False
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             tbl = pa.Table.from_batches([batch])
+            if not begun:
+                begun = True
+                start = carry_in.get(tbl.column(_PART)[0].as_py())
+                if start is not None:
+                    carry = pa.table(
+                        {
+                            name: pa.array([start[name]], type=arrow_r_types[name])
+                            for name in [_K, *[n for n, _ in r_types]]
+                        }
+                    )
             side = tbl.column(_SIDE).to_numpy(zero_copy_only=False)
             keys = tbl.column(_K)
             n = tbl.num_rows
@@ -155,7 +155,8 @@ def asof_lookup(
             if len(li):
                 yield pa.RecordBatch.from_pydict(out)
 
-    return frozen.mapInArrow(scan, out_schema)
+    # The task's own partition number differs from this one when the result is part of a union.
+    return frozen.withColumn(_PART, F.spark_partition_id()).mapInArrow(scan, out_schema)
 
 
 def _arrow_type(dtype: T.DataType) -> pa.DataType:

@@ -132,13 +132,3 @@ def repeat_rows(df: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
     return spread.withColumn(
         "__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies")))
     ).drop("__chunk", "__copies", "__copy")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Return ``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
-
-    The row count is measured, not assumed, so a side that grows with the data falls back to a
-    shuffle join chosen by Spark.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

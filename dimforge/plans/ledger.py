@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.dates import date_lit
 from dimforge.functions.text import text_key
-from dimforge.operators.ordering import bounded_broadcast
 from dimforge.plans.star import CalendarRange, distinct_transactions
 from dimforge.sources.tables import MONEY
 
@@ -88,10 +87,10 @@ def atm_transactions(
 ) -> DataFrame:
     """Distinct ledger transactions at locations whose type is an ATM, with the location resolved."""
     atm_types = location_types.filter(text_key(F.col("name")) == "atm").select("location_type_id")
-    atm_locs = locations.join(bounded_broadcast(atm_types), "location_type_id", "inner").select(
+    atm_locs = locations.join(atm_types, "location_type_id", "inner").select(
         "location_id", "location_name", "location_type_id"
     )
-    hits = ledger.select(*LEDGER_COLUMNS).join(bounded_broadcast(atm_locs), "location_id", "inner")
+    hits = ledger.select(*LEDGER_COLUMNS).join(atm_locs, "location_id", "inner")
     return distinct_transactions(hits).select(*LEDGER_COLUMNS, "location_name", "location_type_id")
 
 
@@ -104,14 +103,14 @@ def location_type_month_outflows(
     )
     loc_types = (
         locations.select("location_id", "location_type_id")
-        .join(bounded_broadcast(types), "location_type_id", "left")
+        .join(types, "location_type_id", "left")
         .select("location_id", "type_name")
     )
     outflows = distinct_transactions(
         ledger.filter(F.col("amount") < 0).select(*LEDGER_COLUMNS)
     )
     return (
-        outflows.join(bounded_broadcast(loc_types), "location_id", "left")
+        outflows.join(loc_types, "location_id", "left")
         .groupBy("type_name", F.trunc(F.to_date("transaction_date"), "month").alias("month_start"))
         .agg(
             F.count(F.lit(1)).alias("outflow_count"),

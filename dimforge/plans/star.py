@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from dimforge.functions.dates import calendar_columns, date_lit
 from dimforge.functions.text import text_key
-from dimforge.operators.ordering import bounded_broadcast, repeat_rows, with_index
+from dimforge.operators.ordering import repeat_rows, with_index
 from dimforge.sources.tables import MONEY
 
 MONEY_WIDE = T.DecimalType(28, 2)  # running and monthly nets before they are cast back to money
@@ -81,7 +81,7 @@ def calendar_rows(days: DataFrame, holidays: DataFrame | None = None) -> DataFra
             F.col(holidays.columns[0]).cast("date").alias("date_key"),
             F.col(holidays.columns[1]).cast("string").alias("holiday_text"),
         ).dropDuplicates(["date_key"])
-        days = days.join(bounded_broadcast(hol), "date_key", "left")
+        days = days.join(hol, "date_key", "left")
     else:
         days = days.withColumn("holiday_text", F.lit(None).cast("string"))
     out = days.withColumns(cols).withColumn("is_holiday", F.col("holiday_text").isNotNull())
@@ -122,7 +122,7 @@ def dim_currency(currencies: DataFrame, start: int | Column = 1) -> DataFrame:
 
 
 def _city_attributes(cities: DataFrame) -> DataFrame:
-    return bounded_broadcast(
+    return (
         cities.select(
             "city_id",
             F.col("name").alias("city_name"),
@@ -184,7 +184,7 @@ def atm_locations(locations: DataFrame, location_types: DataFrame) -> DataFrame:
     atm_types = location_types.filter(text_key(F.col("name")) == ATM_TYPE_KEY).select(
         "location_type_id"
     )
-    return locations.join(bounded_broadcast(atm_types), "location_type_id", "inner").select(
+    return locations.join(atm_types, "location_type_id", "inner").select(
         "location_id"
     )
 
@@ -195,7 +195,7 @@ def distinct_transactions(ledger: DataFrame) -> DataFrame:
 
 
 def with_atm_flag(ledger: DataFrame, atm: DataFrame) -> DataFrame:
-    flags = bounded_broadcast(atm.select("location_id", F.lit(True).alias("is_atm")))
+    flags = atm.select("location_id", F.lit(True).alias("is_atm"))
     return ledger.join(flags, "location_id", "left").withColumn(
         "is_atm", F.coalesce(F.col("is_atm"), F.lit(False))
     )
@@ -398,7 +398,7 @@ def sliced_snapshot(
     ):
         if value is not None:
             chosen = chosen.filter(F.col(col) == F.lit(value))
-    ids = bounded_broadcast(chosen.select("account_id"))
+    ids = chosen.select("account_id")
     ledger_slice = ledger.join(ids, "account_id", "left_semi")
     fact = monthly_snapshot(ledger_slice, chosen, atm, calendar)
     return fact_slice(fact, None, None, None, None, date_from, date_to)

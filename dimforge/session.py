@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,15 +12,16 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The folder is read from the session; it is never invented here, because a machine-local
-    folder would not survive on a cluster. Callers that run outside a configured cluster (tests,
-    local scripts) set it before building a session.
+    The folder is read from the session. Only a session that runs in one local process gets a
+    scratch folder where none is set: on a cluster, executors would not see the driver's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="dimforge-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

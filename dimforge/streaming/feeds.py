@@ -31,7 +31,13 @@ def read_table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet table ``<source_dir>/<name>.parquet`` with its declared schema."""
+    """Stream the Parquet table ``<source_dir>/<name>.parquet`` with its declared schema.
+
+    The table may be one file or a folder of part files.
+    """
+    table = f"{source_dir.rstrip('/')}/{name}.parquet"
+    if _is_folder(spark, table):
+        return read_folder_stream(spark, table, name, max_files_per_trigger)
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option(
         "pathGlobFilter", f"{name}.parquet"
     )
@@ -40,6 +46,12 @@ def read_table_stream(
     return reader.parquet(source_dir)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whichever store Spark reads it from."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
 def read_folder_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

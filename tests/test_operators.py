@@ -113,3 +113,29 @@ def test_hot_key_is_spread_over_tasks(spark):
     assert ranks == list(range(1, len(rows) + 1))
     first_hot = out.filter(F.col("k") == 0).agg(F.min("n"), F.max("n")).first()
     assert (first_hot[0], first_hot[1]) == (1, 3000)
+
+
+def test_asof_under_a_union_with_many_partitions(spark):
+    rng = random.Random(5)
+    left = [(i, rng.randrange(40), dt.datetime(2020, 1, 1) + dt.timedelta(hours=rng.randrange(2000))) for i in range(600)]
+    right = sorted({(rng.randrange(40), rng.randrange(2000)) for _ in range(300)})
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        changes = spark.createDataFrame(left, "line int, k int, t timestamp_ntz")
+        versions = spark.createDataFrame(
+            [(k, dt.datetime(2020, 1, 1) + dt.timedelta(hours=h), f"{k}/{h}") for k, h in right],
+            "k int, vf timestamp_ntz, label string",
+        )
+        found = asof_lookup(changes, versions, "k", "t", "k", "vf", ["label"], "m_")
+        rows = found.limit(0).union(found).union(found.filter("false")).collect()
+        other = spark.createDataFrame([], found.schema).repartition(3).union(found).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    want = {}
+    for line, k, t in left:
+        hours = (t - dt.datetime(2020, 1, 1)) // dt.timedelta(hours=1)
+        earlier = [h for key, h in right if key == k and h <= hours]
+        want[line] = f"{k}/{max(earlier)}" if earlier else None
+    assert {r.line: r.m_label for r in rows} == want
+    assert {r.line: r.m_label for r in other} == want

@@ -108,3 +108,17 @@ def test_batch_markers_survive_a_new_session_object(spark, tmp_path):
     assert ledger.applied(3)
     again = feeds.BatchLedger(Warehouse(spark, root), "s")
     assert again.applied(3) and not again.applied(4)
+
+
+def test_stream_reads_a_file_and_a_folder_alike(spark, sf0001, tmp_path):
+    single = spark.read.parquet(f"{sf0001}/account_transactions.parquet")
+    single.repartition(3).write.parquet(str(tmp_path / "in/account_transactions.parquet"))
+    counts = []
+    for source in (sf0001, str(tmp_path / "in")):
+        out = tmp_path / f"out{len(counts)}"
+        stream = feeds.read_table_stream(spark, source, "account_transactions")
+        stream.writeStream.format("parquet").option("checkpointLocation", f"{out}-progress").trigger(
+            availableNow=True
+        ).start(str(out)).awaitTermination()
+        counts.append(spark.read.parquet(str(out)).count())
+    assert counts == [single.count()] * 2

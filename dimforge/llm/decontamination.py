@@ -161,12 +161,13 @@ class _Lists:
 
 
 def find_benchmark_items(
-    docs: DataFrame, items: DataFrame, least: float = 0.5, overlap: float = 0.5, run: int = 5, index_bytes: int = 8 << 20
+    docs: DataFrame, items: DataFrame, least: float = 0.5, overlap: float = 0.3, run: int = 5, index_bytes: int = 8 << 20
 ) -> DataFrame:
     """Items found in documents: doc_id, item_id, score, question_overlap, answer_overlap.
 
     ``least`` is the share of an item's own BM25 score that a passage must reach; ``overlap`` the
-    share of ``run``-word runs of both question and answer that it must hold. Case and punctuation do
+    share of ``run``-word runs of both question and answer that it must hold (a changed word breaks
+    ``run`` of them). Case and punctuation do
     not count. Items of equal text are one, under the smallest item_id; items without words and null
     texts never match. Each row of ``docs`` is searched by itself, repeated rows and null ids too. A
     benchmark of more than ``index_bytes`` is indexed in parts of about that size, so what tasks

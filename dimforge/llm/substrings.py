@@ -59,14 +59,15 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _repeats(*keys: np.ndarray) -> np.ndarray:
-    """Whether an earlier row has the same keys."""
+def _first_of(*keys: np.ndarray) -> np.ndarray:
+    """For each row, the number of the first row that has the same keys."""
     order = np.lexsort(keys)  # stable
-    same = np.ones(max(0, len(order) - 1), bool)
-    for k in keys:
-        same &= k[order[1:]] == k[order[:-1]]
-    out = np.zeros(len(order), bool)
-    out[order[1:]] = same
+    new = np.ones(len(order), bool)
+    for n, k in enumerate(keys):
+        differs = k[order[1:]] != k[order[:-1]]
+        new[1:] = differs | new[1:] if n else differs
+    out = np.empty(len(order), np.int64)
+    out[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     return out
 
 
@@ -87,7 +88,7 @@ def _paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Itera
                 continue
             text, place, edge, near = (np.concatenate(c) for c in zip(*found))
             text += low
-            old = _repeats(edge)
+            old = _first_of(edge) != np.arange(len(edge))
             for rows in (np.flatnonzero(~old), np.flatnonzero(old)):
                 if not len(rows):
                     continue
@@ -110,7 +111,9 @@ def _paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Itera
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of edges that occur earlier; rows come sorted by anchor and source coordinates."""
     names = ["doc_id", "version", "start", "size"]
-    last, known = None, np.zeros(0, np.uint64)  # the edges met so far at the anchor that goes on
+    last = None
+    # The edges met so far at the anchor that goes on, with their first source coordinates.
+    known = [np.zeros(0, kind) for kind in (np.uint64, np.int64, np.int64, np.int64)]
     for batch in batches:
         anchor, ids, versions, start, size = (batch.column(i).to_numpy() for i in range(5))
         edges = batch.column(5)
@@ -124,7 +127,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.flatnonzero(shared & ~done)
         if not len(rows):
             if anchor[-1] != last:
-                last, known = anchor[-1], known[:0]
+                last, known = anchor[-1], [k[:0] for k in known]
             continue
         packed = edges.take(pa.array(rows))
         data = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[: 6 * size[rows].sum()].reshape(-1, 6)
@@ -133,11 +136,14 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = edge.view("<u8").ravel().astype(np.uint64)
         row = np.repeat(rows, size[rows])
         place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(size[rows]) - size[rows], size[rows])
-        before = np.full(len(known), last if last is not None else 0, np.int64)
-        old = _repeats(np.concatenate([known, edge]), np.concatenate([before, anchor[row]]))[len(known) :]
-        ending = edge[(anchor[row] == anchor[-1]) & ~old]
-        known = np.concatenate([known, ending]) if anchor[-1] == last else ending
-        last = anchor[-1]
+        now = [edge, ids[row], versions[row], place]
+        every = [np.concatenate([k, n]) for k, n in zip(known, now)]
+        near = np.concatenate([np.full(len(known[0]), last or 0, np.int64), anchor[row]])
+        first = _first_of(every[0], near)
+        # Equal coordinates are the same place of a row that is there twice.
+        old = np.any([c != c[first] for c in every[1:]], axis=0)[len(known[0]) :]
+        ending = (first == np.arange(len(first))) & (near == anchor[-1])
+        known, last = [c[ending] for c in every], anchor[-1]
         row, place = row[old], place[old]
         if len(row):
             first = _runs(row, place)

@@ -79,7 +79,7 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
                     rows.append((file, place, page, offset, len(record), hashlib.sha256(record).digest()))
                 yield pa.record_batch([list(c) for c in zip(*rows)] if rows else [[]] * 6, schema=schema)
 
-    files = spark.read.format("binaryFile").option("basePath", path).load(path).select("file", "content")
+    files = spark.read.format("binaryFile").load(path).select(F.regexp_extract("path", "file=([0-9]+)/", 1).cast("int"), "content")
     return written(files.mapInArrow(each, "file int, place long, page_id long, offset long, length long, digest binary"), "records")
 
 

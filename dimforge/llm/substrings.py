@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.words import slices, split_words, window_hashes
 
 #: Bytes of text whose repeats are settled in the task that reads them.
-SHARE_BYTES = 8 << 20
+SHARE_BYTES = 4 << 20
 
 PATHS = "anchor long, doc_id long, version long, start int, size int, edges binary"
 SPANS = "doc_id long, version long, start int, size int"

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import ledger as L
 from dimforge.plans import star
+from dimforge.session import scratch_path
 from dimforge.sources.tables import Sources
+from dimforge.sources.warehouse import Warehouse, stored
 
 
 def _snapshot(src: Sources) -> DataFrame:
@@ -111,29 +113,42 @@ def location_type_month_outflows(spark: SparkSession, source_dir: str) -> DataFr
 def ledger_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions the snapshot cannot place or partly ignores, with the first reason (quarantine)."""
     src = Sources(spark, source_dir)
-    return L.ledger_rejects(src.account_transactions, src.accounts)
+    return stored(L.ledger_rejects(src.account_transactions, src.accounts), "quarantine/ledger")
 
 
 def dim_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Currency dimension keyed 1..n in currency id order."""
-    return star.dim_currency(Sources(spark, source_dir).currencies)
+    return stored(star.dim_currency(Sources(spark, source_dir).currencies), "dimension/currency")
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension left-joined to cities, keyed 1..n in customer id order."""
-    src = Sources(spark, source_dir)
-    return star.dim_customer(src.bank_customers, src.cities)
+    """Customer dimension left-joined to cities, keyed 1..n in customer id order.
+
+    Missing required values and values over their declared length are stored as reports first.
+    """
+    from dimforge.operators import quality as Q
+    from dimforge.plans import loads
+
+    src, name = Sources(spark, source_dir), "dim_customer"
+    wh = _warehouse(spark, "customers")
+    customers = star.dim_customer(src.bank_customers, src.cities)
+    id_column, limits = loads.DIMENSION_TEXT_LIMITS[name]
+    wh.publish({
+        "report/not_null": Q.not_null_violations({name: (customers, loads.DIMENSION_REQUIRED[name])}),
+        "report/length": Q.length_violations({name: (customers, id_column, limits)}),
+    })
+    return wh.publish({"dimension/customer": customers})["dimension/customer"]
 
 
 def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee dimension inner-joined to cities, keyed 1..n in employee id order."""
     src = Sources(spark, source_dir)
-    return star.dim_employee(src.bank_employees, src.cities)
+    return stored(star.dim_employee(src.bank_employees, src.cities), "dimension/employee")
 
 
 def dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account dimension keyed 1..n in account id order."""
-    return star.dim_account(Sources(spark, source_dir).accounts)
+    return stored(star.dim_account(Sources(spark, source_dir).accounts), "dimension/account")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +156,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     ledger = Sources(spark, source_dir).account_transactions
     years = star.ledger_year_range(ledger)
     start, end = years if years else (star.CALENDAR_START, star.CALENDAR_END)
-    return star.date_dimension(spark, start, end)
+    return stored(star.date_dimension(spark, start, end), "dimension/date")
 
 
 # --------------------------------------------------------------------------- results stated in SQL
@@ -338,10 +353,7 @@ FROM (SELECT DISTINCT * FROM bank_customers) e LEFT JOIN cities c ON c.city_id =
 # --------------------------------------------------------------------------- loads and checks
 
 
-def _warehouse(spark: SparkSession, label: str):
-    from dimforge.session import scratch_path
-    from dimforge.sources.warehouse import Warehouse
-
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, label))
 
 
@@ -356,14 +368,14 @@ def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source key values stored more than once or null, table by table."""
     from dimforge.plans import loads
 
-    return loads.source_primary_key_violations(Sources(spark, source_dir))
+    return stored(loads.source_primary_key_violations(Sources(spark, source_dir)), "report/primary_key")
 
 
 def check_source_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source references that point at a missing parent row."""
     from dimforge.plans import loads
 
-    return loads.source_reference_violations(Sources(spark, source_dir))
+    return stored(loads.source_reference_violations(Sources(spark, source_dir)), "report/references")
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,11 +418,31 @@ def _dimensions(src: Sources) -> dict[str, DataFrame]:
 
 
 def check_referenced(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact dates a replacement calendar for 2020-2024 would lack."""
+    """Fact dates a replacement calendar for 2020-2024 would lack; any of them refuses it."""
     from dimforge.plans import loads
 
-    fact = _snapshot(Sources(spark, source_dir))
-    return loads.calendar_replacement_violations(fact, dt.date(2020, 1, 1), dt.date(2024, 12, 31))
+    wh, fact = _calendar_and_fact(spark, source_dir)
+    return loads.replace_calendar(wh, fact, dt.date(2020, 1, 1), dt.date(2024, 12, 31))
+
+
+def _calendar_and_fact(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse with the 2019-2024 calendar and the monthly fact, and that fact."""
+    wh, fact = _warehouse(spark, "calendar"), "fact/account_monthly"
+    calendar = star.date_dimension(spark, star.CALENDAR_START, star.CALENDAR_END)
+    return wh, wh.publish({"dimension/date": calendar, fact: _snapshot(Sources(spark, source_dir))})[fact]
+
+
+def replace_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published calendar after two attempts to replace it, by 2018-2025 and by 2020-2024.
+
+    A replacement that lacks dates of the monthly fact is refused.
+    """
+    from dimforge.plans import loads
+
+    wh, fact = _calendar_and_fact(spark, source_dir)
+    for first, last in ((2018, 2025), (2020, 2024)):
+        loads.replace_calendar(wh, fact, dt.date(first, 1, 1), dt.date(last, 12, 31))
+    return wh.read("dimension/date")
 
 
 def dim_reload_continue_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -635,3 +667,13 @@ DIM_DATE_SQL = calendar_sql(
     "(SELECT make_date(CAST(max(year(transaction_date)) AS INTEGER) + 1, 1, 1) FROM account_transactions), "
     "INTERVAL 1 DAY)"
 )
+
+
+REPLACE_CALENDAR_SQL = calendar_sql(
+    f"""
+SELECT CAST(range AS DATE) AS date_key
+FROM (SELECT coalesce(min(date_key) < DATE '2020-01-01', false) AS early FROM ({MONTHLY_SNAPSHOT_SQL})),
+  range(CASE WHEN early THEN DATE '2018-01-01' ELSE DATE '2020-01-01' END,
+        CASE WHEN early THEN DATE '2026-01-01' ELSE DATE '2025-01-01' END, INTERVAL 1 DAY)
+"""
+)

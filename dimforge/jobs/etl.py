@@ -16,7 +16,7 @@ from dimforge.plans import incremental as I
 from dimforge.plans import star
 from dimforge.session import scratch_path
 from dimforge.sources.tables import Sources
-from dimforge.sources.warehouse import Warehouse
+from dimforge.sources.warehouse import Warehouse, stored
 
 DEFAULT_TARGET = dt.datetime(2022, 1, 1)
 FULL_TARGET = dt.datetime(2025, 1, 1)
@@ -62,7 +62,7 @@ def etl_merge_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged window up to 2022-01-01 merged into an empty versioned stock item dimension."""
     src = Sources(spark, source_dir)
     empty = spark.createDataFrame([], I.WAREHOUSE_TABLES[I.STOCK_ITEM_TABLE])
-    return I.merge_scd2(empty, _staged_items(src), lineage_key=1)
+    return stored(I.merge_scd2(empty, _staged_items(src), lineage_key=1), I.STOCK_ITEM_TABLE)
 
 
 def etl_load_stock_item(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def etl_merge_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     dimension = _loaded_dimension(src, DEFAULT_TARGET)
     staged = I.order_changes(src.order_changes, None, DEFAULT_TARGET)
     empty = spark.createDataFrame([], I.WAREHOUSE_TABLES[I.ORDER_TABLE])
-    return I.merge_orders(empty, staged, dimension, lineage_key=2)
+    return stored(I.merge_orders(empty, staged, dimension, lineage_key=2), I.ORDER_TABLE)
 
 
 def etl_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def etl_extend_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     calendar = star.date_dimension(spark, dt.date(2019, 1, 1), dt.date(2022, 12, 31))
     years = [2024, *I.staged_order_years(src.order_changes)]
-    return I.extend_calendar(calendar, years)
+    return stored(I.extend_calendar(calendar, years), I.CALENDAR_TABLE)
 
 
 def stock_item_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def _staged_items_sql(target: str) -> str:
     )
 
 
-def _dimension_sql(target: str) -> str:
+def dimension_sql(target: str) -> str:
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY stock_item_id, valid_from) AS BIGINT) AS stock_item_key,
   stock_item_id, stock_item, color, selling_package, buying_package, brand, size, lead_time_days,
@@ -218,13 +218,13 @@ ETL_ORDER_CHANGES_SQL = _ORDER_TOTALS.format(target="2022-01-01 00:00:00")
 
 ETL_STAGE_STOCK_ITEMS_SQL = _staged_items_sql("2022-01-01 00:00:00")
 
-ETL_MERGE_SCD2_SQL = _dimension_sql("2022-01-01 00:00:00")
+ETL_MERGE_SCD2_SQL = dimension_sql("2022-01-01 00:00:00")
 ETL_LOAD_STOCK_ITEM_SQL = ETL_MERGE_SCD2_SQL
 
 
-def _order_fact_sql(target: str, lineage: int = 2) -> str:
+def order_fact_sql(target: str, lineage: int = 2) -> str:
     return f"""
-WITH dim AS ({_dimension_sql(target)}),
+WITH dim AS ({dimension_sql(target)}),
 ch AS ({_ORDER_TOTALS.format(target=target)}),
 latest AS (SELECT order_id, max(last_modified_when) AS m FROM ch GROUP BY order_id),
 lines AS (SELECT ch.* FROM ch JOIN latest ON ch.order_id = latest.order_id AND ch.last_modified_when = latest.m)
@@ -238,20 +238,20 @@ FROM lines l
 """
 
 
-ETL_LOAD_ORDERS_SQL = _order_fact_sql("2022-01-01 00:00:00")
+ETL_LOAD_ORDERS_SQL = order_fact_sql("2022-01-01 00:00:00")
 ETL_MERGE_ORDERS_SQL = ETL_LOAD_ORDERS_SQL
 ETL_DAILY_SQL = ETL_LOAD_ORDERS_SQL
 
 STOCK_ITEM_AS_OF_SQL = f"""
 SELECT stock_item_key, stock_item_id, stock_item, unit_price, recommended_retail_price, tax_rate,
   valid_from, valid_to
-FROM ({_dimension_sql('2025-01-01 00:00:00')})
+FROM ({dimension_sql('2025-01-01 00:00:00')})
 WHERE valid_from <= TIMESTAMP '2022-01-01 00:00:00' AND TIMESTAMP '2022-01-01 00:00:00' < valid_to
 """
 
 ORDER_FACT_MONTHLY_BY_ITEM_SQL = f"""
-WITH dim AS ({_dimension_sql('2025-01-01 00:00:00')}),
-f AS ({_order_fact_sql('2025-01-01 00:00:00')})
+WITH dim AS ({dimension_sql('2025-01-01 00:00:00')}),
+f AS ({order_fact_sql('2025-01-01 00:00:00')})
 SELECT d.stock_item_id, CAST(date_trunc('month', f.order_date_key) AS DATE) AS month_start,
   CAST(count(*) AS BIGINT) AS line_count, CAST(sum(f.quantity) AS BIGINT) AS quantity,
   CAST(sum(f.total_excluding_tax) AS DECIMAL(18,2)) AS total_excluding_tax,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import payroll as P
 from dimforge.sources.tables import Sources
+from dimforge.sources.warehouse import stored
 
 
 def _employees(src: Sources) -> DataFrame:
@@ -22,7 +23,7 @@ def _bucketed(src: Sources) -> DataFrame:
 
 def hr_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payroll locations from the country list, ids in country-name order."""
-    return P.hr_locations(Sources(spark, source_dir).countries)
+    return stored(P.hr_locations(Sources(spark, source_dir).countries), "payroll/locations")
 
 
 def hr_employees(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def hr_employees(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hr_assign_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees tiled evenly over seniority levels, locations and departments."""
-    return _bucketed(Sources(spark, source_dir))
+    return stored(_bucketed(Sources(spark, source_dir)), "payroll/employees")
 
 
 def hr_salary_grid(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.functions.dates import OPEN_END, ts_lit
 from dimforge.functions.text import stored_length
@@ -69,7 +70,8 @@ def run_cutoff(now: dt.datetime) -> dt.datetime:
     return (now - FRESHNESS_LAG).replace(microsecond=0)
 
 
-def _window(col: str, last: dt.datetime | None, target: dt.datetime) -> Column:
+def in_window(col: str, last: dt.datetime | None, target: dt.datetime) -> Column:
+    """Whether a change lies after the last cutoff, if there is one, and not after the target."""
     cond = F.col(col) <= ts_lit(target)
     if last is not None:
         cond = cond & (F.col(col) > ts_lit(last))
@@ -83,7 +85,7 @@ def stock_item_changes(
     feed: DataFrame, last: dt.datetime | None, target: dt.datetime
 ) -> DataFrame:
     """Item versions with ``last < valid_from <= target``; repeats kept, columns unchanged."""
-    return feed.filter(_window("valid_from", last, target)).select(*STOCK_ITEM_COLUMNS)
+    return feed.filter(in_window("valid_from", last, target)).select(*STOCK_ITEM_COLUMNS)
 
 
 def with_order_totals(lines: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def with_order_totals(lines: DataFrame) -> DataFrame:
 def order_changes(feed: DataFrame, last: dt.datetime | None, target: dt.datetime) -> DataFrame:
     """Order lines with ``last < last_modified_when <= target``, with missing totals computed."""
     return with_order_totals(
-        feed.filter(_window("last_modified_when", last, target)).select(*ORDER_FEED_COLUMNS)
+        feed.filter(in_window("last_modified_when", last, target)).select(*ORDER_FEED_COLUMNS)
     )
 
 
@@ -232,7 +234,12 @@ def replace_documents(
     newest = incoming.join(latest, document_key).filter(
         F.col(changed_at) == F.col("__s_when")
     ).drop("__s_when")
-    stored_latest = stored.groupBy(document_key).agg(F.max(changed_at).alias("__f_when"))
+    stored_latest = (
+        stored.select(document_key, changed_at)
+        .join(latest.select(document_key), document_key, "left_semi")
+        .groupBy(document_key)
+        .agg(F.max(changed_at).alias("__f_when"))
+    )
     winners = (
         latest.join(stored_latest, document_key, "left")
         .filter(F.col("__f_when").isNull() | (F.col("__s_when") >= F.col("__f_when")))
@@ -309,13 +316,28 @@ def version_overlaps(dim: DataFrame) -> DataFrame:
     return pairs.unionByName(empty)
 
 
-ORDER_MONTH = "order_month"  # partition key of the order fact: month of the order date, as text
+ORDER_MONTH = "order_month"  # partition key of facts: month of the order date, as text
 
 
 def _order_month() -> Column:
     return F.coalesce(F.trunc("order_date_key", "month").cast("string"), F.lit("none"))
 
 
+@dataclass(frozen=True)
+class DocumentFact:
+    """A fact whose feed sends whole documents (orders, purchases), partitioned by order month."""
+
+    table: str
+    document_key: str
+
+    @property
+    def schema(self) -> T.StructType:
+        return WAREHOUSE_TABLES[self.table]
+
+
+ORDER_FACT = DocumentFact(ORDER_TABLE, "order_id")
+
+
 def read_order_fact(warehouse: Warehouse, table: str = ORDER_TABLE) -> DataFrame:
     """The stored order fact (all month partitions)."""
     return warehouse.read_partitions(table, WAREHOUSE_TABLES[ORDER_TABLE])
@@ -327,25 +349,29 @@ def write_order_merge(
     dimension: DataFrame,
     lineage_key: int,
     table: str = ORDER_TABLE,
+    fact: DocumentFact = ORDER_FACT,
 ) -> list[tuple[str, int, str | None]]:
-    """Write the order-fact partitions a merge changes; the caller commits the entries.
+    """Write the partitions of ``fact`` a merge changes; the caller commits the entries.
 
-    The fact is partitioned by order month.  Only months holding a replaced order's stored lines
-    or its new lines are rewritten, so a daily load rewrites the months it touches, not the fact.
+    Only months holding a replaced document's stored lines or its new lines are rewritten, so a
+    daily load rewrites the months it touches, not the fact.  The new lines are written once with
+    their stock item keys and read back, so the lookup runs once.
     """
-    stored = read_order_fact(warehouse, table)
-    _, fresh = replace_documents(stored, staged, "order_id", "last_modified_when")
+    key = fact.document_key
+    stored = warehouse.read_partitions(table, fact.schema)
+    _, fresh = replace_documents(stored, staged, key, "last_modified_when")
     fresh = (
         resolve_stock_item_keys(fresh, dimension)
         .withColumn("lineage_key", F.lit(lineage_key).cast("bigint"))
-        .select(*ORDER_FACT_COLUMNS)
-        .withColumn(ORDER_MONTH, _order_month())
+        .select(*fact.schema.names)
     )
-    winners = fresh.select("order_id").distinct()
-    stored_m = stored.withColumn(ORDER_MONTH, _order_month())
+    _, _, path = warehouse.write_version(f"{table}_new_lines", fresh)
+    fresh = warehouse.spark.read.schema(fact.schema).parquet(path).withColumn(ORDER_MONTH, _order_month())
+    winners = fresh.select(key).distinct()
+    stored = stored.withColumn(ORDER_MONTH, _order_month())
     # Months holding a winner's old lines or its new lines; months with new lines stay non-empty.
     touched = (
-        stored_m.join(winners, "order_id", "left_semi")
+        stored.join(winners, key, "left_semi")
         .select(ORDER_MONTH, F.lit(False).alias("new"))
         .unionByName(fresh.select(ORDER_MONTH, F.lit(True).alias("new")))
         .groupBy(ORDER_MONTH)
@@ -356,13 +382,7 @@ def write_order_merge(
     if not months:
         return []
     receiving = {r[0] for r in touched if r[1]}
-    rows = (
-        read_order_fact(warehouse, table)
-        .withColumn(ORDER_MONTH, _order_month())
-        .filter(F.col(ORDER_MONTH).isin(months))
-        .join(winners, "order_id", "left_anti")
-        .unionByName(fresh)
-    )
+    rows = stored.filter(F.col(ORDER_MONTH).isin(months)).join(winners, key, "left_anti").unionByName(fresh)
     return warehouse.write_partitions(table, rows, ORDER_MONTH, months, nonempty=receiving)
 
 
@@ -453,6 +473,13 @@ def load_orders(
     return published
 
 
+def extend_published_calendar(warehouse: Warehouse, order_feed: DataFrame, now: dt.datetime) -> None:
+    """Publish the calendar with the run's year and every year of the orders about to be loaded."""
+    pending = order_feed.filter(in_window("last_modified_when", warehouse.last_cutoff("Order"), run_cutoff(now)))
+    calendar = warehouse.read(CALENDAR_TABLE, WAREHOUSE_TABLES[CALENDAR_TABLE])
+    warehouse.publish({CALENDAR_TABLE: extend_calendar(calendar, [now.year, *staged_order_years(pending)])})
+
+
 def daily_load(
     warehouse: Warehouse,
     item_feed: DataFrame,
@@ -462,14 +489,6 @@ def daily_load(
 ) -> DataFrame:
     """Daily entry point: one cutoff, calendar extension, stock item dimension, then order fact."""
     cutoff = run_cutoff(now)
-    last_orders = warehouse.last_cutoff("Order")
-    pending = (
-        order_changes(order_feed, last_orders, cutoff)
-        if last_orders is None or cutoff > last_orders
-        else order_feed.limit(0)
-    )
-    years = [now.year, *staged_order_years(pending)]
-    calendar = warehouse.read(CALENDAR_TABLE, WAREHOUSE_TABLES[CALENDAR_TABLE])
-    warehouse.publish({CALENDAR_TABLE: extend_calendar(calendar, years)})
+    extend_published_calendar(warehouse, order_feed, now)
     load_stock_item(warehouse, item_feed, cutoff, hook)
     return load_orders(warehouse, order_feed, cutoff, hook)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from dimforge.operators import quality as Q
 from dimforge.operators.ordering import with_index
 from dimforge.plans import star
-from dimforge.sources.tables import MONEY, RATE, Sources
+from dimforge.sources.tables import MONEY, RATE, SOURCE_SCHEMAS, Sources
 from dimforge.sources.warehouse import Warehouse
 
 # Declared text lengths of the dimension columns (trailing spaces are not counted).
@@ -102,6 +102,10 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
         ("first_day_of_next_month", D), ("first_day_of_next_year", D),
     ),
     "dimension/stock_item": _t(("stock_item_key", L), *_STOCK_ITEM, ("lineage_key", L)),
+    "dimension/city": _t(
+        ("city_key", L), ("city_id", L), ("name", S), ("region_name", S), ("population", L),
+        ("valid_from", TS), ("valid_to", TS), ("lineage_key", L),
+    ),
     "fact/account_details": _t(
         ("account_details_key", L), ("customer_key", L), ("currency_key", L),
         ("employee_key", L), ("account_key", L), ("date_key", D), ("current_balance", MONEY),
@@ -112,6 +116,13 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
         *_ORDER, ("stock_item_key", L), ("city_id", L), ("customer_id", L),
         ("salesperson_id", L), ("picker_id", L), ("last_modified_when", TS), ("lineage_key", L),
     ),
+    "fact/purchase": _t(
+        ("purchase_order_id", L), ("order_date_key", D), ("supplier_id", L), ("stock_item_key", L),
+        ("ordered_outers", L), ("received_outers", L), ("expected_unit_price", MONEY),
+        ("last_modified_when", TS), ("lineage_key", L),
+    ),
+    "integration/city_staging": SOURCE_SCHEMAS["city_changes"],
+    "integration/purchase_staging": SOURCE_SCHEMAS["purchase_order_changes"],
     "integration/stock_item_staging": _t(*_STOCK_ITEM),
     "integration/order_staging": _t(
         *_ORDER, ("city_id", L), ("customer_id", L), ("stock_item_id", L),
@@ -190,7 +201,7 @@ def build_star(
         "dim_account": d_account,
     }
     violations = {
-        "primary_key": source_primary_key_violations(src),
+        "primary_key": source_primary_key_violations(src, BANK_KEYS),
         "references": source_reference_violations(src),
         "not_null": Q.not_null_violations(
             {n: (dims[n], cols) for n, cols in DIMENSION_REQUIRED.items()}
@@ -224,18 +235,21 @@ def fact_key_violations(fact, d_customer, d_currency, d_employee, d_account, d_d
     )
 
 
-def source_primary_key_violations(src: Sources) -> DataFrame:
-    keys = {
-        "currencies": "currency_id",
-        "cities": "city_id",
-        "location_types": "location_type_id",
-        "locations": "location_id",
-        "bank_customers": "customer_id",
-        "bank_employees": "employee_id",
-        "accounts": "account_id",
-        "account_transactions": "transaction_id",
-        "people": "person_id",
-    }
+# Key column of each bank source, and of all sources.
+BANK_KEYS = {
+    "currencies": "currency_id",
+    "cities": "city_id",
+    "location_types": "location_type_id",
+    "locations": "location_id",
+    "bank_customers": "customer_id",
+    "bank_employees": "employee_id",
+    "accounts": "account_id",
+    "account_transactions": "transaction_id",
+}
+SOURCE_KEYS = BANK_KEYS | {"people": "person_id"}
+
+
+def source_primary_key_violations(src: Sources, keys: dict[str, str] = SOURCE_KEYS) -> DataFrame:
     return Q.primary_key_violations(
         {t: (src.table(t).select(k), k) for t, k in keys.items()}
     )
@@ -298,6 +312,14 @@ def reload_dimension_continuing_keys(
     return published
 
 
-def calendar_replacement_violations(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Fact dates a replacement calendar ``[start, end]`` would lack; replacing requires none."""
-    return Q.referenced_date_violations(fact, start, end)
+def replace_calendar(warehouse: Warehouse, fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Replace the published calendar by the days from ``start`` to ``end``, if no fact date is lost.
+
+    Returns the fact dates that the replacement lacks, which are also stored as a report.  If there
+    are any, the replacement is refused and the published calendar stays as it is.
+    """
+    report = "report/calendar_dates"
+    lost = warehouse.publish({report: Q.referenced_date_violations(fact, start, end)})[report]
+    if lost.isEmpty():
+        warehouse.publish({"dimension/date": star.date_dimension(warehouse.spark, start, end)})
+    return lost

@@ -60,6 +60,15 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("city_id", L), ("customer_id", L), ("stock_item_id", L), ("salesperson_id", L),
         ("picker_id", L), ("last_modified_when", TS),
     ),
+    "city_changes": _schema(
+        ("city_id", L), ("name", S), ("region_name", S), ("population", L), ("valid_from", TS),
+        ("valid_to", TS),
+    ),
+    "purchase_order_changes": _schema(
+        ("purchase_order_id", L), ("order_date_key", D), ("supplier_id", L), ("stock_item_id", L),
+        ("ordered_outers", L), ("received_outers", L), ("expected_unit_price", MONEY),
+        ("last_modified_when", TS),
+    ),
     "people": _schema(
         ("person_id", L), ("full_name", S), ("preferred_name", S), ("is_employee", B),
         ("is_salesperson", B),

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimforge.session import scratch_path
+
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -235,10 +237,14 @@ class Warehouse:
     # ------------------------------------------------------------------ lineage and cutoffs
     def open_lineage(self, table_name: str, cutoff: dt.datetime) -> int:
         """Open a load record for ``table_name`` and return its key (one past the largest)."""
-        key = max((r["lineage_key"] for r in self._rows("_lineage", LINEAGE_SCHEMA)), default=0) + 1
+        key = self.last_lineage_key() + 1
         self._append_control("_lineage", [(key, table_name, cutoff, False)], LINEAGE_SCHEMA)
         return key
 
+    def last_lineage_key(self) -> int:
+        """The key of the load opened last; 0 before the first."""
+        return max((r["lineage_key"] for r in self._rows("_lineage", LINEAGE_SCHEMA)), default=0)
+
     def lineage(self) -> DataFrame:
         """One row per lineage key with ``completed`` true once a completion was recorded."""
         return (
@@ -275,3 +281,9 @@ class Warehouse:
 
     def record_max_key(self, table_name: str, max_key: int) -> None:
         self._append_control("_key_counters", [(table_name, int(max_key))], COUNTER_SCHEMA)
+
+
+def stored(df: DataFrame, table: str) -> DataFrame:
+    """Publish ``df`` as ``table`` of a fresh warehouse and return the table as it is stored."""
+    spark = df.sparkSession
+    return Warehouse(spark, scratch_path(spark, "warehouse")).publish({table: df})[table]

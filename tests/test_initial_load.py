@@ -90,10 +90,13 @@ def test_calendar_replacement_lacking_fact_dates_is_refused(spark, tmp_path):
     src = Sources(spark, write_sources(spark, str(tmp_path / "src"), CLEAN))
     fact = star.monthly_snapshot(src.account_transactions, src.accounts,
                                  star.atm_locations(src.locations, src.location_types))
-    missing = loads.calendar_replacement_violations(fact, dt.date(2021, 2, 1), dt.date(2024, 12, 31))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.publish({"dimension/date": star.date_dimension(spark, dt.date(2020, 1, 1), dt.date(2021, 12, 31))})
+    missing = loads.replace_calendar(wh, fact, dt.date(2021, 2, 1), dt.date(2024, 12, 31))
     assert [(r.date_key, r.fact_rows) for r in missing.collect()] == [(dt.date(2021, 1, 31), 1)]
-    ok = loads.calendar_replacement_violations(fact, dt.date(2021, 1, 1), dt.date(2021, 12, 31))
-    assert ok.isEmpty()
+    assert wh.read("dimension/date").count() == 366 + 365
+    assert loads.replace_calendar(wh, fact, dt.date(2021, 1, 1), dt.date(2021, 12, 31)).isEmpty()
+    assert wh.read("dimension/date").count() == 365
 
 
 def test_reload_by_deletion_continues_keys(spark, tmp_path):

@@ -71,7 +71,11 @@ def employee_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_quarter_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer and quarter: active accounts, flows and the quarter-end balance of all accounts."""
     src = Sources(spark, source_dir)
-    return star.customer_quarter_summary(_snapshot(src), src.accounts, src.account_transactions)
+    return star.customer_quarter_summary(
+        src.account_transactions,
+        src.accounts,
+        star.atm_locations(src.locations, src.location_types),
+    )
 
 
 def overdraft_breaches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.plans.star import distinct_transactions
+from dimforge.session import checkpoint_dir
 from dimforge.sources.tables import MONEY
 
 # Relative standard deviation of the distinct-count sketch: 2^17 registers, so collisions among
@@ -52,10 +53,12 @@ def heavy_accounts(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     third of the ledger is counted on every task before the shuffle; the counts are exact, which
     is within any error bound.
     """
+    checkpoint_dir(ledger.sparkSession)
     per_account = (
         distinct_transactions(ledger.select("transaction_id", "account_id"))
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("c"))
+        .checkpoint()  # one small row per account, read for the total and for the result
     )
     total = per_account.agg(F.sum("c")).first()[0] or 0
     return per_account.filter(F.col("c") > F.lit(total * share)).select(

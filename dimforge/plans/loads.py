@@ -152,19 +152,25 @@ def smallest_key(dim: DataFrame, business_id: str, key: str) -> DataFrame:
 
 def keyed_fact(
     fact: DataFrame,
+    accounts: DataFrame,
     dim_customer: DataFrame,
     dim_currency: DataFrame,
     dim_employee: DataFrame,
     dim_account: DataFrame,
 ) -> DataFrame:
-    """Swap the fact's business ids for dimension keys and number its rows by account and month."""
-    looked_up = (
-        fact.join(smallest_key(dim_customer, "customer_id", "customer_key"), "customer_id", "left")
+    """Swap the fact's business ids for dimension keys and number its rows by account and month.
+
+    An account's row decides all four keys, so they are looked up once per account and the fact is
+    joined once.
+    """
+    keys = (
+        accounts.join(smallest_key(dim_customer, "customer_id", "customer_key"), "customer_id", "left")
         .join(smallest_key(dim_currency, "currency_id", "currency_key"), "currency_id", "left")
         .join(smallest_key(dim_employee, "employee_id", "employee_key"), "employee_id", "left")
         .join(smallest_key(dim_account, "account_id", "account_key"), "account_id", "left")
+        .select("account_id", "customer_key", "currency_key", "employee_key", "account_key")
     )
-    numbered = with_index(looked_up, ["account_id", "date_key"], "account_details_key")
+    numbered = with_index(fact.join(keys, "account_id", "left"), ["account_id", "date_key"], "account_details_key")
     return numbered.select(*KEYED_FACT_COLUMNS)
 
 
@@ -193,7 +199,7 @@ def build_star(
         star.atm_locations(src.locations, src.location_types),
         calendar,
     )
-    fact = keyed_fact(monthly, d_customer, d_currency, d_employee, d_account)
+    fact = keyed_fact(monthly, src.accounts, d_customer, d_currency, d_employee, d_account)
     dims = {
         "dim_currency": d_currency,
         "dim_customer": d_customer,

@@ -470,40 +470,40 @@ def employee_year_summary(fact: DataFrame) -> DataFrame:
 
 
 def customer_quarter_summary(
-    fact: DataFrame, accounts: DataFrame, ledger: DataFrame
+    ledger: DataFrame,
+    accounts: DataFrame,
+    atm: DataFrame,
+    calendar: CalendarRange = CalendarRange(),
 ) -> DataFrame:
     """Per customer and quarter: active accounts, summed flows and the quarter-end balance of all
-    the customer's accounts (quiet accounts included), from whole-ledger running sums."""
-    q = F.trunc("date_key", "quarter")
-    activity = fact.groupBy("customer_id", q.alias("quarter_start")).agg(
-        F.count_distinct("account_id").alias("accounts_active"), *_flow_sums("bigint")
-    )
-    acct = accounts.select("account_id", "customer_id")
+    the customer's accounts (quiet accounts included), from whole-ledger running sums.
+
+    Flows and net amounts both come from one pass over the ledger: one row per account and month.
+    """
     tx = distinct_transactions(
-        ledger.select("transaction_id", "account_id", "transaction_date", "amount")
-    )
-    # Net per account and quarter first (map-side combined, so a hot account is reduced on every
-    # task), then per customer: the join to accounts sees one row per account and quarter.
-    per_account = tx.groupBy(
-        "account_id", F.trunc(F.to_date("transaction_date"), "quarter").alias("qs")
-    ).agg(F.sum("amount").alias("net"))
-    per_q = (
-        per_account.join(acct, "account_id", "inner")
-        .groupBy("customer_id", "qs")
-        .agg(F.sum("net").alias("net"))
-    )
-    running = Window.partitionBy("customer_id").orderBy("qs").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        ledger.select("transaction_id", "account_id", "transaction_date", "amount", "location_id")
+    )
+    active = F.col("calendar_rows") > 0
+    months = (
+        monthly_aggregates(tx, atm, calendar)
+        .join(accounts.select("account_id", "customer_id"), "account_id", "inner")
+        .withColumns({c: F.when(active, F.col(c)) for c in FLOW_COLUMNS})
     )
-    # Every active quarter has ledger rows of the customer, so it has its own running-sum row;
-    # the window holds one row per customer and quarter, independent of the ledger's size.
-    balances = per_q.select(
-        "customer_id",
-        F.col("qs").alias("quarter_start"),
-        F.sum("net").over(running).cast(MONEY).alias("quarter_end_balance"),
+    quarters = months.groupBy(
+        "customer_id", F.trunc("date_key", "quarter").alias("quarter_start")
+    ).agg(
+        F.count_distinct(F.when(active, F.col("account_id"))).alias("accounts_active"),
+        F.sum("net").alias("net"),
+        *_flow_sums("bigint"),
     )
-    return activity.join(balances, ["customer_id", "quarter_start"], "left").select(
-        "customer_id", "quarter_start", "accounts_active", "quarter_end_balance", *FLOW_COLUMNS,
+    # The window holds one row per customer and quarter, independent of the ledger's size.
+    running = Window.partitionBy("customer_id").orderBy("quarter_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        quarters.withColumn("quarter_end_balance", F.sum("net").over(running).cast(MONEY))
+        .filter(F.col("accounts_active") > 0)
+        .select("customer_id", "quarter_start", "accounts_active", "quarter_end_balance", *FLOW_COLUMNS)
     )
 
 

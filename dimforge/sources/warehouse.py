@@ -12,7 +12,8 @@ appends; lookups of versions, cutoffs and keys therefore cost no Spark job.
 
 Control tables (all append-only, a few rows per load):
 
-* ``_catalog``      table, version, path
+* ``_catalog``      table, version, path; once most of its rows are superseded, the others go on in
+  a new folder ``_catalog-N``, so reading it does not slow down over many commits
 * ``_lineage``      lineage_key, table_name, cutoff, completed; a load appends one row when it
   starts and one with ``completed`` when it commits, and the latest completed cutoff of a table is
   its last committed cutoff
@@ -52,11 +53,16 @@ COUNTER_SCHEMA = T.StructType(
 
 
 class Warehouse:
-    """Versioned tables and control state under one root folder (local, HDFS or object store)."""
+    """Versioned tables and control state under one root folder (local, HDFS or object store).
 
-    def __init__(self, spark: SparkSession, root: str):
+    The catalog is compacted when it has more than ``compact_after`` superseded rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 1000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_after = compact_after
+        self._catalog_name: str | None = None
         self._control: dict[str, list[dict]] = {}
         self._schemas: dict[str, T.StructType] = {}
 
@@ -82,10 +88,32 @@ class Warehouse:
         )
         cached.extend(dict(zip(schema.fieldNames(), r)) for r in rows)
 
+    def _catalog(self) -> list[dict]:
+        """Rows of the latest catalog folder; a folder without a finished file does not count."""
+        if self._catalog_name is None:
+            pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self._path("_catalog-*/part-*"))
+            store = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            names = [f.getPath().getParent().getName() for f in store.globStatus(pattern) or []]
+            self._catalog_name = max(names, default="_catalog")
+        return self._rows(self._catalog_name, CATALOG_SCHEMA)
+
+    def _compact_catalog(self) -> None:
+        """Go on in a new folder with the rows that count: the latest of each table, and all parts."""
+        rows, latest = self._catalog(), {}
+        for r in rows:
+            name = r["path"] if r["table_name"].endswith("#part") else r["table_name"]
+            if name not in latest or r["version"] > latest[name]["version"]:
+                latest[name] = r
+        if len(rows) - len(latest) > self.compact_after:
+            number = int(self._catalog_name.partition("-")[2] or 0) + 1
+            name = f"_catalog-{number:08d}"
+            self._append_control(name, [tuple(r.values()) for r in latest.values()], CATALOG_SCHEMA)
+            self._catalog_name = name
+
     # ------------------------------------------------------------------ tables
     def current_version(self, table: str) -> tuple[int, str] | None:
         best = None
-        for r in self._rows("_catalog", CATALOG_SCHEMA):
+        for r in self._catalog():
             if r["table_name"] == table and (best is None or r["version"] > best[0]):
                 best = (r["version"], r["path"])
         return best
@@ -134,7 +162,9 @@ class Warehouse:
 
     def commit_versions(self, written: list[tuple[str, int, str]]) -> None:
         """Publish versions written by :meth:`write_version`, all in one catalog append."""
-        self._append_control("_catalog", written, CATALOG_SCHEMA)
+        self._catalog()
+        self._append_control(self._catalog_name, written, CATALOG_SCHEMA)
+        self._compact_catalog()
 
     def write_part(self, table: str, df: DataFrame) -> tuple[str, int, str]:
         """Write ``df`` as a new part of a multi-part table, to be committed with other versions.
@@ -147,7 +177,7 @@ class Warehouse:
 
     def read_parts(self, table: str, schema: T.StructType) -> DataFrame:
         paths = [
-            r["path"] for r in self._rows("_catalog", CATALOG_SCHEMA) if r["table_name"] == f"{table}#part"
+            r["path"] for r in self._catalog() if r["table_name"] == f"{table}#part"
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -158,7 +188,7 @@ class Warehouse:
         """Latest path of every partition of a partitioned table (``None`` for an empty one)."""
         latest: dict[str, tuple[int, str | None]] = {}
         prefix = f"{table}@"
-        for r in self._rows("_catalog", CATALOG_SCHEMA):
+        for r in self._catalog():
             name = r["table_name"]
             if name.startswith(prefix):
                 value = name[len(prefix):]
@@ -203,7 +233,7 @@ class Warehouse:
         written = known if known >= set(values) else self._written_partitions(folder)
         versions = {
             r["table_name"]: r["version"]
-            for r in self._rows("_catalog", CATALOG_SCHEMA)
+            for r in self._catalog()
             if r["table_name"].startswith(f"{table}@")
         }
         return [

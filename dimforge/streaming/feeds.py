@@ -88,21 +88,23 @@ def land_ledger(stream: DataFrame, out_path: str, checkpoint: str, available_now
 
 
 class BatchLedger:
-    """Records applied micro-batch ids of one stream in a warehouse, committed with its tables.
+    """Records the last applied micro-batch of one stream in a warehouse, committed with its tables.
 
-    A marker is a catalog row without data, appended in the same commit as the batch's table
-    versions, so checking it needs no Spark job.
+    The marker is a catalog entry without data whose version follows the batch id, appended in the
+    same commit as the batch's table versions, so checking it needs no Spark job. Micro-batches of a
+    stream are applied in order, so the last one tells of all before it.
     """
 
     def __init__(self, warehouse: Warehouse, stream_name: str):
         self.warehouse = warehouse
-        self.prefix = f"integration/applied_batches/{stream_name}#"
+        self.marker = f"integration/applied_batches/{stream_name}"
 
     def applied(self, batch_id: int) -> bool:
-        return self.warehouse.current_version(f"{self.prefix}{batch_id}") is not None
+        last = self.warehouse.current_version(self.marker)
+        return last is not None and batch_id < last[0]
 
     def commit(self, batch_id: int, written: list[tuple[str, int, str | None]]) -> None:
-        self.warehouse.commit_versions([*written, (f"{self.prefix}{batch_id}", 1, None)])
+        self.warehouse.commit_versions([*written, (self.marker, batch_id + 1, None)])
 
 
 def _foreach(

@@ -84,6 +84,17 @@ def land_ledger(stream: DataFrame, out_path: str, checkpoint: str, available_now
     return _run(writer, available_now)
 
 
+def land_arrivals(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Log the id of every ledger row that arrives, copies included, exactly once as Parquet."""
+    writer = (
+        stream.select("transaction_id")
+        .writeStream.format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _run(writer, available_now)
+
+
 # --------------------------------------------------------------------------- idempotent foreachBatch
 
 

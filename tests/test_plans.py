@@ -17,6 +17,10 @@ def test_snapshot_scans_ledger_once_without_nested_loops(spark, sf0001):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_quarter_summary_scans_ledger_once(spark, sf0001):
+    assert _plan(bank.customer_quarter_summary(spark, sf0001)).count("account_transactions.parquet") == 1
+
+
 def test_ledger_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     df = bank.account_balance_as_of(spark, sf0001)
     plan = _plan(df)

@@ -110,6 +110,21 @@ def test_batch_markers_survive_a_new_session_object(spark, tmp_path):
     assert again.applied(3) and not again.applied(4)
 
 
+def test_catalog_stays_small_over_many_batches(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    wh = Warehouse(spark, root, compact_after=5)
+    kept = wh.publish({"fact/a": spark.range(3)})["fact/a"].count()
+    wh.commit_versions([wh.write_part("fact/b", spark.range(i)) for i in (1, 2)])
+    ledger = feeds.BatchLedger(wh, "s")
+    for i in range(20):
+        ledger.commit(i, [])
+        fresh = Warehouse(spark, root)
+        assert len(fresh._catalog()) <= 4 + 5
+        assert feeds.BatchLedger(fresh, "s").applied(i)
+    assert fresh.read("fact/a").count() == kept == 3
+    assert fresh.read_parts("fact/b", spark.range(1).schema).count() == 3
+
+
 def test_stream_reads_a_file_and_a_folder_alike(spark, sf0001, tmp_path):
     single = spark.read.parquet(f"{sf0001}/account_transactions.parquet")
     single.repartition(3).write.parquet(str(tmp_path / "in/account_transactions.parquet"))

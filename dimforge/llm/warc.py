@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,12 +30,19 @@ _LENGTH = re.compile(rb"\r\nContent-Length: (\d+)\r\n", re.I)
 _ID = re.compile(rb"\r\nWARC-Record-ID: <urn:page:([^>]*)>\r\n")
 
 
-def write_warc(pages: DataFrame, path: str | None = None, date: str = "2024-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> str:
+def write_warc(
+    pages: DataFrame,
+    path: str | None = None,
+    date: str = "2024-01-01T00:00:00Z",
+    file_bytes: int = FILE_BYTES,
+    compression: str = "gzip",
+) -> str:
     """Write ``pages`` (page_id, url, html) as WARC files of resource records and return their folder.
 
     Files are folders ``file=N`` with one part each, sorted by page_id. Null texts are empty; blanks
     and control characters in a URL become %20. Repeated rows give repeated records. The same pages
-    give the same bytes.
+    give the same bytes. ``file_bytes`` is the size before compression. Damage to a compressed file
+    can make all records after it in that file unreadable; ``compression="none"`` keeps it to one.
     """
     path = path or scratch_path(pages.sparkSession, "warc")
     body = F.coalesce(F.col("html"), F.lit(""))
@@ -47,10 +55,30 @@ def write_warc(pages: DataFrame, path: str | None = None, date: str = "2024-01-0
     )
     records = pages.select(F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).cast("int").alias("file"), "page_id", F.concat(head, body).alias("value"))
     ordered = records.repartition(files, "file").sortWithinPartitions("file", "page_id", "value")
-    ordered.select("file", "value").write.partitionBy("file").option("lineSep", _END.decode()).text(path)
+    ordered.select("file", "value").write.partitionBy("file").option("lineSep", _END.decode()).text(path, compression=compression)
     return path
 
 
+def _plain(content: bytes, step: int = 1 << 16) -> bytes:
+    """The bytes of a file, unpacked if it is compressed; of a damaged one, those before the damage."""
+    out = []
+    while content.startswith(b"\x1f\x8b"):
+        unpack = zlib.decompressobj(wbits=31)
+        try:
+            for at in range(0, len(content), step):
+                out.append(unpack.decompress(content[at : at + step]))
+                if unpack.eof:
+                    break
+        except zlib.error:
+            break
+        if not unpack.eof:
+            break
+        content = unpack.unused_data + content[at + step :]  # the next member
+    else:
+        out.append(content)
+    return b"".join(out)
+
+
 def _records(content: bytes) -> Iterator[tuple[int, bytes]]:
     """(offset, bytes) of each record; what cannot be read as one lasts until the next begins."""
     at = 0
@@ -73,7 +101,7 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = []
-                for place, (offset, record) in enumerate(_records(content.as_py())):
+                for place, (offset, record) in enumerate(_records(_plain(content.as_py()))):
                     name = _ID.search(record, 0, 400)
                     page = int(name[1]) if name and re.fullmatch(rb"-?\d{1,18}", name[1]) else None
                     rows.append((file, place, page, offset, len(record), hashlib.sha256(record).digest()))

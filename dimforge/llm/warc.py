@@ -8,8 +8,10 @@ read, so the comparison's joins hold a few nodes however large the archive is.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +31,29 @@ _END = b"\r\n\r\n"
 _LENGTH = re.compile(rb"\r\nContent-Length: (\d+)\r\n", re.I)
 _ID = re.compile(rb"\r\nWARC-Record-ID: <urn:page:([^>]*)>\r\n")
 
+#: How a gzip member begins, and the page id that ``_packed`` puts after that as its file name.
+_MEMBER = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
+_NAME = re.compile(rb".{10}page-(-?\d*)", re.S)
+
+
+def _packed(name: bytes, record: bytes) -> bytes:
+    """``record`` as a gzip member that also names it outside the compressed bytes."""
+    deflate = zlib.compressobj(wbits=-15)
+    body = deflate.compress(record) + deflate.flush()
+    return b"\x1f\x8b\x08\x08\0\0\0\0\0\xffpage-" + name + b"\0" + body + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+
+
+def _lines(names: pa.Array, records: pa.Array) -> pa.Array:
+    """Gzip members without their last byte, a NUL that the text writer adds as the line's end.
+
+    A member ends with the record's length, so from 16 MB on an empty member has to follow.
+    """
+    out = []
+    for name, record in zip(names.cast(pa.binary()), records.cast(pa.large_binary())):
+        member = _packed(name.as_py(), record.as_py())
+        out.append((member + _packed(name.as_py(), b"") if member[-1] else member)[:-1])
+    return pa.array(out, pa.binary())
+
 
 def write_warc(
     pages: DataFrame,
@@ -41,42 +66,68 @@ def write_warc(
 
     Files are folders ``file=N`` with one part each, sorted by page_id. Null texts are empty; blanks
     and control characters in a URL become %20. Repeated rows give repeated records. The same pages
-    give the same bytes. ``file_bytes`` is the size before compression. Damage to a compressed file
-    can make all records after it in that file unreadable; ``compression="none"`` keeps it to one.
+    give the same bytes. ``file_bytes`` is the size before compression. Each record is a gzip member
+    of its own, so damage to a file costs only the records it hits; ``compression="none"`` leaves
+    them plain.
     """
     path = path or scratch_path(pages.sparkSession, "warc")
     body = F.coalesce(F.col("html"), F.lit(""))
     total = pages.agg(F.sum(F.octet_length(body) + 300)).first()[0] or 0
     files = max(1, math.ceil(total / file_bytes))
+    name = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), name,
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20"),
         F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
-    records = pages.select(F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).cast("int").alias("file"), "page_id", F.concat(head, body).alias("value"))
+    value, end = F.concat(head, body), _END.decode()
+    if compression == "gzip":
+        value, end = F.arrow_udf(_lines, "binary")(name, F.concat(value, F.lit(end))), "\0"
+    elif compression != "none":
+        raise ValueError(f"compression is gzip or none, not {compression}")
+    records = pages.select(F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).cast("int").alias("file"), "page_id", value.alias("value"))
     ordered = records.repartition(files, "file").sortWithinPartitions("file", "page_id", "value")
-    ordered.select("file", "value").write.partitionBy("file").option("lineSep", _END.decode()).text(path, compression=compression)
+    ordered.select("file", F.col("value").cast("string")).write.partitionBy("file").option("lineSep", end).text(path, compression="none")
     return path
 
 
-def _plain(content: bytes, step: int = 1 << 16) -> bytes:
-    """The bytes of a file, unpacked if it is compressed; of a damaged one, those before the damage."""
-    out = []
-    while content.startswith(b"\x1f\x8b"):
-        unpack = zlib.decompressobj(wbits=31)
-        try:
-            for at in range(0, len(content), step):
-                out.append(unpack.decompress(content[at : at + step]))
-                if unpack.eof:
-                    break
-        except zlib.error:
-            break
-        if not unpack.eof:
-            break
-        content = unpack.unused_data + content[at + step :]  # the next member
-    else:
-        out.append(content)
-    return b"".join(out)
+def _unpacked(content: bytes, at: int, step: int) -> tuple[bytes, int]:
+    """What can be read of the gzip member at ``at``, and where it ends; 0 if it is damaged."""
+    unpack, out = zlib.decompressobj(wbits=31), []
+    try:
+        for low in range(at, len(content), step):
+            out.append(unpack.decompress(content[low : low + step]))
+            if unpack.eof:
+                return b"".join(out), min(low + step, len(content)) - len(unpack.unused_data)
+    except zlib.error:
+        if step > 16:  # a failing step gives nothing, so small ones come closer to the damage
+            return _unpacked(content, at, 16)
+    return b"".join(out), 0
+
+
+def _members(content: bytes, step: int = 1 << 14) -> Iterator[tuple[bytes, bytes]]:
+    """(readable bytes, b"") of each gzip member, with its stored bytes if it is damaged.
+
+    A damaged member lasts until the next one begins. A file that is not compressed is one member.
+    """
+    if content.startswith(b"WARC/") or not _MEMBER.search(content):
+        yield content, b""
+        return
+    at = 0
+    while at < len(content):
+        text, end = _unpacked(content, at, step)
+        if end:
+            yield text, b""
+        else:
+            after = _MEMBER.search(content, at + 1)
+            end = after.start() if after else len(content)
+            yield text, content[at:end]
+        at = end
+
+
+def _plain(content: bytes, step: int = 1 << 14) -> bytes:
+    """The bytes of a file, unpacked if it is compressed, without those that damage makes unreadable."""
+    return b"".join(text for text, _ in _members(content, step))
 
 
 def _records(content: bytes) -> Iterator[tuple[int, bytes]]:
@@ -93,6 +144,36 @@ def _records(content: bytes) -> Iterator[tuple[int, bytes]]:
         at = end
 
 
+def _page(name: re.Match[bytes] | None) -> int | None:
+    """The page id that was found, if it is a number that a long column can hold."""
+    page = int(name[1]) if name and re.fullmatch(rb"-?\d{1,19}", name[1]) else None
+    return page if page is not None and -(1 << 63) <= page < 1 << 63 else None
+
+
+def _hashed(content: bytes) -> Iterator[tuple[int | None, int, int, bytes]]:
+    """(page_id, offset, length, digest) of each record of a file.
+
+    A damaged record is named by its gzip member, and its digest is that of the stored bytes.
+    """
+    start, intact = 0, []
+    for text, stored in itertools.chain(_members(content), [(b"", b"")]):
+        name = _NAME.match(stored)
+        if not name:
+            intact.append(text)
+            if text and not stored:
+                continue
+        run = b"".join(intact)
+        found = [(_page(_ID.search(r, 0, 400)), start + at, len(r), hashlib.sha256(r).digest()) for at, r in _records(run)]
+        start, intact = start + len(run), []
+        if name:
+            found.append((_page(name), start, len(text), hashlib.sha256(stored).digest()))
+            start += len(text)
+        elif stored:  # of several records: the one that the damage cuts off
+            last = found.pop() if text else (None, start, 0, b"")
+            found.append((*last[:3], hashlib.sha256(stored).digest()))
+        yield from found
+
+
 def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record of an archive: file, place, page_id, offset, length, digest."""
     schema = pa.schema([("file", pa.int32()), ("place", pa.int64()), ("page_id", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("digest", pa.binary())])
@@ -100,11 +181,7 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows = []
-                for place, (offset, record) in enumerate(_records(_plain(content.as_py()))):
-                    name = _ID.search(record, 0, 400)
-                    page = int(name[1]) if name and re.fullmatch(rb"-?\d{1,18}", name[1]) else None
-                    rows.append((file, place, page, offset, len(record), hashlib.sha256(record).digest()))
+                rows = [(file, place, *record) for place, record in enumerate(_hashed(content.as_py()))]
                 yield pa.record_batch([list(c) for c in zip(*rows)] if rows else [[]] * 6, schema=schema)
 
     files = spark.read.format("binaryFile").load(path).select(F.regexp_extract("path", "file=([0-9]+)/", 1).cast("int"), "content")

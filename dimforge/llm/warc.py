@@ -1,8 +1,9 @@
 """Web archives (WARC 1.1) written by Spark, and a Merkle audit that finds where replicas differ.
 
-Each record and each range of records has a hash, and the ranges form a tree up to one root for the
-archive. Two replicas are compared from their roots down: only children of ranges that differ are
-read, so the comparison's joins hold a few nodes however large the archive is.
+Each record has a hash, and its hash decides in which range it counts, wherever it stands. So a record
+that one replica lacks or has in addition changes its own range and no other. The ranges form a tree up
+to one root for the archive. Two replicas are compared from their roots down: only children of ranges
+that differ are read, so the comparison's joins hold a few nodes however large the archive is.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.store import written
@@ -188,60 +189,55 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     return written(files.mapInArrow(each, "file int, place long, page_id long, offset long, length long, digest binary"), "records")
 
 
-def _above(nodes: DataFrame, column: str) -> DataFrame:
-    """The parents of tree nodes (file, place, digest), each for FANOUT neighbours along ``column``."""
-    child = F.struct(F.col(column).cast("long").alias("at"), "digest")
-    line = F.transform(F.array_sort(F.collect_list(child)), lambda c: F.concat_ws(":", c["at"], F.hex(c["digest"])))
-    keys = [_parent(c) if c == column else F.col(c) for c in ("file", "place")]
-    return written(nodes.groupBy(*keys).agg(F.unhex(F.sha2(F.concat_ws(",", line), 256)).alias("digest")), "ranges")
-
-
-def _parent(column: str) -> Column:
-    return F.floor(F.col(column) / FANOUT).cast("int" if column == "file" else "long").alias(column)
+def _above(nodes: DataFrame, place: Column, *content: str) -> DataFrame:
+    """The parents (place, digest) of tree nodes, each with one hash of its children's ``content``."""
+    line = F.concat_ws(":", *[F.hex(c) for c in content])
+    joint = F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(line))), 256)
+    return written(nodes.groupBy(place.cast("long").alias("place")).agg(F.unhex(joint).alias("digest")), "ranges")
 
 
 def differing_records(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """(file, place) of the records (file, place, digest) that differ or that one replica lacks.
+    """Digests that one replica has more often than the other, and how often both have them: digest, shared.
 
-    Empty archives have no records, so all of the other replica's differ.
+    Both replicas have a row with its ``digest`` for each record.
     """
-    sides = [x.select("file", "place", "digest") for x in (ours, theirs)]
-    last = sides[0].unionByName(sides[1]).agg(F.max("place").alias("place"), F.max("file").alias("file")).first()
-    levels, steps = [sides], []
-    for column in ("place", "file"):
-        size = last[column] or 0
-        while size:
-            size //= FANOUT
-            levels.append([_above(x, column) for x in levels[-1]])
-            steps.append(column)
+    leaves = [written(x.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "digests") for x in (ours, theirs)]
+    depth, most = 0, max(x.count() for x in leaves)
+    while FANOUT ** (depth + 1) < most:
+        depth += 1
+    leaf = F.pmod(F.xxhash64("digest"), F.lit(FANOUT**depth))
+    levels = [[_above(x, leaf, "digest", "copies") for x in leaves]]
+    for _ in range(depth):
+        levels.append([_above(x, F.floor(F.col("place") / FANOUT), "place", "digest") for x in levels[-1]])
     found = None
-    for level in range(len(levels) - 1, -1, -1):
-        a, b = levels[level]
+    for a, b in reversed(levels):
         if found is not None:
-            keys = [_parent(c) if c == steps[level] else F.col(c) for c in ("file", "place")]
-            inside = lambda x: x.select("*", F.struct(*keys).alias("up")).join(found, "up", "left_semi").drop("up")
-            a, b = inside(a), inside(b)
-        both = a.withColumnRenamed("digest", "ours").join(b.withColumnRenamed("digest", "theirs"), ["file", "place"], "full")
-        differ = both.filter(~F.col("ours").eqNullSafe(F.col("theirs"))).select("file", "place")
-        found = written(differ, "differing").select(F.struct("file", "place").alias("up"))
-    return found.select("up.*")
+            a, b = (x.join(found, F.floor(x["place"] / FANOUT) == found["up"], "left_semi") for x in (a, b))
+        both = a.withColumnRenamed("digest", "ours").join(b.withColumnRenamed("digest", "theirs"), "place", "full")
+        differ = both.filter(~F.col("ours").eqNullSafe(F.col("theirs"))).select(F.col("place").alias("up"))
+        found = written(differ, "differing")
+    a, b = (x.join(found, leaf == found["up"], "left_semi") for x in leaves)
+    both = a.withColumnRenamed("copies", "ours").join(b.withColumnRenamed("copies", "theirs"), "digest", "full")
+    shared = F.least(*[F.coalesce(c, F.lit(0)) for c in ("ours", "theirs")])
+    return written(both.filter(~F.col("ours").eqNullSafe(F.col("theirs"))).select("digest", shared.alias("shared")), "differing")
 
 
 def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Every record of either replica with its state: intact, differs, missing or extra.
 
-    Both are results of ``record_hashes``. Names, offsets and lengths are those of ``ours``, or of
-    ``theirs`` for records that only it has (extra).
+    Both are results of ``record_hashes``. A record is intact if the other replica has an equal one,
+    wherever that stands. Of the others, those of one page_id are matched in their order and differ;
+    what is left, and any without a page_id, is missing in ``theirs`` or extra there. File, place, offset and length are those of
+    ``ours``, or of ``theirs`` for extra records.
     """
-    wrong = differing_records(ours, theirs).withColumn("wrong", F.lit(True))
-    keys = ["file", "place"]
-    there = theirs.join(wrong, keys, "left_semi").select(*keys, F.struct("page_id", "offset", "length", "digest").alias("other"))
-    mine = ours.select(*keys, F.struct("page_id", "offset", "length", "digest").alias("own")).join(wrong, keys, "left")
-    both = mine.join(there, keys, "full")
-    state = (
-        F.when(F.col("own").isNull(), "extra").when(F.col("wrong").isNull(), "intact").when(F.col("other").isNull(), "missing").otherwise("differs")
-    )
+    wrong = differing_records(ours, theirs)
+    fields = ["file", "place", "page_id", "offset", "length", "digest"]
+    number = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("file", "place"))
+    mine, other = (x.join(wrong, "digest").withColumn("copy", number("digest")) for x in (ours, theirs))
+    alone = lambda x, name: x.filter("copy > shared").select("page_id", number("page_id").alias("nth"), F.struct(*fields).alias(name))
+    both = alone(mine, "own").join(alone(other, "other"), ["page_id", "nth"], "full")
     record = F.coalesce("own", "other")
-    return both.select(
-        *keys, *[record[c].alias(c) for c in ("page_id", "offset", "length")], F.lower(F.hex(record["digest"])).alias("sha256"), state.alias("state")
-    )
+    state = F.when(F.col("own").isNull(), "extra").when(F.col("other").isNull(), "missing").otherwise("differs")
+    intact = ours.join(wrong, "digest", "left_anti").select(*fields).unionByName(mine.filter("copy <= shared").select(*fields))
+    every = intact.withColumn("state", F.lit("intact")).unionByName(both.select(*[record[c].alias(c) for c in fields], state.alias("state")))
+    return every.select("file", "place", "page_id", "offset", "length", F.lower(F.hex("digest")).alias("sha256"), "state")

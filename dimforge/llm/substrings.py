@@ -5,7 +5,8 @@ one: as long as the smallest hash among its shorter word runs stays the same, a
 an unbranched path, and this anchor is also the same wherever an edge occurs. A path travels as one
 row to where its anchor's paths meet. There its edges are compared and each one's first source
 coordinates (doc_id, place) decide which occurrence stays; the others come back as spans that a join
-brings to their documents.
+brings to their documents. Anchors with very many paths, such as those of a line that stands in many
+documents, are split by their edges' hashes: equal edges still meet, and no task holds all of them.
 
 Edges that a task has already met earlier in its own texts are settled there. So a passage that very
 many documents share sends one row from each task's share of texts, not one from each document.
@@ -20,11 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.words import slices, split_words, window_hashes
+from dimforge.llm.words import mix, slices, split_words, window_hashes
 
 #: Bytes of text whose repeats are settled in the task that reads them.
 SHARE_BYTES = 4 << 20
 
+#: An anchor with more paths than this is split into so many parts.
+CROWD, PARTS = 10_000, 1 << 12
+#: Paths of an anchor in about a megabyte of text from which on they are counted.
+COUNTED = 4
+
 PATHS = "anchor long, doc_id long, version long, start int, size int, edges binary"
 SPANS = "doc_id long, version long, start int, size int"
 
@@ -71,7 +77,24 @@ def _first_of(*keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+def _crowds(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+    """(anchor, paths) of the anchors that are frequent in a slice of the texts."""
+    for batch in batches:
+        for text, place, _, near in _edges(batch.column(0), window, anchor):
+            if len(near):
+                anchors, paths = np.unique(near[_runs(text, near, place)], return_counts=True)
+                often = paths >= COUNTED
+                yield pa.record_batch([anchors[often].view(np.int64), paths[often]], ["anchor", "paths"])
+
+
+def crowded_anchors(docs: DataFrame, window: int, anchor: int, crowd: int) -> np.ndarray:
+    """Sorted anchors with more than ``crowd`` paths; there are at most 1 / ``crowd`` as many as paths."""
+    counts = docs.select("text").mapInArrow(lambda b: _crowds(b, window, anchor), "anchor long, paths long")
+    found = counts.groupBy("anchor").agg(F.sum("paths").alias("paths")).filter(F.col("paths") > crowd).select("anchor").collect()
+    return np.sort(np.array([r.anchor for r in found], np.int64).view(np.uint64))
+
+
+def _paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Paths of edges not met before in the share of texts, and spans (without edges) of the others."""
     names = ["anchor", "doc_id", "version", "start", "size", "edges"]
     for batch in batches:
@@ -88,6 +111,8 @@ def _paths(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Itera
                 continue
             text, place, edge, near = (np.concatenate(c) for c in zip(*found))
             text += low
+            split = np.isin(near, crowded)
+            near[split] = mix(near[split] + edge[split] % np.uint64(PARTS))
             old = _first_of(edge) != np.arange(len(edge))
             for rows in (np.flatnonzero(~old), np.flatnonzero(old)):
                 if not len(rows):
@@ -152,13 +177,15 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([ids[at], versions[at], place[first].astype(np.int32), length.astype(np.int32)], names)
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, crowd: int = CROWD) -> DataFrame:
     """Runs of windows that occur earlier in the corpus: doc_id, version, start, size.
 
     ``docs`` has doc_id, version and text without nulls in the first two; they order the documents.
-    ``start`` is the first word of the first of ``size`` consecutive windows.
+    ``start`` is the first word of the first of ``size`` consecutive windows. Anchors with more than
+    ``crowd`` paths are split.
     """
-    paths = docs.select("doc_id", "version", "text").mapInArrow(lambda b: _paths(b, window, anchor), PATHS)
+    crowded = crowded_anchors(docs, window, anchor, crowd)
+    paths = docs.select("doc_id", "version", "text").mapInArrow(lambda b: _paths(b, window, anchor, crowded), PATHS)
     met = paths.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "version", "start")
     return met.mapInArrow(_settle, SPANS)
 

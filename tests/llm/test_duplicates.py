@@ -1,14 +1,16 @@
 """Repeated passages, near duplicates, components and benchmark items against brute force."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import xxhash
 
 from corpora import words_of
 from dimforge.llm.components import connected_components
 from dimforge.llm.decontamination import find_benchmark_items
 from dimforge.llm.simhash import near_duplicates, near_fingerprints
-from dimforge.llm.substrings import remove_repeats
+from dimforge.llm.substrings import _paths, crowded_anchors, remove_repeats, repeated_spans
 
 
 def test_repeats_match_brute_force(docs, no_docs, rows):
@@ -28,6 +30,24 @@ def test_repeats_match_brute_force(docs, no_docs, rows):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_a_common_line_does_not_gather_in_one_group(spark):
+    draw = random.Random(3)
+    words = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    line, passage = words(9), words(30)
+    rows = [(i, 0, f"{words(20)} {line} {words(20)} {passage if i % 50 == 0 else ''}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, version long, text string").repartition(3)
+    crowded = crowded_anchors(docs, 20, 8, crowd=100)
+    assert 0 < len(crowded) <= 2
+    edges = Counter()
+    for batch in _paths([pa.table(list(zip(*rows)), ["doc_id", "version", "text"]).to_batches()[0]], 20, 8, crowded):
+        for anchor, size, fresh in zip(batch["anchor"].to_pylist(), batch["size"].to_pylist(), batch["edges"].is_valid().to_pylist()):
+            edges[anchor] += size * fresh
+    assert max(edges.values()) < 40
+    windows = lambda spans: {(r.doc_id, r.start + n) for r in spans.collect() for n in range(r.size)}
+    found = windows(repeated_spans(docs, crowd=100))
+    assert found == windows(repeated_spans(docs)) == {(i, 49 + n) for i in range(50, 400, 50) for n in range(11)}
+
+
 def _print_of(text):
     words = words_of("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     parts = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -1,8 +1,9 @@
-"""Score text quality with random-indexing word vectors and a small calibrated network.
+"""Score text quality with hashed word features and a small calibrated network.
 
-Random indexing gives every word, known or not, a fixed sparse vector of +1 and -1 drawn by its
-hash. Here a word is described by itself, by its last three bytes and by its context, the word that
-follows it; each of the three has vectors of its own. A document is the mean of its words' vectors.
+Every word, known or not, has a fixed sparse vector of +1 and -1 drawn by its hash; nothing is learnt
+about a word from other documents than the labelled ones. A word is described by itself, by its last
+three bytes and by its context, the word that follows it; each of the three has vectors of its own. A
+document is the mean of its words' vectors.
 A two-layer network learns from a bounded sample of labelled documents, and a temperature fitted on
 a held-back part of the sample turns its output into probabilities.
 """

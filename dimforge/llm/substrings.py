@@ -1,11 +1,11 @@
-"""Remove passages that repeat across or within documents, exactly, with a compacted word graph.
-
-Every run of ``window`` consecutive words is an edge of a de Bruijn graph. Edges are not handled one by
-one: as long as the smallest hash among its shorter word runs stays the same, a document's edges form
-an unbranched path, and this anchor is also the same wherever an edge occurs. A path travels as one
-row to where its anchor's paths meet. There its edges are compared and each one's first source
-coordinates (doc_id, place) decide which occurrence stays; the others come back as spans that a join
-brings to their documents. Anchors with very many paths, such as those of a line that stands in many
+"""Remove passages that repeat across or within documents, found by hashes of word windows.
+
+Every run of ``window`` consecutive words is an edge. Edges are not handled one by one: as long as the
+smallest hash among its shorter word runs stays the same, a document's edges form a path, and this
+anchor is also the same wherever an edge occurs. Edges are equal if their hashes are; no words are
+compared. A path travels as one row to where its anchor's paths meet. There its edges are compared and
+each one's first source coordinates (doc_id, place) decide which occurrence stays; the others come back
+as spans that a join brings to their documents. Anchors with very many paths, such as those of a line that stands in many
 documents, are split by their edges' hashes: equal edges still meet, and no task holds all of them.
 
 Edges that a task has already met earlier in its own texts are settled there. So a passage that very

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import chat, decontamination, mixing, quality, secrets, sharding, simhash, substrings, topk
+from dimforge.llm import alignment, chat, clusters, decontamination, mixing, quality, secrets, sharding, simhash, substrings, tokens, topk
 
 SHARDS = 24
 
@@ -112,3 +113,28 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"),
     )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings of 64 components in 40 clusters, with the sums of squared distances."""
+    vectors = _table(spark, source_dir, "embeddings").filter("size(embedding) = 64")
+    found, centroids = clusters.cluster_vectors(vectors.select("vec_id", topk.quantized(F.col("embedding")).alias("vector")))
+    sums = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    facts = [
+        (i, sums.get(i, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+        for i, c in enumerate(centroids.tolist())
+    ]
+    per_cluster = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(per_cluster), "cluster").select("vec_id", *found.columns[1:], *per_cluster.columns[1:])
+
+
+def token_counts(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document by a lower-case vocabulary, from the folder that ``TOKENIZER_DIR`` names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return tokens.count_tokens(_table(spark, source_dir, "documents"), f"{folder}/word_bpe_49k.json", limit=2048)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, from the folder that ``TOKENIZER_DIR`` names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(_table(spark, source_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")

@@ -11,16 +11,19 @@ runs of its question and of its answer must stand in the passage.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.words import slices, split_words
+from dimforge.llm.store import written
+from dimforge.llm.words import SLICE_BYTES, pieces
 
 #: Items in a block.
 _BLOCK = 8
@@ -29,11 +32,54 @@ _APART = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-def _hashed(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, word hashes and first word of each text, for slices of a column."""
-    for low, _, data, offsets in slices(column):
-        words = split_words(_LOWER[data], offsets, _APART)
-        yield low, words.hashes(), words.first
+def _hashed(column: pa.Array, longest: int = 1, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, words to begin passages in, first words and word hashes, for slices of a column.
+
+    Passages have up to twice ``longest`` words and begin at its multiples.
+    """
+    for rows, fresh, words in pieces(column, 2 * longest, longest, _APART, size):
+        words.data = _LOWER[words.data]
+        yield rows, fresh, words.first, words.hashes()
+
+
+def _item_words(texts: list[str]) -> list[list[list[int]]]:
+    """The word hashes of each item's question and answer."""
+    parts = [p for text in texts for p in question_and_answer(text)]
+    whole = max([SLICE_BYTES, *(4 * len(p) for p in parts)])
+    hashes = [h[a:z].tolist() for _, _, first, h in _hashed(pa.array(parts, pa.string()), size=whole) for a, z in zip(first, first[1:])]
+    return [hashes[i : i + 2] for i in range(0, len(hashes), 2)]
+
+
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What scores need to know of all items: how many there are, and their mean and largest length."""
+
+    items: int
+    mean: float
+    longest: int
+
+
+def item_statistics(items: DataFrame) -> tuple[ItemStatistics, DataFrame]:
+    """Statistics of ``items`` (text), and in how many of them each word is: word (long), held."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = [question + answer for question, answer in _item_words(batch.column(0).to_pylist())]
+            counts = Counter(w for item in items for w in set(item))
+            whole = np.repeat([False, True], [len(counts), len(items)])  # the last rows are the items' lengths
+            words = np.array([*counts, *([0] * len(items))], np.uint64).view(np.int64)
+            yield pa.record_batch([words, whole, [*counts.values(), *map(len, items)]], ["word", "whole", "n"])
+
+    found = written(items.select("text").mapInArrow(each, "word long, whole boolean, n long"), "item-words")
+    facts = found.filter("whole").agg(F.count("n").alias("items"), F.sum("n").alias("words"), F.max("n").alias("longest")).first()
+    held = found.filter("not whole").groupBy("word").agg(F.sum("n").alias("held"))
+    return ItemStatistics(facts["items"], (facts["words"] or 0) / max(1, facts["items"]) or 1, facts["longest"] or 0), held
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, and the sum of each one's values."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, values, len(found))
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -46,31 +92,34 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 
 class ItemIndex:
-    """Impact-ordered index of test items: terms, posting lists and word runs to verify."""
-
-    def __init__(self, items: list[tuple[int, str]], least: float = 0.5, run: int = 5, k1: float = 1.2, b: float = 0.75):
-        self.ids, self.least, self.run = np.array([i for i, _ in items], np.int64), least, run
-        parts = [p for _, text in items for p in question_and_answer(text)]
-        hashes = [h[a:z].tolist() for _, h, first in _hashed(pa.array(parts, pa.string())) for a, z in zip(first, first[1:])]
-        words = [hashes[i] + hashes[i + 1] for i in range(0, len(hashes), 2)]
-        self.longest = max(map(len, words), default=0)
-        mean = sum(map(len, words)) / max(1, len(words)) or 1
-        within = Counter(w for item in words for w in set(item))
+    """Impact-ordered index of some test items: terms, posting lists and word runs to verify.
+
+    ``held`` says in how many of all items each word is. An item's scores depend on it and on the
+    statistics of all items, not on which items share the index.
+    """
+
+    def __init__(
+        self, items: list[tuple[int | None, str]], statistics: ItemStatistics, held: dict[int, int],
+        least: float = 0.5, run: int = 5, k1: float = 1.2, b: float = 0.75,
+    ):
+        self.ids, self.least, self.run, self.longest = pa.array([i for i, _ in items], pa.int64()), least, run, statistics.longest
+        hashes = _item_words([text for _, text in items])
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for i, item in enumerate(words):
+        for i, (question, answer) in enumerate(hashes):
+            length = len(question) + len(answer)
             impact = {
-                w: math.log(1 + (len(items) - within[w] + 0.5) / (within[w] + 0.5))
-                * n * (k1 + 1) / (n + k1 * (1 - b + b * len(item) / mean))
-                for w, n in Counter(item).items()
+                w: math.log(1 + (statistics.items - held[w] + 0.5) / (held[w] + 0.5))
+                * n * (k1 + 1) / (n + k1 * (1 - b + b * length / statistics.mean))
+                for w, n in Counter(question + answer).items()
             }
             for w, x in impact.items():
-                postings[w].append((i, x / sum(impact.values())))
+                postings[w].append((i, x / math.fsum(impact.values())))
         self.terms = np.array(sorted(postings), np.uint64)
         lists = [postings[int(t)] for t in self.terms]
         self.items = _Lists([[i for i, _ in p] for p in lists], [[x for _, x in p] for p in lists])
         highest = [dict(sorted((i // _BLOCK, x) for i, x in sorted(p, key=lambda e: e[1]))) for p in lists]
         self.blocks = _Lists([list(h) for h in highest], [list(h.values()) for h in highest])
-        self.runs = [[self._runs(h) for h in hashes[i : i + 2]] for i in range(0, len(hashes), 2)]
+        self.runs = [[self._runs(part) for part in item] for item in hashes]
         # The commonest words that together give no item more than half of ``least``.
         sums, self.given, self.rare = np.zeros(len(items)), 0.0, np.ones(len(self.terms), bool)
         for t in sorted(range(len(lists)), key=lambda t: -len(lists[t])):
@@ -106,27 +155,28 @@ class ItemIndex:
         rare = self.rare[term]
         count = (len(self.ids) + _BLOCK - 1) // _BLOCK
         row, block, most = self.blocks.of(passage[rare], term[rare])
-        opened = np.bincount(row * count + block, most, len(begin) * count) + self.given >= self.least
-        opened = opened.reshape(-1, count)
-        rows = np.flatnonzero(opened.any(1))
-        for some in np.array_split(rows, max(1, len(rows) * len(self.ids) >> 22)):
+        opened, most = _sums(row * count + block, most)
+        opened = opened[most + self.given >= self.least]
+        rows = np.unique(opened // count)
+        size = end[rows] - begin[rows]
+        for some in np.split(rows, np.flatnonzero(np.diff(np.cumsum(size) >> 16)) + 1):
             size = end[some] - begin[some]
             word = np.arange(size.sum()) + np.repeat(begin[some] - np.cumsum(size) + size, size)
-            row, item, impact = self.items.of(*self._terms(hashes[word], np.repeat(np.arange(len(some)), size)))
-            live = opened[some[row], item // _BLOCK]
-            scores = np.bincount((row * len(self.ids) + item)[live], impact[live], len(some) * len(self.ids))
+            row, item, impact = self.items.of(*self._terms(hashes[word], np.repeat(some, size)))
+            live = np.isin(row * count + item // _BLOCK, opened)
+            found, scores = _sums((row * len(self.ids) + item)[live], impact[live])
             for at in np.flatnonzero(scores >= self.least):
-                yield int(some[at // len(self.ids)]), int(at % len(self.ids)), float(scores[at])
+                yield *divmod(int(found[at]), len(self.ids)), float(scores[at])
 
     def matches(self, column: pa.Array, overlap: float) -> dict[tuple[int, int], tuple[float, float, float]]:
         """(text, item) -> (score, question overlap, answer overlap) for every verified item."""
         out: dict[tuple[int, int], tuple[float, float, float]] = {}
         if not len(self.terms):
             return out
-        for low, hashes, first in _hashed(column):
+        for rows, fresh, first, hashes in _hashed(column, self.longest):
             # Passages are twice as long as the longest item and begin once in its length, so that
             # every occurrence of an item lies whole in one of them.
-            count = (np.diff(first) + self.longest - 1) // self.longest
+            count = (fresh + self.longest - 1) // self.longest
             text = np.repeat(np.arange(len(count)), count)
             begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * self.longest
             end = np.minimum(begin + 2 * self.longest, first[text + 1])
@@ -139,7 +189,7 @@ class ItemIndex:
                     held = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
                     shares.append(len(wanted & held) / len(wanted) if wanted else 1.0)
                 if min(shares) >= overlap:
-                    where = (low + int(text[passage]), item)
+                    where = (int(rows[text[passage]]), item)
                     out[where] = max(out.get(where, (0.0, 0.0, 0.0)), (score, *shares))
         return out
 
@@ -167,29 +217,42 @@ def find_benchmark_items(
 
     ``least`` is the share of an item's own BM25 score that a passage must reach; ``overlap`` the
     share of ``run``-word runs of both question and answer that it must hold (a changed word breaks
-    ``run`` of them). Case and punctuation do
-    not count. Items of equal text are one, under the smallest item_id; items without words and null
-    texts never match. Each row of ``docs`` is searched by itself, repeated rows and null ids too. A
-    benchmark of more than ``index_bytes`` is indexed in parts of about that size, so what tasks
-    hold is bounded; each part reads the corpus once.
+    ``run`` of them). Case and punctuation do not count. Items of equal text are one, under the smallest
+    item_id, which is null only if none has one; items without letters or digits and null texts never
+    match. Each row of ``docs`` is searched by itself, repeated rows and null ids too, and long texts in
+    pieces. A benchmark of more than ``index_bytes`` is indexed in parts of about that size, one after
+    the other, so that what the driver and tasks hold is bounded; each part reads the corpus once. Word
+    statistics cover all items, so results do not depend on the parts.
     """
-    items = items.filter("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    items = written(items.groupBy("text").agg(F.min("item_id").alias("item_id")), "items")
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes))
+    statistics, held = item_statistics(items)
+    held = written(held, "item-word-counts") if parts > 1 else held
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    out = None
-    for part in range(parts):
+
+    def search(part: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        index = ItemIndex(sorted(((r.item_id or 0, r.text) for r in rows if any(c.isalnum() for c in r.text))), least, run)
+        chosen = sorted(((r.item_id, r.text) for r in rows), key=lambda r: r[1])
+        wanted = {w for question, answer in _item_words([t for _, t in chosen]) for w in question + answer}
+        known = held
+        if parts > 1:
+            signed = np.array(sorted(wanted), np.uint64).view(np.int64).tolist()
+            known = held.join(F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in signed], "word long")), "word")  # a part's words
+        counts = {r.word % (1 << 64): r.held for r in known.collect()}
+        index = ItemIndex(chosen, statistics, counts, least, run)
 
-        def each(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = sorted(index.matches(batch.column(1), overlap).items())
                 own = batch.column(0).take(pa.array([t for (t, _), _ in found], pa.int64()))
                 values = np.array([v for _, v in found], float).reshape(-1, 3)
-                ids = index.ids[[i for (_, i), _ in found]] if found else np.zeros(0, np.int64)
+                ids = index.ids.take(pa.array([i for (_, i), _ in found], pa.int64()))
                 yield pa.record_batch([own, ids, *values.T], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-        found = texts.mapInArrow(each, schema)
-        out = found if out is None else out.unionByName(found)
-    return out
+        return texts.mapInArrow(each, schema)
+
+    if parts == 1:
+        return search(0)
+    return functools.reduce(DataFrame.unionByName, (written(search(part), "benchmark-items") for part in range(parts)))

@@ -116,3 +116,32 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         yield low, high, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
         low = high
+
+
+def pieces(column: pa.Array, width: int, step: int = 1, space: np.ndarray = SPACE, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, Words]]:
+    """The words of a string column for about ``size`` bytes at a time; longer texts come in pieces.
+
+    Yields, for each text or piece, its row and how many of its words count as begun there, and the
+    words. A piece is continued at the first multiple of ``step`` whose run of ``width`` words it does
+    not hold, so that every such run lies whole in one piece and begins in the part that counts there.
+    """
+    for low, high, data, offsets in slices(column, size):
+        if len(data) <= 2 * size:
+            words = split_words(data, offsets, space)
+            yield np.arange(low, high), words.counts, words
+            continue
+        for row, begin, end in zip(range(low, high), offsets.tolist(), offsets[1:].tolist()):
+            take = size
+            while begin < end:
+                stop = min(end, begin + take)
+                # Up to the next byte that is no part of a word.
+                while stop < end and not space[data[stop]]:
+                    stop += 1
+                words = split_words(data[begin:stop], np.array([0, stop - begin]), space)
+                count = len(words.starts)
+                fresh = count if stop == end else max(0, (count - width) // step + 1) * step
+                if stop < end and not 0 < fresh < count:
+                    take *= 2
+                    continue
+                yield np.array([row]), np.array([fresh]), words
+                begin = end if stop == end else begin + int(words.starts[fresh])

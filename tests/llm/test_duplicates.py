@@ -1,6 +1,8 @@
 """Repeated passages, near duplicates, components and benchmark items against brute force."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -8,9 +10,10 @@ import xxhash
 
 from corpora import words_of
 from dimforge.llm.components import connected_components
-from dimforge.llm.decontamination import find_benchmark_items
+from dimforge.llm.decontamination import ItemIndex, _hashed, find_benchmark_items, item_statistics
 from dimforge.llm.simhash import near_duplicates, near_fingerprints
 from dimforge.llm.substrings import _paths, crowded_anchors, remove_repeats, repeated_spans
+from dimforge.llm.words import pieces
 
 
 def test_repeats_match_brute_force(docs, no_docs, rows):
@@ -112,3 +115,56 @@ def test_benchmark_items_are_found_whole_and_edited(spark, no_docs):
     for size in (8 << 20, 4000):
         assert {(r.doc_id, r.item_id) for r in find_benchmark_items(table, bench, index_bytes=size).collect()} == want
     assert find_benchmark_items(no_docs, bench).count() == 0 == find_benchmark_items(table, bench.limit(0)).count()
+
+
+def _plain_scores(docs, items, least):
+    """(doc_id, item_id) -> best score of a passage, with plain BM25 over all items."""
+    split = lambda text: re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", text.lower())
+    items = [(i, split(t)) for i, t in items]
+    held, mean = Counter(w for _, t in items for w in set(t)), sum(len(t) for _, t in items) / len(items)
+    idf = {w: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
+    longest, found = max(len(t) for _, t in items), {}
+    for doc_id, text in docs:
+        words = split(text)
+        for low in range(0, len(words), longest):
+            passage = set(words[low : low + 2 * longest])
+            for i, item in items:
+                impact = {w: idf[w] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, n in Counter(item).items()}
+                score = sum(x for w, x in impact.items() if w in passage) / sum(impact.values())
+                if score >= least:
+                    found[doc_id, i] = max(score, found.get((doc_id, i), 0))
+    return found
+
+
+def test_benchmark_scores_do_not_depend_on_parts_or_slices(spark, monkeypatch):
+    draw = random.Random(8)
+    text = lambda n: " ".join(f"w{int(draw.paretovariate(0.4)) % 700}" for _ in range(n))
+    items = [(i if i else None, text(draw.randint(6, 40))) for i in range(120)]
+    docs = [(i, text(draw.randint(0, 300)) + ", " + items[i][1] + " " + text(60)) for i in range(60)] + [(99, text(4000) + items[3][1] + "\n" + text(2000))]
+    want = _plain_scores(docs, items, 0.45)
+    assert len(want) > 70
+    table, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for size in (8 << 20, 1000):
+        got = {(r.doc_id, r.item_id): r.score for r in find_benchmark_items(table, bench, least=0.45, overlap=0, index_bytes=size).collect()}
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    # The same with long texts in pieces.
+    statistics, held = item_statistics(bench)
+    index = ItemIndex(items, statistics, {r.word % (1 << 64): r.held for r in held.collect()}, 0.45)
+    column = pa.array([t for _, t in docs])
+    whole = index.matches(column, 0)
+    monkeypatch.setattr(pieces, "__defaults__", (*pieces.__defaults__[:-1], 500))
+    monkeypatch.setattr(_hashed, "__defaults__", (1, 500))
+    assert index.matches(column, 0) == whole and len(whole) == len(want)
+
+
+def test_pieces_of_long_texts_hold_every_run_once():
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("ab \n", k=draw.choice([0, 5, 400, 3000]))) for _ in range(40)] + ["x" * 900 + " y"]
+    for width, step in ((1, 1), (5, 1), (6, 3)):
+        runs = lambda words, fresh: [tuple(words[i : i + width]) for i in range(0, fresh, step)]
+        found = {}
+        for rows, fresh, words in pieces(pa.array(texts), width, step, size=100):
+            own = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends)]
+            for row, n, a, b in zip(rows.tolist(), fresh.tolist(), words.first, words.first[1:]):
+                found.setdefault(row, []).extend(runs(own[a:b], n))
+        assert {r: f for r, f in found.items() if f} == {r: runs(t.split(), len(t.split())) for r, t in enumerate(texts) if t.split()}

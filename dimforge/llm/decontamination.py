@@ -219,7 +219,7 @@ def find_benchmark_items(
     share of ``run``-word runs of both question and answer that it must hold (a changed word breaks
     ``run`` of them). Case and punctuation do not count. Items of equal text are one, under the smallest
     item_id, which is null only if none has one; items without letters or digits and null texts never
-    match. Each row of ``docs`` is searched by itself, repeated rows and null ids too, and long texts in
+    match. ``doc_id`` may have any type. Each row of ``docs`` is searched by itself, repeated rows and null ids too, and long texts in
     pieces. A benchmark of more than ``index_bytes`` is indexed in parts of about that size, one after
     the other, so that what the driver and tasks hold is bounded; each part reads the corpus once. Word
     statistics cover all items, so results do not depend on the parts.
@@ -229,8 +229,8 @@ def find_benchmark_items(
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes))
     statistics, held = item_statistics(items)
     held = written(held, "item-word-counts") if parts > 1 else held
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, score double, question_overlap double, answer_overlap double"
 
     def search(part: int) -> DataFrame:
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()

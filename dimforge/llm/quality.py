@@ -144,15 +144,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, seed: in
     return train(vectors, np.array([r.quality for r in rows], np.int64))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``quality_score``, 0 to 1, from the whole text; null and empty texts get one too.
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:
+    """``docs`` with ``name``, 0 to 1, from the whole text; null and empty texts get one too.
 
     An input column of that name is replaced.
     """
-    kept = docs.select(*[c for c in docs.columns if c.lower() != "quality_score"])
+    kept = docs.select(*[c for c in docs.columns if c.lower() != name.lower()])
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(pooled_vectors(texts)), pa.float64())
 
-    return kept.withColumn("quality_score", score(F.col("text").cast("string")))
+    return kept.withColumn(name, score(F.col("text").cast("string")))

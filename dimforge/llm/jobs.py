@@ -105,8 +105,14 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, and their spans as text and as a digest."""
-    found, _ = secrets.scan_secrets(_table(spark, source_dir, "documents"))
+    """Secrets in every document: counts by kind, and their spans as text and as a digest.
+
+    About half of the documents are scanned first. The scan of all of them then reads only texts that
+    the ledger lacks.
+    """
+    docs = _table(spark, source_dir, "documents")
+    _, ledger = secrets.scan_secrets(docs.filter(F.xxhash64("doc_id") < 0))
+    found, _ = secrets.scan_secrets(docs, ledger)
     count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long")
     spans = F.array_join(F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.store import written
@@ -42,25 +42,13 @@ RULES = (
 LEDGER = "blob binary, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
-def find_spans(text: Column, rule: Rule) -> Column:
-    """Spans of the rule's matches in ``text``: code points, end exclusive, in order."""
+def _parts(text: Column, rule: Rule) -> Column:
+    """The text up to the end of each match: characters before the match, in it, and whether it counts."""
     pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    kept = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    # The texts between matches give their places: match i begins after i + 1 gaps and i matches.
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.length(m))
+    good = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda m: F.length(m) >= rule.least)
     gaps = F.transform(F.split(text, rule.pattern, -1), lambda gap: F.length(gap))
-    parts = F.arrays_zip(gaps.alias("gap"), F.transform(found, lambda m: F.length(m)).alias("match"), kept.alias("kept"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["gap"]
-        end = begin + F.coalesce(part["match"], F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        good = F.coalesce(F.length(part["kept"]) >= rule.least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    spans = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(start["spans"])
+    return F.when(text.rlike(rule.pattern), F.arrays_zip(gaps.alias("gap"), found.alias("match"), good.alias("good")))
 
 
 def scan_blobs(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -78,12 +66,18 @@ def scan_blobs(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Ru
         *[
             F.when(
                 ~F.array_contains("done", f"{r.kind}:{r.version}"),
-                F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), find_spans(F.col("text"), r).alias("spans")),
+                F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), _parts(F.col("text"), r).alias("parts")),
             )
             for r in rules
         ]
     )
-    return unseen.select("blob", F.explode(entries).alias("entry")).filter("entry is not null").select("blob", "entry.*")
+    # Places are sums over the parts before. A window takes them in one pass, however many matches a text has.
+    parts = unseen.select("blob", F.explode(entries).alias("entry")).filter("entry is not null").select("blob", "entry.*")
+    parts = parts.select("blob", "kind", "version", F.posexplode_outer("parts").alias("number", "part")).select("*", "part.*")
+    so_far = Window.partitionBy("blob", "kind", "version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    placed = parts.withColumn("end", F.sum(F.col("gap") + F.coalesce("match", F.lit(0))).over(so_far).cast("int"))
+    span = F.when(F.col("good"), F.struct((F.col("end") - F.col("match")).alias("start"), "end"))
+    return placed.groupBy("blob", "kind", "version").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
 def blob_address(text: str = "text") -> Column:

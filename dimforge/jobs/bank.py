@@ -537,42 +537,35 @@ def approx_heavy_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 MONTHLY_SNAPSHOT_AS_WRITTEN_SQL = f"""
-WITH t AS (SELECT * FROM account_transactions),
-atm AS {_ATM},
-rows AS (
-  SELECT t.account_id, last_day(CAST(t.transaction_date AS DATE)) AS date_key
-  FROM t JOIN accounts a ON a.account_id = t.account_id
-  WHERE CAST(t.transaction_date AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2024-12-31'
+WITH ledger AS (
+  SELECT account_id, transaction_date, amount, location_id IN (SELECT location_id FROM {_ATM}) AS at_atm
+  FROM account_transactions
 ),
-months AS (SELECT DISTINCT account_id, date_key FROM rows),
-m AS (
-  SELECT m.account_id, m.date_key,
-    (SELECT sum(x.amount) FROM t x WHERE x.account_id = m.account_id
-       AND x.transaction_date <= CAST(m.date_key AS TIMESTAMP)) AS current_balance,
-    (SELECT count(x.amount) FROM t x WHERE x.account_id = m.account_id AND x.amount > 0
-       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS inflow_count,
-    (SELECT coalesce(sum(x.amount), 0) FROM t x WHERE x.account_id = m.account_id AND x.amount > 0
-       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS inflow_amount,
-    (SELECT count(x.amount) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
-       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS outflow_count,
-    (SELECT coalesce(sum(x.amount), 0) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
-       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS outflow_amount,
-    (SELECT count(x.amount) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
-       AND x.location_id IN (SELECT location_id FROM atm)
-       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS atm_outflow_count,
-    (SELECT coalesce(sum(x.amount), 0) FROM t x WHERE x.account_id = m.account_id AND x.amount < 0
-       AND x.location_id IN (SELECT location_id FROM atm)
-       AND x.transaction_date BETWEEN CAST(date_trunc('month', m.date_key) AS TIMESTAMP) AND CAST(m.date_key AS TIMESTAMP)) AS atm_outflow_amount
-  FROM months m
+active AS (
+  SELECT account_id, last_day(transaction_date) AS date_key, count(*) AS ledger_rows
+  FROM account_transactions
+  WHERE year(transaction_date) BETWEEN 2019 AND 2024
+  GROUP BY ALL
+),
+measured AS (
+  SELECT active.*, sum(amount) AS balance,
+    count(*) FILTER (recent AND amount > 0) AS n_in, sum(amount) FILTER (recent AND amount > 0) AS money_in,
+    count(*) FILTER (recent AND amount < 0) AS n_out, sum(amount) FILTER (recent AND amount < 0) AS money_out,
+    count(*) FILTER (recent AND amount < 0 AND at_atm) AS n_atm,
+    sum(amount) FILTER (recent AND amount < 0 AND at_atm) AS money_atm
+  FROM active
+  LEFT JOIN (SELECT *, date_trunc('month', transaction_date) AS month FROM ledger) AS l
+    ON l.account_id = active.account_id AND l.transaction_date <= active.date_key,
+  LATERAL (SELECT l.month = date_trunc('month', active.date_key) AS recent)
+  GROUP BY ALL
 )
-SELECT r.account_id, r.date_key, a.customer_id, a.currency_id, a.employee_id,
-  CAST(m.current_balance AS DECIMAL(18,2)) AS current_balance,
-  CAST(m.inflow_count AS INTEGER) AS inflow_count, CAST(trunc(m.inflow_amount) AS INTEGER) AS inflow_amount,
-  CAST(m.outflow_count AS INTEGER) AS outflow_count, CAST(trunc(m.outflow_amount) AS INTEGER) AS outflow_amount,
-  CAST(m.atm_outflow_count AS INTEGER) AS atm_outflow_count,
-  CAST(trunc(m.atm_outflow_amount) AS INTEGER) AS atm_outflow_amount
-FROM rows r JOIN m ON m.account_id = r.account_id AND m.date_key = r.date_key
-JOIN accounts a ON a.account_id = r.account_id
+SELECT m.account_id, m.date_key, customer_id, currency_id, employee_id,
+  CAST(balance AS DECIMAL(18,2)) AS current_balance,
+  CAST(n_in AS INTEGER) AS inflow_count, CAST(trunc(coalesce(money_in, 0)) AS INTEGER) AS inflow_amount,
+  CAST(n_out AS INTEGER) AS outflow_count, CAST(trunc(coalesce(money_out, 0)) AS INTEGER) AS outflow_amount,
+  CAST(n_atm AS INTEGER) AS atm_outflow_count, CAST(trunc(coalesce(money_atm, 0)) AS INTEGER) AS atm_outflow_amount
+FROM (SELECT *, unnest(range(ledger_rows)) FROM measured) AS m
+JOIN accounts USING (account_id)
 """
 
 FACT_PERIOD_ROLLUP_SQL = f"""

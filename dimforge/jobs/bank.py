@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import ledger as L
-from dimforge.plans import star
+from dimforge.plans import posting, star
 from dimforge.session import scratch_path
 from dimforge.sources.tables import Sources
 from dimforge.sources.warehouse import Warehouse, stored
@@ -515,6 +515,48 @@ def fact_account_monthly_incremental(spark: SparkSession, source_dir: str) -> Da
     return SI.merge_ledger_batch(wh, ledger.filter(F.col("transaction_id") > b), src.accounts, atm)
 
 
+def ledger_batches_by_posting_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account-month that a day's posting batches add or restate, with its measures after that day."""
+    src = Sources(spark, source_dir)
+    atm = star.atm_locations(src.locations, src.location_types)
+    return posting.load_postings(_warehouse(spark, "postings"), src.account_transactions, src.posting_batches, src.accounts, atm)
+
+
+LEDGER_BATCHES_BY_POSTING_DAY_SQL = f"""
+WITH arrived AS (
+  SELECT account_id, CAST(transaction_date AS DATE) AS day, any_value(amount) AS amount,
+    any_value(location_id IN (SELECT location_id FROM {_ATM})) AS at_atm, min(posted_on) AS posted_on
+  FROM account_transactions JOIN accounts USING (account_id)
+  JOIN posting_batches ON transaction_id BETWEEN first_transaction_id AND last_transaction_id
+  GROUP BY transaction_id, account_id, day
+),
+months AS (
+  SELECT account_id, last_day(day) AS date_key, min(posted_on) AS since
+  FROM arrived WHERE year(day) BETWEEN 2019 AND 2024 GROUP BY ALL
+),
+states AS (
+  SELECT d.posted_on, d.account_id, date_key
+  FROM (SELECT DISTINCT account_id, posted_on FROM arrived) AS d JOIN months AS m ON m.account_id = d.account_id AND since <= d.posted_on
+),
+measured AS (
+  SELECT s.*, CAST(sum(amount) AS DECIMAL(18,2)) AS current_balance,
+    CAST(count(*) FILTER (own AND amount > 0) AS INTEGER) AS inflow_count,
+    CAST(coalesce(sum(amount) FILTER (own AND amount > 0), 0) AS DECIMAL(18,2)) AS inflow_amount,
+    CAST(count(*) FILTER (own AND amount < 0) AS INTEGER) AS outflow_count,
+    CAST(coalesce(sum(amount) FILTER (own AND amount < 0), 0) AS DECIMAL(18,2)) AS outflow_amount,
+    CAST(count(*) FILTER (own AND amount < 0 AND at_atm) AS INTEGER) AS atm_outflow_count,
+    CAST(coalesce(sum(amount) FILTER (own AND amount < 0 AND at_atm), 0) AS DECIMAL(18,2)) AS atm_outflow_amount
+  FROM states AS s
+  JOIN arrived AS a ON a.account_id = s.account_id AND a.posted_on <= s.posted_on AND a.day <= s.date_key,
+  LATERAL (SELECT last_day(a.day) = s.date_key AS own)
+  GROUP BY ALL
+)
+SELECT * FROM measured
+QUALIFY row({", ".join(posting.MEASURES)})
+  IS DISTINCT FROM lag(row({", ".join(posting.MEASURES)})) OVER (PARTITION BY account_id, date_key ORDER BY posted_on)
+"""
+
+
 def approx_active_accounts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct accounts with a transaction in each month (HyperLogLog++)."""
     from dimforge.plans import approx

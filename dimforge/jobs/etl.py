@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.dates import ts_lit
 from dimforge.plans import incremental as I
-from dimforge.plans import star
+from dimforge.plans import late_items, star
 from dimforge.session import scratch_path
 from dimforge.sources.tables import Sources
 from dimforge.sources.warehouse import Warehouse, stored
@@ -122,6 +122,26 @@ def etl_backlog_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(I.STOCK_ITEM_TABLE)
 
 
+#: Cutoffs of order loads; each stock item load comes one run later.
+LATE_ITEM_CUTOFFS = [dt.datetime(2019, m, 1) for m in (4, 7, 10)] + [dt.datetime(y, 1, 1) for y in (2020, 2021, 2025)]
+
+
+def etl_late_stock_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines repaired in each of seven runs in which stock items arrive one run after the orders."""
+    src = Sources(spark, source_dir)
+    wh = _wh(spark, "late-items")
+    wh.create({I.STOCK_ITEM_TABLE: I.WAREHOUSE_TABLES[I.STOCK_ITEM_TABLE]})
+    log = None
+    for run, (items_to, orders_to) in enumerate(zip([None, *LATE_ITEM_CUTOFFS], [*LATE_ITEM_CUTOFFS, None]), 1):
+        if items_to is not None:
+            I.load_stock_item(wh, src.stock_item_changes, items_to)
+            repaired = late_items.repair_item_keys(wh, items_to).select(F.lit(run).alias("run"), "*")
+            log = repaired if log is None else log.unionByName(repaired)
+        if orders_to is not None:
+            I.load_orders(wh, src.order_changes, orders_to, index_items=True)
+    return log
+
+
 def etl_extend_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """A 2019-2022 calendar extended with 2024 and every year of the staged order dates."""
     src = Sources(spark, source_dir)
@@ -277,3 +297,30 @@ SELECT DISTINCT date_key FROM (
 
 
 ETL_EXTEND_CALENDAR_SQL = _extend_calendar_sql()
+
+LATE_STOCK_ITEMS_SQL = f"""
+WITH cutoffs AS (
+  SELECT run, cutoff, lag(cutoff) OVER (ORDER BY run) AS before
+  FROM (VALUES {", ".join(f"({i}, TIMESTAMP '{c}')" for i, c in enumerate(LATE_ITEM_CUTOFFS, 2))}) AS t(run, cutoff)
+),
+versions AS (SELECT DISTINCT stock_item_id, valid_from, valid_to FROM ({_staged_items_sql('2025-01-01 00:00:00')})),
+lines AS (
+  SELECT run, cutoff, before, o.*, row_number() OVER () AS line
+  FROM cutoffs JOIN order_changes AS o ON last_modified_when <= cutoff
+  QUALIFY last_modified_when = max(last_modified_when) OVER (PARTITION BY run, order_id)
+),
+found AS (
+  SELECT run, line, order_date_key, last_modified_when,
+    max(valid_from) FILTER (valid_from <= before) AS old_from, max(valid_from) AS new_from,
+    arg_max(valid_to, valid_from) FILTER (valid_from <= before) AS old_to, arg_max(valid_to, valid_from) AS new_to
+  FROM lines AS l LEFT JOIN versions AS v
+    ON v.stock_item_id = l.stock_item_id AND valid_from <= last_modified_when AND valid_from <= cutoff
+  GROUP BY ALL
+),
+keyed AS (
+  SELECT *, CASE WHEN last_modified_when < old_to THEN old_from END AS was, CASE WHEN last_modified_when < new_to THEN new_from END AS now
+  FROM found
+)
+SELECT run, CAST(date_trunc('month', order_date_key) AS DATE) AS month_start, count(*) AS repaired_lines, count(*) FILTER (was IS NULL) AS newly_known_lines
+FROM keyed WHERE was IS DISTINCT FROM now GROUP BY ALL
+"""

@@ -319,7 +319,7 @@ def version_overlaps(dim: DataFrame) -> DataFrame:
 ORDER_MONTH = "order_month"  # partition key of facts: month of the order date, as text
 
 
-def _order_month() -> Column:
+def order_month() -> Column:
     return F.coalesce(F.trunc("order_date_key", "month").cast("string"), F.lit("none"))
 
 
@@ -334,9 +334,18 @@ class DocumentFact:
     def schema(self) -> T.StructType:
         return WAREHOUSE_TABLES[self.table]
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The columns in the fact's files: the item's id too, so that a late item's lines can be found."""
+        item = T.StructField("stock_item_id", T.LongType())
+        return self.schema if item.name in self.schema.names else T.StructType([*self.schema.fields, item])
+
 
 ORDER_FACT = DocumentFact(ORDER_TABLE, "order_id")
 
+# Latest change of each item's order lines, per order month: one part for each load.
+ITEM_INDEX = "integration/order_item_months"
+
 
 def read_order_fact(warehouse: Warehouse, table: str = ORDER_TABLE) -> DataFrame:
     """The stored order fact (all month partitions)."""
@@ -350,25 +359,28 @@ def write_order_merge(
     lineage_key: int,
     table: str = ORDER_TABLE,
     fact: DocumentFact = ORDER_FACT,
+    index_items: bool = False,
 ) -> list[tuple[str, int, str | None]]:
     """Write the partitions of ``fact`` a merge changes; the caller commits the entries.
 
+    ``index_items`` adds the new lines' items and months to the index that repairs of late items use.
+
     Only months holding a replaced document's stored lines or its new lines are rewritten, so a
     daily load rewrites the months it touches, not the fact.  The new lines are written once with
     their stock item keys and read back, so the lookup runs once.
     """
     key = fact.document_key
-    stored = warehouse.read_partitions(table, fact.schema)
+    stored = warehouse.read_partitions(table, fact.stored_schema)
     _, fresh = replace_documents(stored, staged, key, "last_modified_when")
     fresh = (
         resolve_stock_item_keys(fresh, dimension)
         .withColumn("lineage_key", F.lit(lineage_key).cast("bigint"))
-        .select(*fact.schema.names)
+        .select(*fact.stored_schema.names)
     )
     _, _, path = warehouse.write_version(f"{table}_new_lines", fresh)
-    fresh = warehouse.spark.read.schema(fact.schema).parquet(path).withColumn(ORDER_MONTH, _order_month())
+    fresh = warehouse.spark.read.schema(fact.stored_schema).parquet(path).withColumn(ORDER_MONTH, order_month())
     winners = fresh.select(key).distinct()
-    stored = stored.withColumn(ORDER_MONTH, _order_month())
+    stored = stored.withColumn(ORDER_MONTH, order_month())
     # Months holding a winner's old lines or its new lines; months with new lines stay non-empty.
     touched = (
         stored.join(winners, key, "left_semi")
@@ -383,7 +395,11 @@ def write_order_merge(
         return []
     receiving = {r[0] for r in touched if r[1]}
     rows = stored.filter(F.col(ORDER_MONTH).isin(months)).join(winners, key, "left_anti").unionByName(fresh)
-    return warehouse.write_partitions(table, rows, ORDER_MONTH, months, nonempty=receiving)
+    written = warehouse.write_partitions(table, rows, ORDER_MONTH, months, nonempty=receiving)
+    if index_items:
+        index = fresh.groupBy("stock_item_id", ORDER_MONTH).agg(F.max("last_modified_when").alias("latest"))
+        written.append(warehouse.write_part(ITEM_INDEX, index))
+    return written
 
 
 # --------------------------------------------------------------------------- calendar
@@ -452,7 +468,7 @@ def load_stock_item(
 
 
 def load_orders(
-    warehouse: Warehouse, feed: DataFrame, target: dt.datetime, hook: Hook | None = None
+    warehouse: Warehouse, feed: DataFrame, target: dt.datetime, hook: Hook | None = None, index_items: bool = False
 ) -> DataFrame:
     """One incremental load of the order fact (lineage, cutoff, stage, merge by order, commit)."""
     name = "Order"
@@ -466,7 +482,7 @@ def load_orders(
     staged = warehouse.publish({ORDER_STAGING: good})[ORDER_STAGING]
     warehouse.append("quarantine/order", bad)
     dimension = warehouse.read(STOCK_ITEM_TABLE, WAREHOUSE_TABLES[STOCK_ITEM_TABLE])
-    warehouse.commit_versions(write_order_merge(warehouse, staged, dimension, lineage_key))
+    warehouse.commit_versions(write_order_merge(warehouse, staged, dimension, lineage_key, index_items=index_items))
     published = read_order_fact(warehouse)
     _hook(hook, name, "published")
     warehouse.commit_load(name, target, lineage_key)

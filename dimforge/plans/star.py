@@ -216,23 +216,25 @@ MONTHLY_AGGREGATE_COLUMNS = ["account_id", "date_key", "net", "calendar_rows", *
 
 
 def monthly_aggregates(
-    transactions: DataFrame, atm: DataFrame, calendar: CalendarRange = CalendarRange()
+    transactions: DataFrame, atm: DataFrame, calendar: CalendarRange = CalendarRange(), by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Per account and month: net amount, rows on calendar days and the six flow measures.
 
+    ``by`` names more columns of ``transactions`` to keep apart.
+
     ``transactions`` must hold each transaction once.  Every measure is a sum or a count, so the
     aggregates of disjoint sets of transactions can be merged by adding them (see
     :func:`add_monthly_aggregates`), which is what incremental and streaming loads rely on.
     """
     tx = with_atm_flag(
-        transactions.select("account_id", "transaction_date", "amount", "location_id"), atm
+        transactions.select("account_id", "transaction_date", "amount", "location_id", *by), atm
     )
     day = F.to_date("transaction_date")
     amount = F.col("amount")
     inflow = amount > 0
     outflow = amount < 0
     atm_out = outflow & F.col("is_atm")
-    return tx.groupBy("account_id", F.last_day(day).alias("date_key")).agg(
+    return tx.groupBy("account_id", F.last_day(day).alias("date_key"), *by).agg(
         F.sum(amount).cast(MONEY_WIDE).alias("net"),
         F.count_if(calendar.contains(day)).alias("calendar_rows"),
         F.count_if(inflow).cast("int").alias("inflow_count"),

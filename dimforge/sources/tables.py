@@ -45,6 +45,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("transaction_id", L), ("account_id", L), ("transaction_date", TS), ("amount", MONEY),
         ("location_id", L),
     ),
+    "posting_batches": _schema(
+        ("posting_batch_id", L), ("posted_on", D), ("first_transaction_id", L), ("last_transaction_id", L)
+    ),
     "stock_item_changes": _schema(
         ("stock_item_id", L), ("stock_item", S), ("color", S), ("selling_package", S),
         ("buying_package", S), ("brand", S), ("size", S), ("lead_time_days", L),

@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,8 @@ COUNTER_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("max_key", T.LongType())]
 )
 
+_ARROW = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "timestamp_ntz": pa.timestamp("us")}
+
 
 class Warehouse:
     """Versioned tables and control state under one root folder (local, HDFS or object store).
@@ -83,7 +86,9 @@ class Warehouse:
 
     def _append_control(self, name: str, rows: list[tuple], schema: T.StructType) -> None:
         cached = self._rows(name, schema)
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+        # As an Arrow table the rows are part of the plan; plain tuples would need Python workers.
+        columns = [pa.array([r[i] for r in rows], _ARROW[f.dataType.simpleString()]) for i, f in enumerate(schema)]
+        self.spark.createDataFrame(pa.table(columns, schema.names), schema).coalesce(1).write.mode("append").parquet(
             self._path(name)
         )
         cached.extend(dict(zip(schema.fieldNames(), r)) for r in rows)
@@ -294,6 +299,11 @@ class Warehouse:
             default=None,
         )
 
+    def last_load(self, table_name: str) -> int:
+        """The lineage key of the table's last completed load; 0 before the first."""
+        rows = self._rows("_lineage", LINEAGE_SCHEMA)
+        return max((r["lineage_key"] for r in rows if r["table_name"] == table_name and r["completed"]), default=0)
+
     def commit_load(self, table_name: str, cutoff: dt.datetime, lineage_key: int) -> None:
         """Store the load's cutoff and mark its lineage record completed, in one append.
 

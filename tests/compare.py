@@ -13,7 +13,7 @@ import pandas as pd
 RAW_TABLES = [
     "currencies", "cities", "location_types", "locations", "countries", "bank_customers",
     "bank_employees", "accounts", "account_transactions", "stock_item_changes", "order_changes",
-    "people", "city_changes", "purchase_order_changes",
+    "people", "city_changes", "purchase_order_changes", "posting_batches",
 ]
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import ledger as L
-from dimforge.plans import posting, star
+from dimforge.plans import cube, posting, star
 from dimforge.session import scratch_path
 from dimforge.sources.tables import Sources
 from dimforge.sources.warehouse import Warehouse, stored
@@ -571,6 +571,13 @@ def approx_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.balance_quantiles(_snapshot(Sources(spark, source_dir)))
 
 
+def approx_rolling_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate active accounts and balance quantiles per currency over any twelve months, from stored summaries."""
+    from dimforge.plans import approx
+
+    return approx.rolling_periods(approx.store_month_summaries(_warehouse(spark, "rolling"), _snapshot(Sources(spark, source_dir))))
+
+
 def approx_heavy_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts holding more than 1% of all distinct transactions, with their counts."""
     from dimforge.plans import approx
@@ -633,6 +640,23 @@ FROM g GROUP BY account_id, grain, ps, pe
 """
 
 
+def fact_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored summaries of the snapshot by every combination of customer, currency and employee, for four grains."""
+    return cube.store_cube(_warehouse(spark, "cube"), _snapshot(Sources(spark, source_dir)))
+
+
+FACT_CUBE_SQL = f"""
+SELECT
+  concat_ws(',', CASE WHEN grouping(customer_id) = 0 THEN 'customer' END, CASE WHEN grouping(currency_id) = 0 THEN 'currency' END,
+    CASE WHEN grouping(employee_id) = 0 THEN 'employee' END) AS sliced_by,
+  grain, period_start, customer_id, currency_id, employee_id, count(*) AS accounts,
+  CAST(sum(current_balance) AS DECIMAL(18,2)) AS closing_balance,
+  {", ".join(f"CAST(sum({c}) AS {'BIGINT' if c.endswith('_count') else 'DECIMAL(18,2)'}) AS {c}" for c in star.FLOW_COLUMNS)}
+FROM ({FACT_PERIOD_ROLLUP_SQL}) JOIN accounts USING (account_id)
+GROUP BY grain, period_start, CUBE (customer_id, currency_id, employee_id)
+"""
+
+
 def fact_account_monthly_dense(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end balance for every account and month since its first activity (quiet months too)."""
     src = Sources(spark, source_dir)

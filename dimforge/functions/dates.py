@@ -28,15 +28,6 @@ def date_lit(value: dt.date | str) -> Column:
     return F.lit(value).cast("date")
 
 
-def day_of(ts: Column) -> Column:
-    """Date part of a timestamp."""
-    return F.to_date(ts)
-
-
-def month_end(d: Column) -> Column:
-    return F.last_day(d)
-
-
 def _short(c: Column) -> Column:
     return c.cast("smallint")
 

@@ -105,20 +105,13 @@ def foreign_key_violations(
             T.StructField("fact_rows", T.LongType()),
         ]
     )
-    frames = []
-    for col, (dim, dim_key) in dims.items():
-        dtype = fact.schema[col].dataType
-        values = fact.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("fact_rows"))
-        keys = dim.select(F.col(dim_key).alias("v")).distinct()
-        missing = values.join(keys, "v", "left_anti")
-        frames.append(
-            missing.select(
-                F.lit(col).alias("fact_column"),
-                _as_text(F.col("v"), dtype).alias("key_value"),
-                "fact_rows",
-            )
-        )
-    return _union(frames, schema, fact.sparkSession)
+    # One pass: each row gives its keys as (column, value), so the fact is read and shuffled once.
+    text = lambda df, c: _as_text(F.col(c), df.schema[c].dataType).alias("key_value")
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("fact_column"), text(fact, c)) for c in dims]))
+    values = fact.select(cells).groupBy("fact_column", "key_value").agg(F.count(F.lit(1)).alias("fact_rows"))
+    keys = [dim.select(F.lit(c).alias("fact_column"), text(dim, key)) for c, (dim, key) in dims.items()]
+    missing = values.join(_union(keys, T.StructType(schema.fields[:2]), fact.sparkSession), ["fact_column", "key_value"], "left_anti")
+    return missing.select(*schema.names)
 
 
 def not_null_violations(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -196,7 +189,3 @@ def referenced_date_violations(fact: DataFrame, start, end) -> DataFrame:
         .groupBy("date_key")
         .agg(F.count(F.lit(1)).alias("fact_rows"))
     )
-
-
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()

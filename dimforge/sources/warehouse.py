@@ -236,11 +236,9 @@ class Warehouse:
         )
         known = set(nonempty or ())
         written = known if known >= set(values) else self._written_partitions(folder)
-        versions = {
-            r["table_name"]: r["version"]
-            for r in self._catalog()
-            if r["table_name"].startswith(f"{table}@")
-        }
+        versions: dict[str, int] = {}
+        for r in self._catalog():  # in no order, once it was read from several files
+            versions[r["table_name"]] = max(r["version"], versions.get(r["table_name"], 0))
         return [
             (
                 f"{table}@{value}",

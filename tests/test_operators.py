@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.asof import asof_lookup
 from dimforge.operators.ordering import repeat_rows, with_index, with_next, with_ntile
+from dimforge.sources.warehouse import Warehouse
 
 
 def test_index_is_dense_and_follows_the_order(spark):
@@ -139,3 +140,11 @@ def test_asof_under_a_union_with_many_partitions(spark):
         want[line] = f"{k}/{max(earlier)}" if earlier else None
     assert {r.line: r.m_label for r in rows} == want
     assert {r.line: r.m_label for r in other} == want
+
+
+def test_partitions_written_by_successive_sessions_stay_current(spark, tmp_path):
+    rows = lambda n: spark.range(n).selectExpr("id", "'a' as part")
+    for n in range(1, 6):
+        wh = Warehouse(spark, str(tmp_path / "wh"))  # reads the catalog anew
+        wh.commit_versions(wh.write_partitions("fact/a", rows(n), "part", ["a"], nonempty={"a"}))
+        assert Warehouse(spark, str(tmp_path / "wh")).read_partitions("fact/a", rows(1).schema).count() == n

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.dates import ts_lit
 from dimforge.plans import incremental as I
-from dimforge.plans import late_items, star
+from dimforge.plans import late_items, star, undo
 from dimforge.session import scratch_path
 from dimforge.sources.tables import Sources
 from dimforge.sources.warehouse import Warehouse, stored
@@ -122,6 +122,20 @@ def etl_backlog_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(I.STOCK_ITEM_TABLE)
 
 
+#: Start times of the daily runs of which the later ones are taken back.
+UNDO_RUNS = [dt.datetime(2019, 7, 1, 0, 5), *(dt.datetime(y, 1, 1, 0, 5) for y in (2020, 2021, 2025))]
+
+
+def etl_undo_runs(spark: SparkSession, source_dir: str, first_run: int = 3) -> DataFrame:
+    """The order fact after four daily runs of which ``first_run`` and all later ones were taken back."""
+    src = Sources(spark, source_dir)
+    wh = _wh(spark, "undo")
+    for now in UNDO_RUNS:
+        undo.daily_load(wh, src.stock_item_changes, src.order_changes, now)
+    undo.take_back(wh, first_run)
+    return I.read_order_fact(wh)
+
+
 #: Cutoffs of order loads; each stock item load comes one run later.
 LATE_ITEM_CUTOFFS = [dt.datetime(2019, m, 1) for m in (4, 7, 10)] + [dt.datetime(y, 1, 1) for y in (2020, 2021, 2025)]
 
@@ -324,3 +338,13 @@ keyed AS (
 SELECT run, CAST(date_trunc('month', order_date_key) AS DATE) AS month_start, count(*) AS repaired_lines, count(*) FILTER (was IS NULL) AS newly_known_lines
 FROM keyed WHERE was IS DISTINCT FROM now GROUP BY ALL
 """
+
+# Keys and lineage follow the two runs that stay: the first run's versions are numbered before the second's.
+UNDO_RUNS_SQL = f"""
+SELECT f.* REPLACE (coalesce(k.key_by_run, 0) AS stock_item_key,
+  CASE WHEN last_modified_when <= TIMESTAMP '2019-07-01' THEN 2 ELSE 4 END AS lineage_key)
+FROM ({order_fact_sql('2020-01-01 00:00:00')}) AS f LEFT JOIN (
+  SELECT stock_item_key, row_number() OVER (ORDER BY valid_from > TIMESTAMP '2019-07-01', stock_item_id, valid_from) AS key_by_run
+  FROM ({dimension_sql('2020-01-01 00:00:00')})
+) AS k USING (stock_item_key)
+"""

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.jobs import etl
+from dimforge.plans import costing
 from dimforge.plans import incremental as I
 from dimforge.plans import wholesale as W
 from dimforge.session import scratch_path
@@ -57,6 +58,12 @@ def stock_position_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.stock_position(orders, W.load_purchases(wh, src.purchase_order_changes, etl.FULL_TARGET), items)
 
 
+def stock_cost_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost of the units sold per stock item and month, units received first taken as sold first."""
+    src = Sources(spark, source_dir)
+    return costing.cost_of_sales(src.order_changes, src.purchase_order_changes, src.stock_item_changes)
+
+
 # --------------------------------------------------------------------------- results stated in SQL
 
 _UP_TO = "2025-01-01 00:00:00"
@@ -105,3 +112,33 @@ monthly AS (
 SELECT *, CAST(sum(received_units - sold_units) OVER (PARTITION BY stock_item_id ORDER BY month_start) AS BIGINT) AS units_on_hand
 FROM monthly
 """
+
+# Sold and received units as ranges of numbers; where two ranges overlap, units have a cost.
+STOCK_COST_OF_SALES_SQL = """
+WITH sold AS (
+  SELECT stock_item_id, CAST(date_trunc('month', order_date_key) AS DATE) AS month_start, sum(quantity) AS units
+  FROM (SELECT * FROM order_changes QUALIFY last_modified_when = max(last_modified_when) OVER (PARTITION BY order_id))
+  WHERE stock_item_id IS NOT NULL AND quantity > 0 GROUP BY ALL
+),
+latest AS (
+  SELECT DISTINCT * FROM purchase_order_changes
+  QUALIFY last_modified_when = max(last_modified_when) OVER (PARTITION BY purchase_order_id)
+),
+received AS (
+  SELECT p.stock_item_id, purchase_order_id, last_modified_when, received_outers * quantity_per_outer AS units,
+    CAST(expected_unit_price AS DOUBLE) / quantity_per_outer AS unit_cost
+  FROM latest AS p ASOF JOIN (SELECT DISTINCT stock_item_id, valid_from, quantity_per_outer FROM stock_item_changes) AS v
+    ON v.stock_item_id = p.stock_item_id AND v.valid_from <= p.last_modified_when
+  WHERE received_outers * quantity_per_outer > 0 AND expected_unit_price IS NOT NULL
+),
+sales AS (SELECT *, sum(units) OVER (PARTITION BY stock_item_id ORDER BY month_start) AS upto FROM sold),
+stock AS (
+  SELECT *, sum(units) OVER (PARTITION BY stock_item_id ORDER BY last_modified_when, purchase_order_id) AS upto FROM received
+)
+SELECT s.stock_item_id, month_start, CAST(any_value(s.units) AS BIGINT) AS sold_units,
+  CAST(coalesce(sum(least(s.upto, r.upto) - greatest(s.upto - s.units, r.upto - r.units)) FILTER (r.units > 0), 0) AS BIGINT) AS costed_units,
+  coalesce(sum((least(s.upto, r.upto) - greatest(s.upto - s.units, r.upto - r.units)) * unit_cost), 0) AS cost
+FROM sales AS s LEFT JOIN stock AS r
+  ON r.stock_item_id = s.stock_item_id AND r.upto - r.units < s.upto AND s.upto - s.units < r.upto
+GROUP BY ALL
+"""

@@ -16,7 +16,7 @@ Control tables (all append-only, a few rows per load):
   a new folder ``_catalog-N``, so reading it does not slow down over many commits
 * ``_lineage``      lineage_key, table_name, cutoff, completed; a load appends one row when it
   starts and one with ``completed`` when it commits, and the latest completed cutoff of a table is
-  its last committed cutoff
+  its last committed cutoff; a load that was taken back has one more row with ``completed`` null
 * ``_key_counters`` table_name, max_key (largest surrogate key ever issued)
 """
 
@@ -279,28 +279,34 @@ class Warehouse:
         return max((r["lineage_key"] for r in self._rows("_lineage", LINEAGE_SCHEMA)), default=0)
 
     def lineage(self) -> DataFrame:
-        """One row per lineage key with ``completed`` true once a completion was recorded."""
+        """One row per lineage key: whether its load was completed, and whether it was taken back."""
         return (
             self._read_control("_lineage", LINEAGE_SCHEMA)
             .groupBy("lineage_key", "table_name", "cutoff")
-            .agg(F.max("completed").alias("completed"))
+            .agg(F.max("completed").alias("completed"), F.bool_or(F.col("completed").isNull()).alias("taken_back"))
         )
 
+    def _completed_loads(self, table_name: str) -> list[dict]:
+        rows = [r for r in self._rows("_lineage", LINEAGE_SCHEMA) if r["table_name"] == table_name]
+        taken_back = {r["lineage_key"] for r in rows if r["completed"] is None}
+        return [r for r in rows if r["completed"] and r["lineage_key"] not in taken_back]
+
+    def take_back_loads(self, after: int) -> None:
+        """Mark all loads with a lineage key above ``after`` as taken back, so their cutoffs don't count."""
+        rows = self._rows("_lineage", LINEAGE_SCHEMA)
+        marked = {r["lineage_key"] for r in rows if r["completed"] is None}
+        loads = {r["lineage_key"]: (r["lineage_key"], r["table_name"], r["cutoff"], None) for r in rows}
+        new = [load for key, load in sorted(loads.items()) if key > after and key not in marked]
+        if new:
+            self._append_control("_lineage", new, LINEAGE_SCHEMA)
+
     def last_cutoff(self, table_name: str) -> dt.datetime | None:
         """The table's last committed cutoff: the latest cutoff of a completed load."""
-        return max(
-            (
-                r["cutoff"]
-                for r in self._rows("_lineage", LINEAGE_SCHEMA)
-                if r["table_name"] == table_name and r["completed"]
-            ),
-            default=None,
-        )
+        return max((r["cutoff"] for r in self._completed_loads(table_name)), default=None)
 
     def last_load(self, table_name: str) -> int:
         """The lineage key of the table's last completed load; 0 before the first."""
-        rows = self._rows("_lineage", LINEAGE_SCHEMA)
-        return max((r["lineage_key"] for r in rows if r["table_name"] == table_name and r["completed"]), default=0)
+        return max((r["lineage_key"] for r in self._completed_loads(table_name)), default=0)
 
     def commit_load(self, table_name: str, cutoff: dt.datetime, lineage_key: int) -> None:
         """Store the load's cutoff and mark its lineage record completed, in one append.

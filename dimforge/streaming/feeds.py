@@ -118,9 +118,10 @@ class BatchLedger:
         self.warehouse.commit_versions([*written, (self.marker, batch_id + 1, None)])
 
 
-def _foreach(
+def run_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
 ):
+    """Call ``apply(batch, batch_id)`` for each micro-batch, with progress kept in ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
@@ -153,7 +154,7 @@ def maintain_monthly_snapshot(
         )
         batches.commit(batch_id, written)
 
-    return _foreach(distinct, apply, checkpoint, available_now)
+    return run_batches(distinct, apply, checkpoint, available_now)
 
 
 # --------------------------------------------------------------------------- order feed
@@ -179,7 +180,7 @@ def merge_order_stream(
         written = I.write_order_merge(warehouse, batch, dimension, batch_id, ORDER_STREAM_FACT)
         batches.commit(batch_id, written)
 
-    return _foreach(totals, apply, checkpoint, available_now)
+    return run_batches(totals, apply, checkpoint, available_now)
 
 
 # --------------------------------------------------------------------------- stock item feed
@@ -201,4 +202,4 @@ def merge_stock_item_stream(
         merged = I.merge_scd2(stored, batch.select(*I.STOCK_ITEM_COLUMNS), lineage_key=batch_id)
         batches.commit(batch_id, [warehouse.write_version(ITEM_STREAM_DIMENSION, merged)])
 
-    return _foreach(stream, apply, checkpoint, available_now)
+    return run_batches(stream, apply, checkpoint, available_now)

@@ -1,9 +1,9 @@
 """Web archives (WARC 1.1) written by Spark, and a Merkle audit that finds where replicas differ.
 
-Each record has a hash, and its hash decides in which range it counts, wherever it stands. So a record
-that one replica lacks or has in addition changes its own range and no other. The ranges form a tree up
-to one root for the archive. Two replicas are compared from their roots down: only children of ranges
-that differ are read, so the comparison's joins hold a few nodes however large the archive is.
+Records are hashed, then ranges of records in the order of their offsets, up to one root for the archive.
+Two replicas are compared from their roots down: only children of ranges that differ are read, so the
+comparison's joins hold few nodes however large the archive is. In the ranges that differ, records are
+matched by what they are, so that one that is lacking or added does not make those after it look damaged.
 """
 
 from __future__ import annotations
@@ -189,55 +189,84 @@ def record_hashes(spark: SparkSession, path: str) -> DataFrame:
     return written(files.mapInArrow(each, "file int, place long, page_id long, offset long, length long, digest binary"), "records")
 
 
-def _above(nodes: DataFrame, place: Column, *content: str) -> DataFrame:
-    """The parents (place, digest) of tree nodes, each with one hash of its children's ``content``."""
-    line = F.concat_ws(":", *[F.hex(c) for c in content])
-    joint = F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(line))), 256)
-    return written(nodes.groupBy(place.cast("long").alias("place")).agg(F.unhex(joint).alias("digest")), "ranges")
+def _above(nodes: DataFrame, file: Column, place: Column) -> DataFrame:
+    """The parents (file, place, digest) of tree nodes, each with one hash of its children in their order."""
+    children = F.array_sort(F.collect_list(F.struct("file", "place", "digest")))
+    lines = F.transform(children, lambda c: F.concat_ws(":", c["file"], c["place"], F.hex(c["digest"])))
+    joint = F.unhex(F.sha2(F.concat_ws(",", lines), 256))
+    return written(nodes.groupBy(file.alias("file"), place.alias("place")).agg(joint.alias("digest")), "ranges")
 
 
-def differing_records(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Digests that one replica has more often than the other, and how often both have them: digest, shared.
+def differing_ranges(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Ranges of ``FANOUT`` records that are not the same in both replicas: file, range (counted in its file).
 
-    Both replicas have a row with its ``digest`` for each record.
+    Each replica gets a tree. Its leaves are ranges of records in the order of their offsets; above them are
+    ranges of ranges up to one node a file, and ranges of files up to the root. Hashes are compared from the
+    root down, and only children of nodes that differ are looked at.
     """
-    leaves = [written(x.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "digests") for x in (ours, theirs)]
-    depth, most = 0, max(x.count() for x in leaves)
-    while FANOUT ** (depth + 1) < most:
-        depth += 1
-    leaf = F.pmod(F.xxhash64("digest"), F.lit(FANOUT**depth))
-    levels = [[_above(x, leaf, "digest", "copies") for x in leaves]]
-    for _ in range(depth):
-        levels.append([_above(x, F.floor(F.col("place") / FANOUT), "place", "digest") for x in levels[-1]])
+    deepest = [x.agg(F.max("place"), F.max("file")).first() for x in (ours, theirs)]
+    places, files = (max((r[i] or 0) for r in deepest) for i in (0, 1))
+    up = lambda c: F.floor(F.col(c) / FANOUT).cast("long")
+    same = lambda c: F.col(c).cast("long")
+    steps = [(same("file"), up("place"))]
+    while places >= FANOUT ** len(steps):
+        steps.append((same("file"), up("place")))
+    while files > 0:
+        steps.append((up("file"), same("place")))
+        files //= FANOUT
+    levels, nodes = [], (ours, theirs)
+    for step in steps:
+        nodes = [_above(x, *step) for x in nodes]
+        levels.append(nodes)
     found = None
-    for a, b in reversed(levels):
+    for level in reversed(range(len(steps))):
+        a, b = levels[level]
         if found is not None:
-            a, b = (x.join(found, F.floor(x["place"] / FANOUT) == found["up"], "left_semi") for x in (a, b))
-        both = a.withColumnRenamed("digest", "ours").join(b.withColumnRenamed("digest", "theirs"), "place", "full")
-        differ = both.filter(~F.col("ours").eqNullSafe(F.col("theirs"))).select(F.col("place").alias("up"))
-        found = written(differ, "differing")
-    a, b = (x.join(found, leaf == found["up"], "left_semi") for x in leaves)
-    both = a.withColumnRenamed("copies", "ours").join(b.withColumnRenamed("copies", "theirs"), "digest", "full")
-    shared = F.least(*[F.coalesce(c, F.lit(0)) for c in ("ours", "theirs")])
-    return written(both.filter(~F.col("ours").eqNullSafe(F.col("theirs"))).select("digest", shared.alias("shared")), "differing")
+            file, place = steps[level + 1]
+            a, b = (x.withColumns({"up_file": file, "up_place": place}).join(found, ["up_file", "up_place"], "left_semi") for x in (a, b))
+        both = a.select("file", "place", F.col("digest").alias("ours")).join(b.select("file", "place", F.col("digest").alias("theirs")), ["file", "place"], "full")
+        differ = both.filter(~F.col("ours").eqNullSafe(F.col("theirs")))
+        found = written(differ.select(F.col("file").alias("up_file"), F.col("place").alias("up_place")), "differing")
+    return found.select(F.col("up_file").alias("file"), F.col("up_place").alias("range"))
+
+
+def _uneven(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Digests that one side has more often than the other, and how often both have them: digest, shared."""
+    a, b = (x.groupBy("digest").agg(F.count(F.lit(1)).alias(name)) for x, name in ((ours, "own"), (theirs, "other")))
+    own, other = (F.coalesce(F.col(c), F.lit(0)) for c in ("own", "other"))
+    return written(a.join(b, "digest", "full").filter(own != other).select("digest", F.least(own, other).alias("shared")), "uneven")
 
 
 def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Every record of either replica with its state: intact, differs, missing or extra.
 
-    Both are results of ``record_hashes``. A record is intact if the other replica has an equal one,
-    wherever that stands. Of the others, those of one page_id are matched in their order and differ;
-    what is left, and any without a page_id, is missing in ``theirs`` or extra there. File, place, offset and length are those of
-    ``ours``, or of ``theirs`` for extra records.
+    Both are results of ``record_hashes``. All records in ranges that are the same in both trees are
+    intact. Within the others, a record is intact if the other replica has an equal one, and ``moved`` if
+    that stands at another place. Of the rest, those of one page_id are matched in their order and differ;
+    what is left, and any without a page_id, is missing in ``theirs`` or extra there. File, place, offset
+    and length are those of ``ours``, or of ``theirs`` for extra records.
+
+    A record that is lacking or added shifts those after it in its file, so their ranges are looked at too.
     """
-    wrong = differing_records(ours, theirs)
+    ranges = differing_ranges(ours, theirs)
     fields = ["file", "place", "page_id", "offset", "length", "digest"]
+    ranged = lambda x: x.select(*fields, F.floor(F.col("place") / FANOUT).cast("long").alias("range"))
+    near, far = (ranged(x).join(ranges, ["file", "range"], "left_semi") for x in (ours, theirs))
+    there = far.select("file", "place", "digest", F.lit(False).alias("moved"))
+    near = written(near.join(there, ["file", "place", "digest"], "left").withColumn("moved", F.col("moved").isNull()), "suspects")
+    wrong = _uneven(near, far)
     number = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("file", "place"))
-    mine, other = (x.join(wrong, "digest").withColumn("copy", number("digest")) for x in (ours, theirs))
+    mine, other = (x.join(wrong, "digest").withColumn("copy", number("digest")) for x in (near, far))
     alone = lambda x, name: x.filter("copy > shared").select("page_id", number("page_id").alias("nth"), F.struct(*fields).alias(name))
     both = alone(mine, "own").join(alone(other, "other"), ["page_id", "nth"], "full")
     record = F.coalesce("own", "other")
     state = F.when(F.col("own").isNull(), "extra").when(F.col("other").isNull(), "missing").otherwise("differs")
-    intact = ours.join(wrong, "digest", "left_anti").select(*fields).unionByName(mine.filter("copy <= shared").select(*fields))
-    every = intact.withColumn("state", F.lit("intact")).unionByName(both.select(*[record[c].alias(c) for c in fields], state.alias("state")))
-    return every.select("file", "place", "page_id", "offset", "length", F.lower(F.hex("digest")).alias("sha256"), "state")
+    intact = (
+        ranged(ours).join(ranges, ["file", "range"], "left_anti").select(*fields, F.lit(False).alias("moved"))
+        .unionByName(near.join(wrong, "digest", "left_anti").select(*fields, "moved"))
+        .unionByName(mine.filter("copy <= shared").select(*fields, "moved"))
+    )
+    every = intact.withColumn("state", F.lit("intact")).unionByName(
+        both.select(*[record[c].alias(c) for c in fields], F.lit(False).alias("moved"), state.alias("state"))
+    )
+    return every.select("file", "place", "page_id", "offset", "length", F.lower(F.hex("digest")).alias("sha256"), "state", "moved")

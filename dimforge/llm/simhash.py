@@ -87,7 +87,8 @@ def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
             within &= F.bit_count(differ.bitwiseAND(F.lit(mask))) <= n * bits // (bits + 1)
         chain |= (F.col("start") == i) & within
     same = (F.col("start") == F.col("start_b")) & (F.col("key") == F.col("key_b")) & (F.col("a") < F.col("b"))
-    return left.join(right, same & chain & (F.bit_count(differ) <= bits)).select("a", "b").distinct()
+    # Both sides hold many rows for each fingerprint, which size estimates leave out: neither may be broadcast.
+    return left.join(right.hint("merge"), same & chain & (F.bit_count(differ) <= bits)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:

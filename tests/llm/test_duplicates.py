@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 import xxhash
+from pyspark.sql import functions as F
 
 from corpora import words_of
 from dimforge.llm.components import connected_components
@@ -85,6 +86,12 @@ def test_all_near_fingerprints_are_found(spark):
         assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= bits}
 
 
+def test_the_spread_out_keys_of_fingerprints_are_not_broadcast(spark):
+    table = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = near_fingerprints(table, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1100)] + [(2000 + i, 2000 + (i + 1) % 9) for i in range(9)] + [(5, 5)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -60,6 +60,19 @@ def test_documents_that_share_a_hash_by_chance_both_stay(spark, corpus, monkeypa
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()} == {1, 2}
 
 
+def test_near_duplicates_are_paired_without_a_broadcast(spark, corpus, monkeypatch):
+    plans, search = [], corpus_pipeline.simhash.near_fingerprints
+
+    def seen(prints, bits):
+        pairs = search(prints, bits)
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr(corpus_pipeline.simhash, "near_fingerprints", seen)
+    corpus_pipeline.keep_one_of_near_duplicates(spark, spark.read.parquet(f"{corpus[0]}/documents.parquet"), corpus[0])
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_an_empty_corpus_goes_through(spark, corpus, tmp_path):
     folder = corpus[0]
     spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))

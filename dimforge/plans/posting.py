@@ -12,6 +12,8 @@ from the earliest one it adds to, so the work follows the log, not days times mo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from dimforge.sources.tables import MONEY
 from dimforge.sources.warehouse import Warehouse
 
 MEASURES = ["current_balance", *star.FLOW_COLUMNS]
+#: Rows added by accounts and days that one task works on.
+_TASK_ROWS = 100_000
 LOG_TABLE, SNAPSHOT_TABLE = "integration/posting_log", "fact/account_monthly"
 
 
@@ -80,6 +84,8 @@ def posting_log(
         .join(accounts.select("account_id"), "account_id", "left_semi")
         .checkpoint(eager=True)
     )
+    # All that follows stays within an account, so states never move. The number of rows bounds a task's memory.
+    added = added.repartition(max(1, math.ceil(added.count() / _TASK_ROWS)), "account_id")
     days = added.groupBy("account_id", "posted_on").agg(
         F.min("date_key").alias("from_month"), F.sum("net").alias("day_net"), F.count("net").alias("day_amounts")
     )
@@ -92,7 +98,11 @@ def posting_log(
     restated = F.filter("months", lambda m: (m["date_key"] >= F.col("from_month")) & (m["since"] <= F.col("posted_on")))
     states = days.join(months, "account_id").select(
         "account_id", "posted_on", "all_net", "all_amounts", F.explode(F.transform(restated, lambda m: m["date_key"])).alias("date_key")
-    ).join(added, ["account_id", "posted_on", "date_key"], "left")
+    )
+    # Each side has a state once. A group keeps an account's rows together, where a join would deal them out anew.
+    keys = ["account_id", "posted_on", "date_key"]
+    states = states.unionByName(added, allowMissingColumns=True)
+    states = states.groupBy(*keys).agg(*[F.max(c).alias(c) for c in states.columns if c not in keys]).filter("all_amounts is not null")
 
     month = Window.partitionBy("account_id", "date_key").orderBy("posted_on")
     so_far = lambda c: F.sum(F.coalesce(F.col(c), F.lit(0))).over(month)

@@ -50,3 +50,13 @@ def test_log_equals_a_snapshot_for_every_day(spark, scratch):
     assert sorted(map(tuple, log), key=str) == sorted(want, key=str)
     last = {(r.account_id, r.date_key): tuple(r[c] for c in posting.MEASURES) for r in warehouse.read(posting.SNAPSHOT_TABLE).collect()}
     assert last == before
+
+
+def test_states_are_not_dealt_out_again(spark, monkeypatch):
+    monkeypatch.setattr(posting, "_TASK_ROWS", 1)
+    month = dt.datetime(2020, 5, 1)
+    arrived = spark.createDataFrame([(i % 3, month, Decimal(1), None, month.date()) for i in range(9)],
+                                    "account_id long, transaction_date timestamp_ntz, amount decimal(18,2), location_id long, posted_on date")
+    log = posting.posting_log(arrived, spark.range(3).toDF("account_id"), spark.createDataFrame([], "location_id long"))
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(account_id" in plan and "ENSURE_REQUIREMENTS" not in plan.replace("BroadcastExchange", "")

@@ -416,42 +416,54 @@ def _flow_sums(cast_counts: str) -> list[Column]:
     return out
 
 
-def period_rollup(fact: DataFrame) -> DataFrame:
+def period_rollup(fact: DataFrame, owner: tuple[str, ...] = ()) -> DataFrame:
     """Month, quarter, half-year and year rows per account; flows summed, balance taken from the
-    account's latest month in the period (a balance is never summed over time)."""
+    account's latest month in the period (a balance is never summed over time).
+
+    ``owner`` names columns that have one value for each account; they are kept. A period's flows are
+    the running totals at its latest month less those at the latest month before it. So all four
+    grains come from one pass over each account's months, and rows are never multiplied to be grouped.
+    """
     d = F.col("date_key")
-    grains = {
-        "month": (F.trunc(d, "month"), F.last_day(d)),
-        "quarter": (F.trunc(d, "quarter"), F.last_day(F.add_months(F.trunc(d, "quarter"), 2))),
-        "half_year": (
-            F.make_date(F.year(d), F.when(F.month(d) <= 6, 1).otherwise(7), F.lit(1)),
-            F.last_day(
-                F.make_date(F.year(d), F.when(F.month(d) <= 6, 6).otherwise(12), F.lit(1))
-            ),
-        ),
-        "year": (F.trunc(d, "year"), F.make_date(F.year(d), F.lit(12), F.lit(31))),
+    starts = {
+        "month": lambda c: F.trunc(c, "month"),
+        "quarter": lambda c: F.trunc(c, "quarter"),
+        "half_year": lambda c: F.make_date(F.year(c), F.when(F.month(c) <= 6, 1).otherwise(7), F.lit(1)),
+        "year": lambda c: F.trunc(c, "year"),
     }
-    # One exploded row per (monthly row, grain): a single aggregate then serves all four grains.
-    tagged = fact.withColumn(
-        "g",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("grain"), s.alias("ps"), e.alias("pe"))
-                    for name, (s, e) in grains.items()
-                ]
-            )
+    months = {"month": 1, "quarter": 3, "half_year": 6, "year": 12}
+    by_month = Window.partitionBy(*owner, "account_id").orderBy("date_key")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    sums = ["active_months", *FLOW_COLUMNS]
+    totals = F.struct(
+        F.count(F.lit(1)).over(so_far).alias("active_months"), *(F.sum(c).over(so_far).alias(c) for c in FLOW_COLUMNS)
+    )
+    # A struct, as it is null only after the last month.
+    following = F.lead(F.struct("date_key")).over(by_month)
+    rows = fact.select(*owner, "account_id", "date_key", "current_balance", totals.alias("totals"), following.alias("next"))
+    last = {g: F.col("next").isNull() | ~start(F.col("next.date_key")).eqNullSafe(start(d)) for g, start in starts.items()}
+    rows = rows.select(
+        "*", *(F.last(F.when(ends, F.col("totals")), ignorenulls=True).over(before).alias(f"before_{g}") for g, ends in last.items())
+    )
+    periods = F.array(*[
+        F.when(last[g], F.struct(
+            F.lit(g).alias("grain"), start(d).alias("period_start"),
+            F.last_day(F.add_months(start(d), months[g] - 1)).alias("period_end"), F.col(f"before_{g}").alias("before"),
+        ))
+        for g, start in starts.items()
+    ])
+    rows = rows.select(*owner, "account_id", "current_balance", "totals", F.explode(F.array_compact(periods)).alias("p"))
+    kind = lambda c: "int" if c == "active_months" else "bigint" if c.endswith("_count") else MONEY
+    return rows.select(
+        *owner, "account_id", "p.grain", "p.period_start", "p.period_end",
+        *(
+            (F.col(f"totals.{c}") - F.coalesce(F.col(f"p.before.{c}"), F.lit(0))).cast(kind(c)).alias(c)
+            for c in sums
         ),
-    )
-    return tagged.groupBy(
-        "account_id",
-        F.col("g.grain").alias("grain"),
-        F.col("g.ps").alias("period_start"),
-        F.col("g.pe").alias("period_end"),
-    ).agg(
-        F.count(F.lit(1)).cast("int").alias("active_months"),
-        F.max_by("current_balance", "date_key").cast(MONEY).alias("current_balance"),
-        *_flow_sums("bigint"),
+        F.col("current_balance").cast(MONEY).alias("current_balance"),
+    ).select(
+        *owner, "account_id", "grain", "period_start", "period_end", "active_months", "current_balance", *FLOW_COLUMNS
     )
 
 

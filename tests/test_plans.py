@@ -2,6 +2,7 @@
 
 from dimforge.jobs import bank
 from dimforge.operators.ordering import with_index
+from dimforge.plans import star
 
 
 def _plan(df) -> str:
@@ -32,3 +33,8 @@ def test_index_has_no_single_partition_exchange(spark):
     df = spark.range(0, 1000).repartition(8)
     plan = _plan(with_index(df, ["id"], "k"))
     assert "SinglePartition" not in plan
+
+
+def test_periods_are_summed_without_hash_tables_over_multiplied_months(spark, sf0001):
+    fact = bank.fact_account_monthly(spark, sf0001).checkpoint()
+    assert "Aggregate" not in _plan(star.period_rollup(fact))

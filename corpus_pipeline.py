@@ -40,7 +40,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     hashed = docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicates(_as_ids(hashed), shingle=3, bits=3)
     first = groups.select(F.col("component_id").alias(KEY)).distinct()
-    return hashed.join(first, KEY, "left_semi").dropDuplicates([KEY, "doc_id", "text"]).select(*docs.columns)
+    return hashed.join(first.hint("merge"), KEY, "left_semi").dropDuplicates([KEY, "doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round sends every node to the neighbour (or itself) that comes first in a random order of
     that round, and merges the nodes so joined. That removes a fixed share of the nodes on average,
     whatever the graph's shape, so the rounds grow with the logarithm of its size. Sides are
-    aggregated before they are joined, so a node with very many links needs no task of its own.
+    aggregated before they are joined, so a node with very many links needs no task of its own. Merges
+    hold a row for each node, so they are never broadcast, however small their files are.
     """
     edges = written(links.select("a", "b").union(links.select("b", "a")).filter("a <> b").distinct(), "edges")
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges.groupBy("a").agg(F.min(order("b")).alias("best"))
             .select(F.col("a").alias("old"), F.least(F.col("best"), order("a"))["node"].alias("new")),
             "merges",
-        )
+        ).hint("merge")
         labels = written(
             labels.join(to, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root")),
             "labels",

@@ -101,10 +101,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
     """
     found = written(fingerprints(docs, shingle), "fingerprints")
     nodes = written(found.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "nodes")
+    # Nodes and groups grow with the documents, so none of them is broadcast.
     roots = connected_components(near_fingerprints(nodes, bits))
-    rooted = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    rooted = nodes.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(names, "root").select("fingerprint", "component_id")
-    return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.join(names.hint("merge"), "root").select("fingerprint", "component_id")
+    return found.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -92,6 +92,12 @@ def test_the_spread_out_keys_of_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_near_duplicates_are_not_broadcast(spark):
+    table = spark.range(20).selectExpr("id as doc_id", "concat('made up text number ', id) as text")
+    plan = near_duplicates(table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1100)] + [(2000 + i, 2000 + (i + 1) % 9) for i in range(9)] + [(5, 5)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -86,7 +86,8 @@ def load_extract(warehouse: Warehouse, dimension: ExtractedDimension, extract: D
         same = F.lit(True)
         for c in names:
             same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-        matched = lambda a, b: a.join(b, F.col(f"new.{key}") == F.col(f"old.{key}"), "left")
+        # Extracts compress well, so one whose files look small enough to broadcast may fill the driver's memory.
+        matched = lambda a, b: a.join(b.hint("merge"), F.col(f"new.{key}") == F.col(f"old.{key}"), "left")
         opened = matched(new.alias("new"), old.alias("old")).select(
             "new.*", F.when(same, F.col("old.valid_from")).otherwise(ts_lit(taken)).alias("valid_from")
         )

@@ -54,3 +54,15 @@ def test_an_older_extract_is_refused(spark, scratch):
     assert extracts.read_extracted(warehouse, dimension).count() == 0
     with pytest.raises(ValueError, match="older"):
         extracts.load_extract(warehouse, dimension, spark.createDataFrame([], SCHEMA), DAY[0])
+
+
+def test_extracts_are_compared_without_a_broadcast(spark, scratch, monkeypatch):
+    plans, write = [], Warehouse.write_version
+
+    def seen(self, table, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, table, df)
+
+    monkeypatch.setattr(Warehouse, "write_version", seen)
+    _loaded(spark, scratch, [(1, "a", None, None)], [(1, "b", None, None)])
+    assert "SortMergeJoin" in plans[-1] and "Broadcast" not in plans[-1]

@@ -231,9 +231,9 @@ class Warehouse:
         anything else that must publish at the same time.
         """
         folder = self._path(f"{table}/w-{uuid.uuid4().hex[:12]}")
-        df.withColumn("__part", F.col(column).cast("string")).write.partitionBy("__part").parquet(
-            folder
-        )
+        # Each partition's rows meet first; otherwise every task would write a file for every partition.
+        rows = df.withColumn("__part", F.col(column).cast("string")).hint("rebalance", "__part")
+        rows.write.partitionBy("__part").parquet(folder)
         known = set(nonempty or ())
         written = known if known >= set(values) else self._written_partitions(folder)
         versions: dict[str, int] = {}

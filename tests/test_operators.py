@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -148,3 +149,10 @@ def test_partitions_written_by_successive_sessions_stay_current(spark, tmp_path)
         wh = Warehouse(spark, str(tmp_path / "wh"))  # reads the catalog anew
         wh.commit_versions(wh.write_partitions("fact/a", rows(n), "part", ["a"], nonempty={"a"}))
         assert Warehouse(spark, str(tmp_path / "wh")).read_partitions("fact/a", rows(1).schema).count() == n
+
+
+def test_files_follow_the_partitions_and_not_the_tasks(spark, tmp_path):
+    rows = spark.range(0, 300, numPartitions=12).select("id", (F.col("id") % 3).cast("string").alias("month"))
+    written = Warehouse(spark, str(tmp_path)).write_partitions("fact/rows", rows, "month", ["0", "1", "2"], nonempty={"0", "1", "2"})
+    assert [len(list(Path(path).glob("*.parquet"))) for _, _, path in written] == [1, 1, 1]
+    assert spark.read.parquet(*(path for _, _, path in written)).count() == 300

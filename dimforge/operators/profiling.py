@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.session import checkpoint_dir
@@ -55,43 +56,30 @@ def find_references(tables: dict[str, DataFrame], missing_percent: int = 1) -> D
 
 
 class _Search:
-    """The level-wise search over one table's column sets; sets are bit masks."""
-
-    def __init__(self, table: str, columns: list[str]):
-        self.table, self.columns = table, columns
-        self.sizes = {0: 0}  # classes into which a set of columns parts the distinct rows
-        self.keys: list[int] = []
-        self.determinants: dict[int, list[int]] = {i: [] for i in range(len(columns))}
-
-    def _determines(self, columns: int, column: int) -> bool:
-        return any(d & columns == d for d in self.determinants[column])
-
-    def open(self, level: int) -> list[int]:
-        """Sets of ``level`` columns to count: without a known key, and without a column the others determine."""
-        sets = (sum(1 << i for i in some) for some in combinations(range(len(self.columns)), level))
-        inside = lambda s: (i for i in range(len(self.columns)) if s >> i & 1)
-        return [s for s in sets if not any(k & s == k for k in self.keys) and not any(self._determines(s & ~(1 << i), i) for i in inside(s))]
-
-    def learn(self, sizes: dict[int, int], rows: int) -> None:
-        """Take the classes of a level's sets; ``rows`` is the number of distinct rows."""
-        self.sizes |= sizes
-        for s in sizes:
-            for i in range(len(self.columns)):
-                rest = s & ~(1 << i)
-                # A part that refines nothing: the rest has as many classes.
-                if s >> i & 1 and self.sizes.get(rest) == sizes[s] and not self._determines(rest, i):
-                    self.determinants[i].append(rest)
-        for s in sizes:
-            if sizes[s] == rows and not any(self._determines(s & ~(1 << i), i) for i in range(len(self.columns)) if s >> i & 1):
-                self.keys.append(s)
-                for i in range(len(self.columns)):
-                    if not s >> i & 1 and not self._determines(s, i):
-                        self.determinants[i].append(s)
-
-    def found(self) -> list[tuple[str, str, str | None]]:
-        text = lambda s: ",".join(c for i, c in enumerate(self.columns) if s >> i & 1)
-        rows = [(self.table, text(d), self.columns[i]) for i, found in self.determinants.items() for d in found]
-        return rows + [(self.table, text(k), None) for k in self.keys]
+    """The minimal sets of columns that no pair of rows seen so far rules out; sets are bit masks.
+
+    The dependent after the last column is the row itself, so what determines it is a key.
+    """
+
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+        self.determinants: dict[int, set[int]] = {i: {0} for i in range(len(columns) + 1)}
+
+    def learn(self, alike: int) -> None:
+        """Two rows are equal in just the columns ``alike``, which thus determine no other column."""
+        others = [i for i in range(len(self.columns)) if not alike >> i & 1]
+        if not others:  # copies of one row
+            return
+        for column in [*others, len(self.columns)]:
+            found = self.determinants[column]
+            wrong = {d for d in found if d & alike == d}
+            found -= wrong
+            for larger in sorted({d | 1 << i for d in wrong for i in others if i != column}, key=int.bit_count):
+                if not any(d & larger == d for d in found):
+                    found.add(larger)
+
+    def names(self, columns: int) -> str:
+        return ",".join(c for i, c in enumerate(self.columns) if columns >> i & 1)
 
 
 def find_dependencies(tables: dict[str, DataFrame]) -> DataFrame:
@@ -100,45 +88,87 @@ def find_dependencies(tables: dict[str, DataFrame]) -> DataFrame:
     Returns table_name, determinant (column names in table order, joined by commas) and dependent, which
     is null for a key. Tables count as their distinct rows, and nulls equal each other.
 
-    The search goes from small sets to large ones. A set of columns parts the rows into classes; a column
-    that makes no new classes is determined by the others. Sets that hold a known key or a determined column are
-    never counted. One Spark job counts all sets of a level in all tables. Values are compared by 128-bit
-    hashes, taken once. Only class counts reach the driver.
+    Two rows that are equal in some columns and differ in others prove that the former don't determine the
+    latter. Each such pair rules out many sets at once. The sets left are checked for pairs against them, first
+    in shares of their classes and at last on every row, until none is found. So only what holds, and
+    little else, is ever shuffled for a whole table. The tables are read once or twice for each check.
     """
     spark = next(iter(tables.values())).sparkSession
-    checkpoint_dir(spark)
-    hashed, searches = {}, {}
-    for table, df in tables.items():
-        searches[table] = _Search(table, df.columns)
-        # Hashes skip nulls, so each value comes with whether it is there.
-        both = [F.struct(*(F.xxhash64(F.lit(seed), F.col(c), F.col(c).isNull()).alias(f"h{seed}") for seed in (0, 1))).alias(f"c{i}") for i, c in enumerate(df.columns)]
-        hashed[table] = df.select(*both).distinct().checkpoint(eager=False)
-    every = {t: (1 << len(s.columns)) - 1 for t, s in searches.items()}
-    rows = {t: n for (t, _), n in _classes(hashed, {t: [every[t]] for t in tables}).items()}
-    for table, search in searches.items():
-        search.learn({0: min(1, rows.get(table, 0))}, rows.get(table, 0))
-    for level in range(1, max(len(s.columns) for s in searches.values()) + 1):
-        wanted = {t: s.open(level) for t, s in searches.items()}
-        if not any(wanted.values()):
+    searches = {t: _Search(df.columns) for t, df in tables.items()}
+    for table, alike in _first_pairs(tables):
+        searches[table].learn(alike)
+    held = {share: set() for share in (64, 8, 1)}  # what no pair contradicts in one of so many classes
+    for seed in count(step=2):
+        left = {(t, d, i) for t, s in searches.items() for i in range(len(s.columns)) for d in s.determinants[i]}
+        share = next((share for share in held if left - held[share]), None)
+        if share is None:
             break
-        sizes = _classes(hashed, wanted)
-        for table, search in searches.items():
-            search.learn({s: sizes.get((table, s), 0) for s in wanted[table]}, rows.get(table, 0))
-    return spark.createDataFrame([r for s in searches.values() for r in s.found()], "table_name string, determinant string, dependent string")
-
-
-def _classes(hashed: dict[str, DataFrame], wanted: dict[str, list[int]]) -> dict[tuple[str, int], int]:
-    """How many different combinations of values each set of columns has."""
-    out = None
-    for table, sets in wanted.items():
-        if not sets:
-            continue
-        chosen = lambda s: [i for i in range(len(hashed[table].columns)) if s >> i & 1]
-        parts = [
-            F.struct(F.lit(s).cast("long").alias("columns"), *(F.xxhash64(F.lit(0), *(F.col(f"c{i}.h{seed}") for i in chosen(s))).alias(f"h{seed}") for seed in (0, 1)))
-            for s in sets
-        ]
-        found = hashed[table].select(F.lit(table).alias("table"), F.inline(F.array(*parts)))
-        out = found if out is None else out.unionByName(found)
-    counts = out.distinct().groupBy("table", "columns").count().collect()
-    return {(r["table"], r["columns"]): r["count"] for r in counts}
+        dependents: dict[tuple[str, int], int] = {}
+        for table, determinant, i in left - held[share]:
+            dependents[table, determinant] = dependents.get((table, determinant), 0) | 1 << i
+        wrong, pairs = _contradictions(tables, dependents, share, seed)
+        held[share] |= {(t, d, i) for t, d, i in left - held[share] if (t, d) not in wrong}
+        for table, alike in pairs:
+            searches[table].learn(alike)
+    rows = [(t, s.names(d), c) for t, s in searches.items() for i, c in enumerate([*s.columns, None]) for d in s.determinants[i]]
+    return spark.createDataFrame(rows, "table_name string, determinant string, dependent string")
+
+
+def _hashes(df: DataFrame, seed: int, name: str) -> list[Column]:
+    """One hash for each column; hashes skip nulls, so each value comes with whether it is there."""
+    return [F.xxhash64(F.lit(seed), F.col(c), F.col(c).isNull()).alias(f"{name}{i}") for i, c in enumerate(df.columns)]
+
+
+def _bits(equal: list[Column]) -> Column:
+    return sum((F.when(e, F.lit(1 << i)).otherwise(0) for i, e in enumerate(equal)), F.lit(0).cast("long")).alias("alike")
+
+
+def _first_pairs(tables: dict[str, DataFrame], rows: int = 500) -> set[tuple[str, int]]:
+    """In which columns the first rows of each table equal each other: this rules out most sets of few values."""
+    found = []
+    for table, df in tables.items():
+        some, others = (df.limit(rows).select(*_hashes(df, 0, name)) for name in "ab")
+        alike = _bits([F.col(f"a{i}") == F.col(f"b{i}") for i in range(len(df.columns))])
+        found.append(some.crossJoin(others).select(F.lit(table).alias("table"), alike).distinct())
+    return {tuple(r) for r in reduce(DataFrame.unionByName, found).collect()}
+
+
+def _contradictions(
+    tables: dict[str, DataFrame], dependents: dict[tuple[str, int], int], share: int, seed: int, examples: int = 50
+) -> tuple[set[tuple[str, int]], set[tuple[str, int]]]:
+    """Which sets of columns don't determine their dependents, and in which columns pairs that show it are equal.
+
+    Looks at one in ``share`` of each set's classes, whole. Two classes may share a hash, so a set can be
+    called wrong by mistake. The pair then shows no contradiction, and the next check has another seed.
+    """
+    sets, width = list(dependents), max(len(df.columns) for df in tables.values())
+
+    def classes(chosen: set[int], with_rows: bool) -> DataFrame:
+        found = []
+        for table, df in tables.items():
+            pick = lambda columns: (F.col(f"h{i}") for i in range(len(df.columns)) if columns >> i & 1)
+            parts = [
+                F.struct(F.lit(n).alias("set"), F.xxhash64(F.lit(0), *pick(sets[n][1])).alias("class"), F.xxhash64(F.lit(0), *pick(dependents[sets[n]])).alias("value"))
+                for n in sorted(chosen) if sets[n][0] == table
+            ]
+            if parts:
+                row = [F.col(f"r{i}") if i < len(df.columns) else F.lit(None).cast("long").alias(f"r{i}") for i in range(width)] if with_rows else []
+                hashed = df.select(*_hashes(df, seed, "h"), *(_hashes(df, seed + 1, "r") if with_rows else []))
+                found.append(hashed.select(*row, F.inline(F.array(*parts))).filter(F.col("class") % share == 0))
+        return reduce(DataFrame.unionByName, found)
+
+    mixed = classes(set(range(len(sets))), False).groupBy("set", "class").agg(F.min("value").alias("low"), F.max("value").alias("high")).filter("low < high")
+    first = F.row_number().over(Window.partitionBy("set").orderBy("class"))
+    shown = mixed.withColumn("n", first).filter(F.col("n") <= examples).drop("n").collect()
+    if not shown:
+        return set(), set()
+    wrong = {r["set"] for r in shown}
+    chosen = F.broadcast(mixed.sparkSession.createDataFrame(shown, mixed.schema))
+    # Two rows are left of each class, one for each value.
+    pairs = (
+        classes(wrong, True).join(chosen, ["set", "class"]).filter("value in (low, high)")
+        .dropDuplicates(["set", "class", "value"])
+        .groupBy("set", "class").agg(*(F.min(f"r{i}").alias(f"a{i}") for i in range(width)), *(F.max(f"r{i}").alias(f"b{i}") for i in range(width)))
+        .select("set", _bits([F.col(f"a{i}") == F.col(f"b{i}") for i in range(width)])).distinct()
+    )
+    return {sets[n] for n in wrong}, {(sets[r["set"]][0], r["alike"]) for r in pairs.collect()}

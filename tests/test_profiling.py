@@ -3,6 +3,9 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from dimforge.operators import profiling
 from dimforge.operators.profiling import find_dependencies, find_references
 
 
@@ -48,3 +51,25 @@ def test_dependencies_match_brute_force(spark):
     found = find_dependencies(tables).collect()
     assert len(found) == len(set(found))
     assert {tuple(r) for r in found} == set().union(*(_plain(t, tables[t].columns, r) for t, r in samples.items()))
+
+
+def test_determinant_may_hold_a_column_that_its_dependent_determines(spark):
+    # The id determines both names, which together determine the id; no set of these three is a key.
+    rows = [(3 * a + b, a, b, n) for a in range(3) for b in range(3) for n in range(2)]
+    found = find_dependencies({"t": spark.createDataFrame(rows, "id long, first long, last long, n long")}).collect()
+    assert {tuple(r) for r in found} == _plain("t", ["id", "first", "last", "n"], rows)
+    assert ("t", "first,last", "id") in {tuple(r) for r in found}
+
+
+def test_only_what_may_hold_is_checked_on_every_row(spark, monkeypatch):
+    whole, check = [], profiling._contradictions
+
+    def noted(tables, dependents, share, seed):
+        whole.extend(dependents if share == 1 else [])
+        return check(tables, dependents, share, seed)
+
+    monkeypatch.setattr(profiling, "_contradictions", noted)
+    columns = [((F.col("id") * p) % 1009 % 7).alias(f"c{p}") for p in (3, 5, 11, 17, 23, 31)]
+    found = find_dependencies({"t": spark.range(3000).select("id", *columns)}).collect()
+    assert ("t", "id", None) in {tuple(r) for r in found}
+    assert len(whole) <= 2 * len({r["determinant"] for r in found})

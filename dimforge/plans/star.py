@@ -294,6 +294,11 @@ def monthly_snapshot(
     return snapshot_from_aggregates(monthly_aggregates(tx, atm, calendar), accounts)
 
 
+def _partitions(df: DataFrame) -> int:
+    """Partitions for a shuffle whose tasks need far more memory than they read, so none are merged."""
+    return max(200, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def monthly_snapshot_as_written(
     ledger: DataFrame,
     accounts: DataFrame,
@@ -310,15 +315,24 @@ def monthly_snapshot_as_written(
         ledger.select("account_id", "transaction_date", "amount", "location_id"), atm
     )
     day = F.to_date("transaction_date")
-    amount = F.col("amount")
-    on_time = F.col("transaction_date") <= F.last_day(day).cast("timestamp_ntz")
+    # Most account-months hold few rows, so sums before the shuffle would save little and fill the
+    # memory of a task. The same partitions serve the months, the balances and the join.
+    tx = tx.select(
+        "account_id",
+        "amount",
+        "is_atm",
+        F.last_day(day).alias("date_key"),
+        (F.col("transaction_date") <= F.last_day(day).cast("timestamp_ntz")).alias("on_time"),
+        calendar.contains(day).alias("in_calendar"),
+    ).repartition(_partitions(ledger), "account_id")
+    amount, on_time = F.col("amount"), F.col("on_time")
     inflow = on_time & (amount > 0)
     outflow = on_time & (amount < 0)
     atm_out = outflow & F.col("is_atm")
-    monthly = tx.groupBy("account_id", F.last_day(day).alias("date_key")).agg(
+    monthly = tx.groupBy("account_id", "date_key").agg(
         F.sum(amount).alias("net"),
         F.sum(F.when(on_time, amount)).alias("net_on_time"),
-        F.count_if(calendar.contains(day)).alias("copies"),
+        F.count_if("in_calendar").alias("copies"),
         F.count_if(inflow).cast("int").alias("inflow_count"),
         F.coalesce(F.sum(F.when(inflow, amount)), F.lit(0)).cast("int").alias("inflow_amount"),
         F.count_if(outflow).cast("int").alias("outflow_count"),

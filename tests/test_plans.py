@@ -38,3 +38,9 @@ def test_index_has_no_single_partition_exchange(spark):
 def test_periods_are_summed_without_hash_tables_over_multiplied_months(spark, sf0001):
     fact = bank.fact_account_monthly(spark, sf0001).checkpoint()
     assert "Aggregate" not in _plan(star.period_rollup(fact))
+
+
+def test_as_written_snapshot_sums_no_months_in_scan_tasks(spark, sf0001):
+    plan = _plan(bank.fact_account_monthly_as_written(spark, sf0001))
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert "partial_sum" not in plan.split("REPARTITION_BY_NUM")[1]

@@ -8,13 +8,14 @@ again neither loses nor repeats input.  Sinks are made exactly-once in one of tw
   their tables, and skip a batch id that is already recorded (a replay after a crash).
 
 Copies of a ledger transaction may arrive long after the original, so ledger de-duplication keeps
-every transaction id seen in the state store (partitioned by id across executors; use the RocksDB
-state store provider for large state).  Nothing is dropped for being late.
+every transaction id seen in the state store (partitioned by id across executors, and kept outside
+of their heaps unless the session names another store).  Nothing is dropped for being late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,8 +63,33 @@ def read_folder_stream(
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool = True):
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def _state_outside_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session names a state store.
+
+    A stream takes the settings when it starts; one that goes on from saved progress keeps its store.
+    """
+    known = spark.conf.getAll
+    added = {} if STATE_STORE in known else {k: v for k, v in ROCKSDB.items() if k not in known}
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _run(stream: DataFrame, writer, available_now: bool = True):
+    with _state_outside_heap(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -81,7 +107,7 @@ def land_ledger(stream: DataFrame, out_path: str, checkpoint: str, available_now
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return _run(stream, writer, available_now)
 
 
 def land_arrivals(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
@@ -92,7 +118,7 @@ def land_arrivals(stream: DataFrame, out_path: str, checkpoint: str, available_n
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return _run(stream, writer, available_now)
 
 
 # --------------------------------------------------------------------------- idempotent foreachBatch
@@ -123,7 +149,7 @@ def run_batches(
 ):
     """Call ``apply(batch, batch_id)`` for each micro-batch, with progress kept in ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(stream, writer, available_now)
 
 
 # --------------------------------------------------------------------------- monthly snapshot

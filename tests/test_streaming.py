@@ -137,3 +137,10 @@ def test_stream_reads_a_file_and_a_folder_alike(spark, sf0001, tmp_path):
         ).start(str(out)).awaitTermination()
         counts.append(spark.read.parquet(str(out)).count())
     assert counts == [single.count()] * 2
+
+
+def test_ids_seen_are_kept_outside_the_heap(spark, sf0001, tmp_path):
+    stream = feeds.read_table_stream(spark, sf0001, "account_transactions")
+    feeds.land_ledger(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ck" / "offsets" / "0").read_text()
+    assert not set(feeds.ROCKSDB) & set(spark.conf.getAll)  # the session is left as it was
